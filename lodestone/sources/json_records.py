@@ -64,7 +64,7 @@ def parse_json_records(payloads: DataFrame, table: str, column: str = "payload")
         if isinstance(f.dataType, T.DoubleType):
             out.append(parse_number(F.col(f.name)).alias(f.name))
         elif isinstance(f.dataType, T.DateType):
-            out.append(F.try_to_date(F.col(f.name), F.lit("yyyy-MM-dd")).alias(f.name))
+            out.append(F.try_to_date(F.col(f.name), "yyyy-MM-dd").alias(f.name))
         elif isinstance(f.dataType, T.TimestampType):
             out.append(F.try_to_timestamp(F.col(f.name)).alias(f.name))
         else:
