@@ -37,6 +37,11 @@ def z(c: str | Column) -> Column:
     return F.coalesce(F.nanvl(c, null_double()), F.lit(0.0))
 
 
+def positive(c: str | Column) -> Column:
+    """Above 0. NaN is not positive (Spark orders NaN above every number)."""
+    return F.nanvl(col_of(c), null_double()) > 0
+
+
 def present(c: str | Column) -> Column:
     """Neither null nor empty text."""
     c = col_of(c)

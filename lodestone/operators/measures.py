@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestone.functions.columns import col_of, present, z
+from lodestone.functions.columns import col_of, positive, present, z
 
 
 def count_if(cond: Column) -> Column:
@@ -40,7 +40,7 @@ def zero_fill_mean(c: str | Column) -> Column:
 def positive_mean(c: str | Column) -> Column:
     """Mean of values above 0; 0 when there are none."""
     c = col_of(c)
-    return F.coalesce(F.avg(F.when(c > 0, c)), F.lit(0.0))
+    return F.coalesce(F.avg(F.when(positive(c), c)), F.lit(0.0))
 
 
 def skip_null_mean(c: str | Column) -> Column:
@@ -75,7 +75,7 @@ def exact_median(df: DataFrame, c: str | Column, buckets: int | None = None) ->
     spark = df.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     c = col_of(c)
-    counts = df.where(c > 0).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = df.where(positive(c)).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
     ranged = counts.repartitionByRange(n_buckets, "v").withColumn("_bucket", F.spark_partition_id())
     sizes = ranged.groupBy("_bucket").agg(F.sum("cnt").alias("_size"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -113,7 +113,7 @@ def approx_median(c: str | Column, accuracy: int = 10_000) -> Column:
     """Approximate median of values above 0 (a value from the data; 0 if none).
     With the default accuracy its place is within n/10000 of the middle."""
     c = col_of(c)
-    return F.coalesce(F.percentile_approx(F.when(c > 0, c), 0.5, accuracy), F.lit(0.0))
+    return F.coalesce(F.percentile_approx(F.when(positive(c), c), 0.5, accuracy), F.lit(0.0))
 
 
 def grouped_sums(df: DataFrame, keys: Sequence[str | Column], measures: dict[str, Column]) -> DataFrame:

@@ -200,3 +200,32 @@ def admit_signups_job(spark: SparkSession, root: str) -> DataFrame:
     decisions.where("accepted").join(signups.drop("tier_level"), "id").write.parquet(f"{out}/accounts")
     decisions.where("NOT accepted").join(signups.drop("tier_level"), "id").write.parquet(f"{out}/refused")
     return decisions
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+SUBSCRIPTION_TIERS_SQL = """
+WITH changes AS (
+  SELECT seq, customer_email AS email, 1 AS tier FROM billing_events
+  WHERE type = 'checkout.session.completed' AND customer_email IS NOT NULL
+  UNION ALL
+  SELECT e.seq, c.email, 0 AS tier FROM billing_events e JOIN billing_customers c USING (customer_id)
+  WHERE e.type = 'customer.subscription.deleted' AND c.email IS NOT NULL),
+last AS (SELECT email, tier, row_number() OVER (PARTITION BY email ORDER BY seq DESC) AS k FROM changes),
+owners AS (SELECT email, min(id) AS id FROM signups WHERE email IS NOT NULL GROUP BY email HAVING count(*) = 1)
+SELECT s.id, s.email, coalesce(l.tier, 0)::INTEGER AS tier_level
+FROM signups s
+LEFT JOIN owners o ON o.id = s.id
+LEFT JOIN last l ON l.email = o.email AND l.k = 1
+"""
+
+ACTIVE_SUBSCRIBERS_SQL = f"SELECT * FROM ({SUBSCRIPTION_TIERS_SQL}) WHERE tier_level >= 1"
+
+VALIDATE_SIGNUPS_SQL = """
+WITH c AS (
+  SELECT id,
+         CASE WHEN phone_number IS NULL OR NOT regexp_full_match(phone_number, '\\+?[0-9]{10,11}') THEN 'phone'
+              WHEN len(list_distinct(commodities)) <> len(commodities) OR list_contains(commodities, '')
+              THEN 'commodities' END AS error
+  FROM signups)
+SELECT id, error IS NULL AS valid, error FROM c
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.functions.columns import unknown_if_missing, z
+from lodestone.functions.columns import positive, unknown_if_missing, z
 from lodestone.operators.facets import facet_ranges
 from lodestone.operators.filters import Selection, filter_facets
 from lodestone.operators.measures import monthly_totals, total
@@ -27,7 +27,7 @@ def raise_kpis(raises: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.coalesce(F.avg(z("amount")), F.lit(0.0)).alias("avg_amount"),
         total("amount").alias("total_amount"),
-        F.count_if(F.col("amount") > 0).alias("positive_count"),
+        F.count_if(positive("amount")).alias("positive_count"),
     )
 
 
@@ -91,3 +91,42 @@ def facet_ranges_job(spark: SparkSession, root: str) -> DataFrame:
 def capital_raises_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the dashboard for the placement band selection; returns its detail table."""
     return publish_dashboard(spark, root, DASHBOARD, PLACEMENT_SELECTION)
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+RAISE_KPIS_SQL = """
+SELECT count(*) AS row_count,
+       coalesce(avg(coalesce(CASE WHEN isnan(amount) THEN NULL ELSE amount END, 0)), 0) AS avg_amount,
+       coalesce(sum(coalesce(CASE WHEN isnan(amount) THEN NULL ELSE amount END, 0)), 0) AS total_amount,
+       count(*) FILTER (WHERE CASE WHEN isnan(amount) THEN NULL ELSE amount END > 0) AS positive_count
+FROM capital_raises
+"""
+
+RAISE_MONTHLY_SQL = """
+SELECT date_trunc('month', date)::DATE AS month,
+       strftime(date_trunc('month', date), '%B %Y') AS label,
+       sum(coalesce(CASE WHEN isnan(amount) THEN NULL ELSE amount END, 0)) AS amount
+FROM capital_raises
+WHERE date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RAISE_TOP_COMPANIES_SQL = """
+WITH g AS (
+  SELECT CASE WHEN asx_code IS NULL OR asx_code = '' THEN 'Unknown' ELSE asx_code END AS asx_code,
+         sum(coalesce(CASE WHEN isnan(amount) THEN NULL ELSE amount END, 0)) AS amount, min(id) AS first_id
+  FROM capital_raises GROUP BY 1)
+SELECT row_number() OVER (ORDER BY amount DESC, first_id) AS rank, asx_code, amount
+FROM g ORDER BY rank LIMIT 10
+"""
+
+TOP_PLACEMENT_RAISERS_SQL = """
+WITH g AS (
+  SELECT CASE WHEN asx_code IS NULL OR asx_code = '' THEN 'Unknown' ELSE asx_code END AS asx_code,
+         sum(amount) AS amount, min(id) AS first_id
+  FROM capital_raises
+  WHERE raise_type = 'Placement' AND amount BETWEEN 100000 AND 300000
+  GROUP BY 1)
+SELECT row_number() OVER (ORDER BY amount DESC, first_id) AS rank, asx_code, amount
+FROM g ORDER BY rank LIMIT 10
+"""

@@ -109,3 +109,48 @@ def company_value_by_commodity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def company_details_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_dashboard(spark, root, DASHBOARD, DEFAULT_SELECTION)
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+BUILD_COMPANY_DETAILS_SQL = """
+WITH r AS (SELECT asx_code, bank_balance, row_number() OVER (PARTITION BY asx_code ORDER BY id) AS k FROM capital_raises),
+     s AS (SELECT asx_code, value, project_area, row_number() OVER (PARTITION BY asx_code ORDER BY id) AS k FROM shareholders),
+     p AS (SELECT asx_code, commodity, row_number() OVER (PARTITION BY asx_code ORDER BY id) AS k FROM projects)
+SELECT c.asx_code, c.company_name, r.bank_balance, s.value, p.commodity AS priority_commodity, s.project_area
+FROM companies c
+LEFT JOIN r ON r.asx_code = c.asx_code AND r.k = 1
+LEFT JOIN s ON s.asx_code = c.asx_code AND s.k = 1
+LEFT JOIN p ON p.asx_code = c.asx_code AND p.k = 1
+"""
+
+COMPANY_KPIS_SQL = f"""
+WITH d AS ({BUILD_COMPANY_DETAILS_SQL})
+SELECT count(DISTINCT asx_code) + max(CASE WHEN asx_code IS NULL THEN 1 ELSE 0 END) AS asx_count,
+       count(DISTINCT company_name) + max(CASE WHEN company_name IS NULL THEN 1 ELSE 0 END) AS name_count,
+       count(DISTINCT nullif(project_area, '')) AS area_count
+FROM d
+"""
+
+COMPANY_TOP_BANK_BALANCES_SQL = f"""
+WITH d AS ({BUILD_COMPANY_DETAILS_SQL})
+SELECT row_number() OVER (ORDER BY bank_balance DESC, asx_code) AS rank, asx_code, bank_balance
+FROM d WHERE bank_balance IS NOT NULL AND bank_balance <> 0
+ORDER BY rank LIMIT 10
+"""
+
+COMPANY_VALUE_BY_AREA_SQL = f"""
+WITH d AS ({BUILD_COMPANY_DETAILS_SQL}),
+g AS (SELECT project_area, sum(coalesce(CASE WHEN isnan(value) THEN NULL ELSE value END, 0)) AS value, min(asx_code) AS first_code
+      FROM d WHERE project_area IS NOT NULL AND project_area <> '' GROUP BY 1)
+SELECT row_number() OVER (ORDER BY value DESC, first_code) AS rank, project_area, value
+FROM g ORDER BY rank LIMIT 5
+"""
+
+COMPANY_VALUE_BY_COMMODITY_SQL = f"""
+WITH d AS ({BUILD_COMPANY_DETAILS_SQL}),
+g AS (SELECT priority_commodity, sum(coalesce(CASE WHEN isnan(value) THEN NULL ELSE value END, 0)) AS value,
+             min(asx_code) AS first_code
+      FROM d WHERE priority_commodity IS NOT NULL AND priority_commodity <> '' GROUP BY 1)
+SELECT row_number() OVER (ORDER BY value DESC, first_code) AS rank, priority_commodity, value
+FROM g ORDER BY rank LIMIT 5
+"""

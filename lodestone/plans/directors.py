@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.functions.columns import unknown_if_missing, z
+from lodestone.functions.columns import positive, unknown_if_missing, z
 from lodestone.operators.filters import Selection
 from lodestone.operators.measures import approx_median, distinct_count, exact_median, positive_mean
 from lodestone.operators.ranking import top_groups
@@ -27,7 +27,7 @@ def director_kpis(seats: DataFrame) -> DataFrame:
         positive_mean("base_remuneration").alias("avg_base"),
         positive_mean("total_remuneration").alias("avg_total"),
         F.coalesce(F.sum(z("total_remuneration")), F.lit(0.0)).alias("sum_total"),
-        F.count_if((F.col("base_remuneration") > 0) | (F.col("total_remuneration") > 0)).alias("paid_count"),
+        F.count_if(positive("base_remuneration") | positive("total_remuneration")).alias("paid_count"),
     )
     # The medians are one-row frames read as scalar subqueries.
     median_base = exact_median(seats, "base_remuneration").scalar()
@@ -121,3 +121,37 @@ def directors_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     seats = scan_table(spark, root, "directors")
     return publish_dashboard(spark, root, DASHBOARD, default_selection(seats))
 
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+DIRECTOR_KPIS_SQL = """
+SELECT count(DISTINCT nullif(asx_code, '')) AS asx_count,
+       count(DISTINCT nullif(contact, '')) AS contact_count,
+       coalesce(avg(base_remuneration) FILTER (WHERE base_remuneration > 0), 0) AS avg_base,
+       coalesce(avg(total_remuneration) FILTER (WHERE total_remuneration > 0), 0) AS avg_total,
+       coalesce(median(base_remuneration) FILTER (WHERE base_remuneration > 0), 0) AS median_base,
+       coalesce(median(total_remuneration) FILTER (WHERE total_remuneration > 0), 0) AS median_total,
+       coalesce(sum(coalesce(total_remuneration, 0)), 0) AS sum_total,
+       count(*) FILTER (WHERE base_remuneration > 0 OR total_remuneration > 0) AS paid_count
+FROM directors
+"""
+
+DIRECTOR_PAY_BY_COMPANY_SQL = """
+WITH g AS (
+  SELECT CASE WHEN asx_code IS NULL OR asx_code = '' THEN 'Unknown' ELSE asx_code END AS asx_code,
+         sum(coalesce(total_remuneration, 0)) AS total_remuneration,
+         sum(coalesce(base_remuneration, 0)) AS base_remuneration, min(id) AS first_id
+  FROM directors GROUP BY 1)
+SELECT row_number() OVER (ORDER BY total_remuneration DESC, first_id) AS rank,
+       asx_code, total_remuneration, base_remuneration
+FROM g ORDER BY rank LIMIT 20
+"""
+
+DIRECTOR_TOP_EARNERS_SQL = """
+WITH g AS (
+  SELECT CASE WHEN contact IS NULL OR contact = '' THEN 'Unknown' ELSE contact END AS contact,
+         sum(coalesce(total_remuneration, 0)) AS total_remuneration, min(id) AS first_id
+  FROM directors GROUP BY 1)
+SELECT row_number() OVER (ORDER BY total_remuneration DESC, first_id) AS rank, contact, total_remuneration
+FROM g ORDER BY rank LIMIT 25
+"""

@@ -87,3 +87,49 @@ def financial_top_bank_balances_job(spark: SparkSession, root: str) -> DataFrame
 
 def financials_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_dashboard(spark, root, DASHBOARD, DEFAULT_SELECTION)
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+FINANCIAL_KPIS_SQL = """
+WITH z AS (
+  SELECT asx_code,
+         coalesce(CASE WHEN isnan(exploration_spend) THEN NULL ELSE exploration_spend END, 0) AS e,
+         coalesce(CASE WHEN isnan(other_costs) THEN NULL ELSE other_costs END, 0) AS o,
+         coalesce(CASE WHEN isnan(staff_costs) THEN NULL ELSE staff_costs END, 0) AS s,
+         coalesce(CASE WHEN isnan(admin_costs) THEN NULL ELSE admin_costs END, 0) AS a,
+         coalesce(CASE WHEN isnan(net_cash_invest) THEN NULL ELSE net_cash_invest END, 0) AS n
+  FROM financials)
+SELECT count(DISTINCT asx_code) + max(CASE WHEN asx_code IS NULL THEN 1 ELSE 0 END) AS asx_count,
+       coalesce(sum(e), 0) AS exploration_total, coalesce(sum(o), 0) AS other_total,
+       coalesce(sum(s + a), 0) AS staff_admin_total, coalesce(avg(e + o + s + a + n), 0) AS avg_project_spend
+FROM z
+"""
+
+FINANCIAL_EXPLORATION_BY_PERIOD_SQL = """
+SELECT period, sum(coalesce(CASE WHEN isnan(exploration_spend) THEN NULL ELSE exploration_spend END, 0)) AS exploration_spend
+FROM financials GROUP BY period
+"""
+
+FINANCIAL_SPEND_BY_PERIOD_SQL = """
+SELECT period,
+       sum(coalesce(CASE WHEN isnan(admin_costs) THEN NULL ELSE admin_costs END, 0)) AS admin_costs,
+       sum(coalesce(CASE WHEN isnan(staff_costs) THEN NULL ELSE staff_costs END, 0)) AS staff_costs,
+       sum(coalesce(CASE WHEN isnan(development_production_spend) THEN NULL ELSE development_production_spend END, 0)) AS development_production_spend,
+       sum(coalesce(CASE WHEN isnan(exploration_spend) THEN NULL ELSE exploration_spend END, 0)) AS exploration_spend,
+       sum(coalesce(CASE WHEN isnan(other_costs) THEN NULL ELSE other_costs END, 0)) AS other_costs
+FROM financials GROUP BY period
+"""
+
+FINANCIAL_TOP_BANK_BALANCES_SQL = """
+WITH f AS (SELECT asx_code, id, coalesce(CASE WHEN isnan(bank_balance) THEN NULL ELSE bank_balance END, 0) AS bank_balance,
+                  row_number() OVER (PARTITION BY asx_code ORDER BY id) AS k
+           FROM financials)
+SELECT row_number() OVER (ORDER BY bank_balance DESC, id) AS rank, asx_code, id, bank_balance
+FROM f WHERE k = 1 ORDER BY rank LIMIT 10
+"""
+
+CLEAN_MEASURES_SQL = """
+SELECT id,
+""" + ",\n".join(
+    f"       CASE WHEN isnan({m}) OR isinf({m}) THEN NULL ELSE {m} END AS {m}" for m in FINANCIAL_MEASURES
+) + "\nFROM financials\n"

@@ -100,3 +100,35 @@ def latest_market_data_per_company_job(spark: SparkSession, root: str) -> DataFr
 
 def market_data_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_dashboard(spark, root, DASHBOARD, DEFAULT_SELECTION)
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+MARKET_DATA_KPIS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM market_data)
+SELECT count(DISTINCT asx_code) + max(CASE WHEN asx_code IS NULL THEN 1 ELSE 0 END) AS asx_count,
+       coalesce(avg(coalesce(CASE WHEN isnan(bank_balance) THEN NULL ELSE bank_balance END, 0)), 0) AS avg_bank_balance,
+       coalesce(avg(coalesce(CASE WHEN isnan(market_cap) THEN NULL ELSE market_cap END, 0)), 0) AS avg_market_cap
+FROM m
+"""
+
+
+def _first_snapshot_sql(measure: str) -> str:
+    return f"""
+WITH f AS (SELECT asx_code, id, coalesce(CASE WHEN isnan({measure}) THEN NULL ELSE {measure} END, 0) AS {measure},
+                  row_number() OVER (PARTITION BY asx_code ORDER BY id) AS k
+           FROM market_data)
+SELECT row_number() OVER (ORDER BY {measure} DESC, id) AS rank, asx_code, id, {measure}
+FROM f WHERE k = 1 ORDER BY rank LIMIT 10
+"""
+
+
+MARKET_DATA_TOP_DEBT_SQL = _first_snapshot_sql("debt")
+MARKET_DATA_TOP_MARKET_CAP_SQL = _first_snapshot_sql("market_cap")
+MARKET_DATA_TOP_BANK_BALANCE_SQL = _first_snapshot_sql("bank_balance")
+
+LATEST_MARKET_DATA_PER_COMPANY_SQL = """
+WITH m AS (SELECT DISTINCT * FROM market_data),
+r AS (SELECT *, row_number() OVER (PARTITION BY asx_code ORDER BY changed DESC, id DESC) AS k FROM m)
+SELECT asx_code, id, changed, market_cap, debt, bank_balance, enterprise_value, ev_resource_per_ounce_ton
+FROM r WHERE k = 1
+"""

@@ -147,3 +147,68 @@ def market_statistics_job(spark: SparkSession, root: str) -> DataFrame:
 
 def market_trends_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_dashboard(spark, root, DASHBOARD, DEFAULT_SELECTION)
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+TREND_CHANGES_SQL = """
+WITH t AS (
+  SELECT id, asx_code,
+         coalesce(CASE WHEN isnan(new_price) THEN NULL ELSE new_price END, 0) AS new_p,
+         CASE WHEN isnan(previous_price) THEN NULL ELSE previous_price END AS prev_p,
+         coalesce(CASE WHEN isnan(trade_value) THEN NULL ELSE trade_value END, 0) AS cur,
+         CASE WHEN isnan(previous_trade_value) THEN NULL ELSE previous_trade_value END AS prev_v
+  FROM market_trends),
+p AS (SELECT *, CASE WHEN prev_v IS NULL OR prev_v = 0 THEN cur * 0.9 ELSE prev_v END AS prev_volume FROM t)
+SELECT id, asx_code,
+       CASE WHEN prev_p IS NULL OR prev_p = 0 THEN 0 ELSE (new_p - prev_p) / prev_p * 100 END AS price_change_pct,
+       CASE WHEN prev_volume > 0 THEN (cur - prev_volume) / prev_volume * 100 ELSE 0 END AS volume_change_pct
+FROM p
+"""
+
+TREND_KPIS_SQL = f"""
+WITH c AS ({TREND_CHANGES_SQL}),
+j AS (SELECT t.*, c.price_change_pct FROM market_trends t JOIN c USING (id)),
+k AS (
+  SELECT count(*) AS row_count,
+         coalesce(avg(price_change_pct), 0) AS avg_price_change,
+         coalesce(avg(coalesce(CASE WHEN isnan(week_price_change) THEN NULL ELSE week_price_change END, 0)), 0) AS avg_week_change,
+         coalesce(avg(coalesce(CASE WHEN isnan(month_price_change) THEN NULL ELSE month_price_change END, 0)), 0) AS avg_month_change,
+         coalesce(avg(coalesce(CASE WHEN isnan(year_price_change) THEN NULL ELSE year_price_change END, 0)), 0) AS avg_year_change,
+         coalesce(avg(coalesce(CASE WHEN isnan(trade_value) THEN NULL ELSE trade_value END, 0)), 0) AS avg_trade_value
+  FROM j)
+SELECT *, avg_trade_value * 5 AS week_volume, avg_trade_value * 20 AS month_volume,
+       avg_trade_value * 252 AS year_volume
+FROM k
+"""
+
+TREND_PRICE_MOVERS_SQL = f"""
+WITH c AS ({TREND_CHANGES_SQL}),
+g AS (
+  SELECT CASE WHEN t.asx_code IS NULL OR t.asx_code = '' THEN 'Unknown' ELSE t.asx_code END AS asx_code,
+         round(avg(c.price_change_pct), 6) AS avg_price_change,
+         avg(coalesce(CASE WHEN isnan(t.new_price) THEN NULL ELSE t.new_price END, 0)) AS avg_price, min(t.id) AS first_id
+  FROM market_trends t JOIN c USING (id) GROUP BY 1)
+SELECT row_number() OVER (ORDER BY abs(avg_price_change) DESC, first_id) AS rank,
+       asx_code, avg_price_change, avg_price
+FROM g ORDER BY rank LIMIT 10
+"""
+
+TREND_VOLUME_MOVERS_SQL = f"""
+WITH c AS ({TREND_CHANGES_SQL}),
+g AS (
+  SELECT CASE WHEN t.asx_code IS NULL OR t.asx_code = '' THEN 'Unknown' ELSE t.asx_code END AS asx_code,
+         round(avg(c.volume_change_pct), 6) AS avg_volume_change,
+         avg(coalesce(CASE WHEN isnan(t.trade_value) THEN NULL ELSE t.trade_value END, 0)) AS avg_trade_value, min(t.id) AS first_id
+  FROM market_trends t JOIN c USING (id) GROUP BY 1)
+SELECT row_number() OVER (ORDER BY abs(avg_volume_change) DESC, first_id) AS rank,
+       asx_code, avg_volume_change, avg_trade_value
+FROM g ORDER BY rank LIMIT 10
+"""
+
+MARKET_STATISTICS_SQL = """
+SELECT count(DISTINCT asx_code) AS asx_code_count,
+       coalesce(avg(week_price_change), 0) AS avg_week_price_change,
+       coalesce(avg(month_price_change), 0) AS avg_month_price_change,
+       coalesce(avg(year_price_change), 0) AS avg_year_price_change
+FROM market_trends
+"""

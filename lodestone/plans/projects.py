@@ -70,3 +70,23 @@ def project_top_intersects_job(spark: SparkSession, root: str) -> DataFrame:
 
 def projects_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_dashboard(spark, root, DASHBOARD, DEFAULT_SELECTION)
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+PROJECT_KPIS_SQL = """
+SELECT count(DISTINCT nullif(asx_code, '')) AS asx_count, count(DISTINCT nullif(project_name, '')) AS project_count
+FROM projects
+"""
+
+
+def _top_results_sql(measure: str) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY {measure} DESC, id) AS rank, id, asx_code, project_name, {measure}
+FROM projects
+WHERE {measure} IS NOT NULL AND asx_code IS NOT NULL AND asx_code <> ''
+ORDER BY rank LIMIT 10
+"""
+
+
+PROJECT_TOP_GRADES_SQL = _top_results_sql("grade")
+PROJECT_TOP_INTERSECTS_SQL = _top_results_sql('"intersect"')

@@ -122,3 +122,49 @@ def page_rows_job(spark: SparkSession, root: str, number: int = 1) -> DataFrame:
 
 def shareholders_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_dashboard(spark, root, DASHBOARD, DEFAULT_SELECTION)
+
+
+# DuckDB reference SQL over the tables registered as views under their own names.
+SHAREHOLDER_KPIS_SQL = """
+SELECT count(DISTINCT asx_code) + max(CASE WHEN asx_code IS NULL THEN 1 ELSE 0 END) AS asx_count,
+       count(DISTINCT entity) + max(CASE WHEN entity IS NULL THEN 1 ELSE 0 END) AS entity_count,
+       count(DISTINCT project_area) + max(CASE WHEN project_area IS NULL THEN 1 ELSE 0 END) AS area_count
+FROM shareholders
+"""
+
+
+def _top_holder_groups_sql(key: str, where: str = "TRUE") -> str:
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM shareholders),
+g AS (SELECT {key}, sum(coalesce(CASE WHEN isnan(value) THEN NULL ELSE value END, 0)) AS value, min(id) AS first_id
+      FROM s WHERE {where} GROUP BY 1)
+SELECT row_number() OVER (ORDER BY value DESC, first_id) AS rank, {key}, value
+FROM g ORDER BY rank LIMIT 5
+"""
+
+
+SHAREHOLDER_TOP_ENTITIES_SQL = _top_holder_groups_sql("entity")
+SHAREHOLDER_TOP_COMPANIES_SQL = _top_holder_groups_sql("asx_code")
+SHAREHOLDER_TOP_COMMODITIES_SQL = _top_holder_groups_sql(
+    "project_commodities", "project_commodities IS NOT NULL AND project_commodities <> ''"
+)
+
+FACET_VALUES_SQL = """
+WITH long AS (
+  SELECT 'asx_code' AS facet, asx_code AS value, id FROM shareholders
+  UNION ALL SELECT 'ann_date', strftime(ann_date, '%Y-%m-%d'), id FROM shareholders
+  UNION ALL SELECT 'entity', entity, id FROM shareholders
+  UNION ALL SELECT 'project_commodities', project_commodities, id FROM shareholders
+  UNION ALL SELECT 'project_area', project_area, id FROM shareholders
+  UNION ALL SELECT 'transaction_type', transaction_type, id FROM shareholders)
+SELECT facet, value, min(id) AS first_id FROM long
+WHERE value IS NOT NULL AND value <> ''
+GROUP BY 1, 2
+"""
+
+PAGE_ROWS_FIRST_PAGE_SQL = """
+WITH d AS (SELECT DISTINCT id FROM shareholders),
+n AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS place, count(*) OVER () AS total_rows FROM d)
+SELECT place, id, total_rows, ceil(total_rows / 10.0)::BIGINT AS total_pages
+FROM n WHERE place < 10
+"""
