@@ -105,3 +105,27 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, keys: list[str]) -> None:
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for rg, re_ in zip(g, e):
         assert all(_same(x, y) for x, y in zip(rg, re_)), f"{rg} != {re_}"
+
+
+def make(spark, table: str, rows: list[dict]):
+    """A small table with the declared schema; ids number the rows from 1 when not given."""
+    import datetime as _dt
+
+    from lodestone.schemas import SCHEMAS
+    from pyspark.sql import types as T
+
+    schema = SCHEMAS[table]
+    out = []
+    for i, r in enumerate(rows, start=1):
+        rec = []
+        for f in schema.fields:
+            v = r.get(f.name, i if f.name == "id" else None)
+            if v is not None and isinstance(f.dataType, T.DateType) and isinstance(v, str):
+                v = _dt.date.fromisoformat(v)
+            if v is not None and isinstance(f.dataType, T.TimestampType) and isinstance(v, str):
+                v = _dt.datetime.fromisoformat(v)
+            if v is not None and isinstance(f.dataType, T.DoubleType):
+                v = float(v)
+            rec.append(v)
+        out.append(tuple(rec))
+    return spark.createDataFrame(out, schema)
