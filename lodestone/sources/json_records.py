@@ -52,10 +52,15 @@ def parse_json_records(payloads: DataFrame, table: str, column: str = "payload")
     their leading numeric prefix; NaN and infinities become null; dates parse as
     `yyyy-MM-dd` or become null."""
     text_schema = _as_text_schema(table)
+    checked = T.StructType(text_schema.fields + [T.StructField("_corrupt_record", T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     p = F.trim(F.col(column))
-    as_array = F.from_json(F.when(p.startswith("["), p), T.ArrayType(text_schema))
-    as_object = F.from_json(F.when(p.startswith("{"), p), text_schema)
-    records = F.coalesce(as_array, F.when(as_object.isNotNull(), F.array(as_object)))
+    as_array = F.from_json(F.when(p.startswith("["), p), T.ArrayType(text_schema), options)
+    as_object = F.from_json(F.when(p.startswith("{"), p), checked, options)
+    well_formed_object = as_object.isNotNull() & as_object["_corrupt_record"].isNull()
+    records = F.coalesce(
+        as_array, F.when(well_formed_object, F.array(as_object.dropFields("_corrupt_record")))
+    )
     rows = payloads.select(F.explode(records).alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")
     out = []
     for f in SCHEMAS[table].fields:
