@@ -81,6 +81,7 @@ DASHBOARD = Dashboard(
     },
     key="asx_code",
     source=build_company_details,
+    cache_rows=True,
 )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodestone.operators.facets import facet_ranges, facet_values
 from lodestone.operators.filters import Selection, filter_facets, report_table
 from lodestone.operators.ranking import page, page_count
+from lodestone.plans.concurrent import DEFAULT_PARALLELISM, run_concurrently
 from lodestone.sources.csv_export import export_csv
 from lodestone.sources.tables import distinct_rows, scan_table
 
@@ -33,6 +34,8 @@ class Dashboard:
     key: str = "id"
     source: Callable[[SparkSession, str], DataFrame] | None = None
     headers: Mapping[str, str] = field(default_factory=dict)
+    # Keep the rows in memory while publishing; only for rows bounded by the company count.
+    cache_rows: bool = False
 
     def rows(self, spark: SparkSession, root: str) -> DataFrame:
         """The unfiltered rows the dashboard works on."""
@@ -50,9 +53,9 @@ class DashboardView:
 
     def __init__(self, board: Dashboard, rows: DataFrame, selections: Selection | None):
         self.board = board
-        self.rows = rows
+        self.rows = rows.persist() if board.cache_rows else rows
         self.selections = selections
-        self.filtered = distinct_rows(filter_facets(rows, selections), board.table)
+        self.filtered = distinct_rows(filter_facets(self.rows, selections), board.table)
 
     def kpis(self) -> DataFrame:
         return self.board.kpis(self.filtered)
@@ -84,28 +87,38 @@ class DashboardView:
         headers = [(self.board.headers.get(name, display_header(name)), name) for name, _, _ in self.board.columns]
         export_csv(self.table(), headers, path)
 
-    def publish(self, out: str) -> dict[str, str]:
-        """Writes KPIs, charts, facet options, the detail table, its first page and its CSV
-        export under `out`, one folder each. Returns the folder of each output."""
-        written: dict[str, str] = {}
-
-        def put(name: str, df: DataFrame) -> None:
-            path = f"{out}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            written[name] = path
-
-        put("kpis", self.kpis())
-        for name, df in self.charts().items():
-            put(f"chart_{name}", df)
+    def writes(self, out: str) -> list[tuple[str, str, Callable[[], None]]]:
+        """Every output as (name, folder, write action): KPIs, charts, facet options, the
+        detail table, its first page and its CSV export. The actions are independent."""
+        frames: dict[str, DataFrame] = {"kpis": self.kpis()}
+        frames.update({f"chart_{name}": df for name, df in self.charts().items()})
         if self.board.value_facets:
-            put("facet_values", self.facet_values())
+            frames["facet_values"] = self.facet_values()
         if self.board.range_facets:
-            put("facet_ranges", self.facet_ranges())
-        put("table", self.table())
-        put("page_1", self.page(1))
-        self.export_csv(f"{out}/export_csv")
-        written["export_csv"] = f"{out}/export_csv"
-        return written
+            frames["facet_ranges"] = self.facet_ranges()
+        frames["table"] = self.table()
+        frames["page_1"] = self.page(1)
+
+        def parquet(df: DataFrame, path: str) -> Callable[[], None]:
+            return lambda: df.write.mode("errorifexists").parquet(path)
+
+        actions = [(name, f"{out}/{name}", parquet(df, f"{out}/{name}")) for name, df in frames.items()]
+        actions.append(("export_csv", f"{out}/export_csv", lambda: self.export_csv(f"{out}/export_csv")))
+        return actions
+
+    def release(self) -> None:
+        if self.board.cache_rows:
+            self.rows.unpersist()
+
+    def publish(self, out: str, parallelism: int = DEFAULT_PARALLELISM) -> dict[str, str]:
+        """Writes every output under `out`, one folder each, the independent writes running
+        side by side. Returns the folder of each output."""
+        actions = self.writes(out)
+        try:
+            run_concurrently([act for _, _, act in actions], parallelism)
+        finally:
+            self.release()
+        return {name: path for name, path, _ in actions}
 
 
 def display_header(name: str) -> str:

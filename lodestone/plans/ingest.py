@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lodestone.functions.columns import blank, strip_space
 from lodestone.operators.joins import cascade_delete
 from lodestone.operators.quality import clean_measures, collect_errors, error, schema_checks
+from lodestone.plans.concurrent import run_concurrently
 from lodestone.schemas import CHILD_TABLES, FINANCIAL_MEASURES, MAX_LENGTHS, REQUIRED_COLUMNS
 from lodestone.session import fresh_output_dir
 from lodestone.sources.tables import distinct_rows, scan_table
@@ -70,8 +71,8 @@ def ingest_company_tables(spark: SparkSession, root: str, out: str) -> DataFrame
     `status` partition column, so accepted and rejected rows come from one pass.
     Returns the quarantine: (table_name, id, errors) per rejected row."""
     codes = company_codes(scan_table(spark, root, "companies"))
-    quarantine = []
-    for table in CHILD_TABLES:
+
+    def load(table: str) -> DataFrame:
         validated = validate_child(table, scan_table(spark, root, table), codes)
         staged = f"{out}/validated/{table}"
         validated.withColumn("status", _status()).write.partitionBy("status").parquet(staged)
@@ -79,9 +80,11 @@ def ingest_company_tables(spark: SparkSession, root: str, out: str) -> DataFrame
         written.where(F.col("status") == "accepted").drop("status", "errors").write.parquet(f"{out}/accepted/{table}")
         rejected = written.where(F.col("status") == "rejected").drop("status")
         rejected.write.parquet(f"{out}/quarantine/{table}")
-        quarantine.append(
-            spark.read.parquet(f"{out}/quarantine/{table}").select(F.lit(table).alias("table_name"), "id", "errors")
+        return spark.read.parquet(f"{out}/quarantine/{table}").select(
+            F.lit(table).alias("table_name"), "id", "errors"
         )
+
+    quarantine = run_concurrently([lambda t=t: load(t) for t in CHILD_TABLES])
     return reduce(DataFrame.unionByName, quarantine)
 
 
@@ -90,21 +93,21 @@ def orphan_child_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
     (any other code, null included) under `out/<table>/link=matched` and `link=orphan`, then counts them from
     what was written. One row per table, zero counts included."""
     codes = company_codes(scan_table(spark, root, "companies")).select("asx_code", F.lit(True).alias("matched"))
-    counts = []
-    for table in CHILD_TABLES:
+
+    def split(table: str) -> DataFrame:
         rows = distinct_rows(scan_table(spark, root, table), table)
         flagged = rows.join(codes, "asx_code", "left").withColumn(
             "link", F.when(F.col("matched"), F.lit("matched")).otherwise(F.lit("orphan"))
         ).drop("matched")
         flagged.write.partitionBy("link").parquet(f"{out}/{table}")
         written = spark.read.parquet(f"{out}/{table}")
-        counts.append(
-            written.agg(
-                F.lit(table).alias("table_name"),
-                F.count_if(F.col("link") == "matched").alias("matched_rows"),
-                F.count_if(F.col("link") == "orphan").alias("orphan_rows"),
-            )
+        return written.agg(
+            F.lit(table).alias("table_name"),
+            F.count_if(F.col("link") == "matched").alias("matched_rows"),
+            F.count_if(F.col("link") == "orphan").alias("orphan_rows"),
         )
+
+    counts = run_concurrently([lambda t=t: split(t) for t in CHILD_TABLES])
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -115,18 +118,17 @@ def cascade_delete_companies(spark: SparkSession, root: str, codes: Iterable[str
     drop = spark.createDataFrame([(c,) for c in codes], "asx_code string")
     tables = {t: distinct_rows(scan_table(spark, root, t), t) for t in ["companies", *CHILD_TABLES]}
     kept = cascade_delete(tables, drop)
-    report = []
-    for table, df in kept.items():
-        df.write.parquet(f"{out}/{table}")
-        report.append(
-            tables[table]
-            .agg(F.count(F.lit(1)).alias("rows_before"))
-            .select(
-                F.lit(table).alias("table_name"),
-                "rows_before",
-                spark.read.parquet(f"{out}/{table}").agg(F.count(F.lit(1))).scalar().alias("rows_after"),
-            )
+    run_concurrently([lambda t=t, df=df: df.write.parquet(f"{out}/{t}") for t, df in kept.items()])
+    report = [
+        tables[table]
+        .agg(F.count(F.lit(1)).alias("rows_before"))
+        .select(
+            F.lit(table).alias("table_name"),
+            "rows_before",
+            spark.read.parquet(f"{out}/{table}").agg(F.count(F.lit(1))).scalar().alias("rows_after"),
         )
+        for table in kept
+    ]
     return reduce(DataFrame.unionByName, report)
 
 

@@ -20,6 +20,7 @@ from lodestone.plans import (
     projects,
     shareholders,
 )
+from lodestone.plans.concurrent import DEFAULT_PARALLELISM, run_concurrently
 from lodestone.plans.dashboard import Dashboard
 from lodestone.session import fresh_output_dir
 
@@ -37,13 +38,23 @@ DASHBOARDS: list[Dashboard] = [
 MANIFEST = "_manifest"
 
 
-def refresh_dashboard_snapshots(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Recomputes every dashboard over its unfiltered rows into `out` and writes the
-    manifest (dashboard, output, path) last. Returns the manifest as written."""
-    entries = []
-    for board in DASHBOARDS:
-        written = board.view(board.rows(spark, root), None).publish(f"{out}/{board.name}")
-        entries += [(board.name, name, path) for name, path in sorted(written.items())]
+def refresh_dashboard_snapshots(
+    spark: SparkSession, root: str, out: str, parallelism: int = DEFAULT_PARALLELISM
+) -> DataFrame:
+    """Recomputes every dashboard over its unfiltered rows into `out`, all outputs of all
+    pages written side by side, and writes the manifest (dashboard, output, path) last.
+    Returns the manifest as written."""
+    views = [(board, board.view(board.rows(spark, root), None)) for board in DASHBOARDS]
+    entries, actions = [], []
+    for board, view in views:
+        for name, path, act in view.writes(f"{out}/{board.name}"):
+            entries.append((board.name, name, path))
+            actions.append(act)
+    try:
+        run_concurrently(actions, parallelism)
+    finally:
+        for _, view in views:
+            view.release()
     manifest = spark.createDataFrame(entries, "dashboard string, output string, path string")
     manifest.coalesce(1).write.parquet(f"{out}/{MANIFEST}")
     return spark.read.parquet(f"{out}/{MANIFEST}")
