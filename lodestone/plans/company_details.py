@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from lodestone.functions.columns import present, z
 from lodestone.operators.joins import company_details
 from lodestone.operators.measures import distinct_count
-from lodestone.operators.ranking import top_rows
+from lodestone.operators.ranking import latest_per_key, top_rows
 from lodestone.operators.filters import Selection
 from lodestone.plans.dashboard import Dashboard
 from lodestone.plans.publish import publish_dashboard
 from lodestone.session import fresh_output_dir
-from lodestone.sources.tables import scan_table
+from lodestone.sources.tables import distinct_rows, scan_table
 
 # The selection the scheduled job publishes.
 DEFAULT_SELECTION: Selection = {"priority_commodity": ["Gold", "Lithium"], "bank_balance": [(1000000, 50000000)]}
@@ -155,3 +155,98 @@ g AS (SELECT priority_commodity, sum(coalesce(CASE WHEN isnan(value) THEN NULL E
 SELECT row_number() OVER (ORDER BY value DESC, first_code) AS rank, priority_commodity, value
 FROM g ORDER BY rank LIMIT 5
 """
+
+
+def company_profile(
+    companies: DataFrame,
+    market_data: DataFrame,
+    financials: DataFrame,
+    capital_raises: DataFrame,
+    directors: DataFrame,
+    shareholders: DataFrame,
+) -> DataFrame:
+    """One row per company across its child tables: its latest valuation snapshot (by its
+    own time, ties by id), its latest financial report (by announcement date, ties by id;
+    reports without a date count as oldest), capital raised, board seats and pay, and holder
+    trade value. Every child is reduced to one row per company by map-side combined
+    aggregates before the joins, so hot companies cost no more than others."""
+    latest_snapshot = latest_per_key(
+        market_data.select("asx_code", "changed", "id", "market_cap", "enterprise_value"),
+        "asx_code",
+        ["changed", "id"],
+    ).select(
+        "asx_code",
+        F.col("changed").alias("valued_at"),
+        "market_cap",
+        "enterprise_value",
+    )
+    latest_report = latest_per_key(
+        financials.select("asx_code", "ann_date", "id", "period", "bank_balance"), "asx_code", ["ann_date", "id"]
+    ).select("asx_code", F.col("period").alias("latest_period"), F.col("bank_balance").alias("reported_bank_balance"))
+    raised = capital_raises.groupBy("asx_code").agg(
+        F.count(F.lit(1)).alias("raise_count"), F.sum(z("amount")).alias("total_raised")
+    )
+    board = directors.groupBy("asx_code").agg(
+        F.count(F.lit(1)).alias("board_seats"), F.sum(z("total_remuneration")).alias("board_pay")
+    )
+    holders = distinct_rows(shareholders.select("asx_code", "id", "value"), "shareholders").groupBy("asx_code").agg(
+        F.count(F.lit(1)).alias("holder_trades"), F.sum(z("value")).alias("holder_value")
+    )
+    profile = companies.select("asx_code", "company_name")
+    for part in (latest_snapshot, latest_report, raised, board, holders):
+        profile = profile.join(part, "asx_code", "left")
+    zeros = ["raise_count", "total_raised", "board_seats", "board_pay", "holder_trades", "holder_value"]
+    return profile.select(
+        "asx_code",
+        "company_name",
+        "valued_at",
+        "market_cap",
+        "enterprise_value",
+        "latest_period",
+        "reported_bank_balance",
+        *[F.coalesce(F.col(c), F.lit(0).cast(profile.schema[c].dataType)).alias(c) for c in zeros],
+    )
+
+
+def company_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return company_profile(
+        scan_table(spark, root, "companies"),
+        scan_table(spark, root, "market_data"),
+        scan_table(spark, root, "financials"),
+        scan_table(spark, root, "capital_raises"),
+        scan_table(spark, root, "directors"),
+        scan_table(spark, root, "shareholders"),
+    )
+
+
+COMPANY_PROFILE_SQL = """
+WITH snap AS (
+  SELECT asx_code, changed AS valued_at, market_cap, enterprise_value,
+         row_number() OVER (PARTITION BY asx_code ORDER BY changed DESC, id DESC) AS k FROM market_data),
+rep AS (
+  SELECT asx_code, period AS latest_period, bank_balance AS reported_bank_balance,
+         row_number() OVER (PARTITION BY asx_code ORDER BY ann_date DESC NULLS LAST, id DESC) AS k FROM financials),
+raised AS (
+  SELECT asx_code, count(*) AS raise_count,
+         sum(coalesce(CASE WHEN isnan(amount) THEN NULL ELSE amount END, 0)) AS total_raised
+  FROM capital_raises GROUP BY 1),
+board AS (
+  SELECT asx_code, count(*) AS board_seats,
+         sum(coalesce(CASE WHEN isnan(total_remuneration) THEN NULL ELSE total_remuneration END, 0)) AS board_pay
+  FROM directors GROUP BY 1),
+holders AS (
+  SELECT asx_code, count(*) AS holder_trades,
+         sum(coalesce(CASE WHEN isnan(value) THEN NULL ELSE value END, 0)) AS holder_value
+  FROM (SELECT DISTINCT asx_code, id, value FROM shareholders) GROUP BY 1)
+SELECT c.asx_code, c.company_name, s.valued_at, s.market_cap, s.enterprise_value, r.latest_period,
+       r.reported_bank_balance,
+       coalesce(raised.raise_count, 0) AS raise_count, coalesce(raised.total_raised, 0) AS total_raised,
+       coalesce(board.board_seats, 0) AS board_seats, coalesce(board.board_pay, 0) AS board_pay,
+       coalesce(holders.holder_trades, 0) AS holder_trades, coalesce(holders.holder_value, 0) AS holder_value
+FROM companies c
+LEFT JOIN snap s ON s.asx_code = c.asx_code AND s.k = 1
+LEFT JOIN rep r ON r.asx_code = c.asx_code AND r.k = 1
+LEFT JOIN raised ON raised.asx_code = c.asx_code
+LEFT JOIN board ON board.asx_code = c.asx_code
+LEFT JOIN holders ON holders.asx_code = c.asx_code
+"""

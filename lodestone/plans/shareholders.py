@@ -12,7 +12,7 @@ from lodestone.operators.measures import approx_distinct_count, distinct_count
 from lodestone.operators.ranking import page, top_groups
 from lodestone.plans.dashboard import Dashboard
 from lodestone.plans.publish import publish_dashboard
-from lodestone.sources.tables import scan_distinct, scan_table
+from lodestone.sources.tables import distinct_rows, scan_distinct, scan_table
 
 # The selection the scheduled job publishes: buys worth 1M to 5M.
 DEFAULT_SELECTION: Selection = {"transaction_type": ["Buy"], "value": [(1000000, 5000000)]}
@@ -168,3 +168,53 @@ n AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS place, count(*) OVER ()
 SELECT place, id, total_rows, ceil(total_rows / 10.0)::BIGINT AS total_pages
 FROM n WHERE place < 10
 """
+
+
+def trade_side(transaction_type: str = "transaction_type"):
+    """`buy`, `sell` or `other` from the free-text trade type, ignoring case and surrounding
+    spaces."""
+    t = F.lower(F.trim(F.col(transaction_type)))
+    return F.when(t == "buy", F.lit("buy")).when(t == "sell", F.lit("sell")).otherwise(F.lit("other"))
+
+
+def shareholder_monthly_flows(trades: DataFrame) -> DataFrame:
+    """Per company and calendar month of the announcement date: value bought, value sold,
+    net flow (bought minus sold) and trade count. Trade types are read ignoring case and
+    surrounding spaces; trades without a date are skipped. Aggregates combine map-side, so a
+    company holding a large share of trades is spread over many tasks before the shuffle."""
+    side = trade_side()
+    v = z("value")
+    return (
+        trades.where(F.col("ann_date").isNotNull())
+        .groupBy("asx_code", F.trunc("ann_date", "month").alias("month"))
+        .agg(
+            F.sum(F.when(side == "buy", v).otherwise(0.0)).alias("bought"),
+            F.sum(F.when(side == "sell", v).otherwise(0.0)).alias("sold"),
+            F.count(F.lit(1)).alias("trades"),
+        )
+        .withColumn("net_flow", F.col("bought") - F.col("sold"))
+        .select("asx_code", "month", "bought", "sold", "net_flow", "trades")
+    )
+
+
+def shareholder_monthly_flows_job(spark: SparkSession, root: str) -> DataFrame:
+    return shareholder_monthly_flows(
+        distinct_rows(
+            scan_table(spark, root, "shareholders").select("id", "asx_code", "ann_date", "value", "transaction_type"),
+            "shareholders",
+        )
+    )
+
+
+SHAREHOLDER_MONTHLY_FLOWS_SQL = """
+WITH s AS (SELECT DISTINCT id, asx_code, ann_date, value, transaction_type FROM shareholders),
+t AS (SELECT asx_code, date_trunc('month', ann_date)::DATE AS month, lower(trim(transaction_type)) AS side,
+             coalesce(CASE WHEN isnan(value) THEN NULL ELSE value END, 0) AS v
+      FROM s WHERE ann_date IS NOT NULL)
+SELECT asx_code, month,
+       sum(CASE WHEN side = 'buy' THEN v ELSE 0 END) AS bought,
+       sum(CASE WHEN side = 'sell' THEN v ELSE 0 END) AS sold,
+       sum(CASE WHEN side = 'buy' THEN v ELSE 0 END) - sum(CASE WHEN side = 'sell' THEN v ELSE 0 END) AS net_flow,
+       count(*) AS trades
+FROM t GROUP BY 1, 2
+"""

@@ -76,6 +76,9 @@ CASES = {
     "subscription_tiers": (accounts.subscription_tiers_job, accounts.SUBSCRIPTION_TIERS_SQL, ["id"]),
     "active_subscribers": (accounts.active_subscribers_job, accounts.ACTIVE_SUBSCRIBERS_SQL, ["id"]),
     "validate_signups": (accounts.validate_signups_job, accounts.VALIDATE_SIGNUPS_SQL, ["id"]),
+    "company_profile": (company_details.company_profile_job, company_details.COMPANY_PROFILE_SQL, ["asx_code"]),
+    "shareholder_monthly_flows": (
+        shareholders.shareholder_monthly_flows_job, shareholders.SHAREHOLDER_MONTHLY_FLOWS_SQL, ["asx_code", "month"]),
 }
 
 
