@@ -18,8 +18,12 @@ class RejectedChanges(ValueError):
 
 @dataclass(frozen=True)
 class Applied:
+    """The table after the changes, the changes that matched no row, and whether the whole
+    list was rejected (then the table is unchanged and every change is reported)."""
+
     table: DataFrame
     unmatched: DataFrame
+    rejected: bool = False
 
 
 def with_new_ids(batch: DataFrame, existing: DataFrame, position: str, key: str = "id") -> DataFrame:
@@ -35,19 +39,23 @@ def append_rows(table: DataFrame, batch: DataFrame, position: str, key: str = "i
     return table.unionByName(added.select(*table.columns))
 
 
-def reject_duplicate_keys(changes: DataFrame, keys: Sequence[str]) -> None:
-    """Raises when two changes share a key: such a list is rejected as a whole."""
-    repeated = changes.groupBy(*keys).count().where(F.col("count") > 1)
-    if not repeated.isEmpty():
-        raise RejectedChanges(f"change list repeats keys {list(keys)}")
+def repeats_keys(changes: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether two changes share a key; such a list is rejected as a whole."""
+    return not changes.groupBy(*keys).count().where(F.col("count") > 1).isEmpty()
 
 
-def update_rows(table: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Applied:
+def update_rows(
+    table: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str], strict: bool = False
+) -> Applied:
     """Matched rows take the changed `columns`; nothing is inserted. Changes with a null key
-    are skipped, changes matching no row are returned as `unmatched`, and a list that
-    repeats a key is rejected."""
+    are skipped and changes matching no row are returned as `unmatched`. A list that repeats
+    a key is rejected: the table is returned unchanged with every change reported, or, with
+    `strict`, `RejectedChanges` is raised."""
     keyed = changes.dropna(subset=list(keys))
-    reject_duplicate_keys(keyed, keys)
+    if repeats_keys(keyed, keys):
+        if strict:
+            raise RejectedChanges(f"change list repeats keys {list(keys)}")
+        return Applied(table, keyed, rejected=True)
     renamed = keyed.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit"))
     joined = table.join(renamed, list(keys), "left")
     updated = joined.select(
