@@ -18,8 +18,9 @@ from lodestone.sources.tables import distinct_rows, scan_distinct, scan_table
 DEFAULT_SELECTION: Selection = {"transaction_type": ["Buy"], "value": [(1000000, 5000000)]}
 
 VALUE_FACETS = ["asx_code", "ann_date", "entity", "project_commodities", "project_area", "transaction_type"]
-# Relative standard deviation of the approximate distinct counts.
-APPROX_DISTINCT_RSD = 0.01
+# Relative standard deviation of the approximate distinct counts: a 5% error bound is 3.3
+# standard errors, so it holds in about 99.9% of runs, with sketches half the size of 1%.
+APPROX_DISTINCT_RSD = 0.015
 
 
 def shareholder_kpis(trades: DataFrame) -> DataFrame:
