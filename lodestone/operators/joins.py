@@ -52,22 +52,26 @@ def cascade_delete(tables: Mapping[str, DataFrame], codes: DataFrame, key: str =
     return {name: df.join(drop, key, "left_anti") for name, df in tables.items()}
 
 
+# A site menu is broadcast to every task only below this many entries.
+MENU_BROADCAST_LIMIT = 100_000
+
+
 def entitlements(accounts: DataFrame, resources: DataFrame, tier: str = "tier_level") -> DataFrame:
     """Pairs each account with the resources whose access level is at most its tier (a
     missing tier counts as 0).
 
-    Resources are grouped by access level, so the join is an equi-join on the level: each
-    account is joined to the levels up to its tier, which are generated per account from
-    the small, fixed set of distinct levels.
+    The join is an equi-join on the access level: each account is expanded to the levels up
+    to its tier, taken from the menu's few distinct levels. The menu is broadcast after its
+    size is checked; a menu beyond the limit is joined by shuffle instead.
     """
-    levels = resources.select("access_level").distinct()
-    lv = [r["access_level"] for r in levels.collect()]
+    levels = sorted(r["access_level"] for r in resources.select("access_level").distinct().collect())
     acc = accounts.withColumn("_tier", F.coalesce(F.col(tier), F.lit(0)))
     allowed = acc.withColumn(
         "access_level",
-        F.explode(F.filter(F.array(*[F.lit(v) for v in sorted(lv)]), lambda x: x <= F.col("_tier"))),
+        F.explode(F.filter(F.array(*[F.lit(v) for v in levels]), lambda x: x <= F.col("_tier"))),
     ).drop("_tier")
-    return allowed.join(resources, "access_level")
+    menu = F.broadcast(resources) if resources.count() <= MENU_BROADCAST_LIMIT else resources
+    return allowed.join(menu, "access_level")
 
 
 def key_set(values: Iterable[str], spark, key: str = "asx_code") -> DataFrame:

@@ -72,8 +72,9 @@ def exact_median(df: DataFrame, c: str | Column, buckets: int | None = None) ->
     (value, count) pairs, those pairs are range-partitioned, each range is counted, and
     only the one or two ranges holding the middle places are sorted.
     """
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from lodestone.operators.ranking import range_bucket_count
+
+    n_buckets = buckets or range_bucket_count(df)
     c = col_of(c)
     counts = df.where(positive(c)).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
     ranged = counts.repartitionByRange(n_buckets, "v").withColumn("_bucket", F.spark_partition_id())

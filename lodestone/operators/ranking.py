@@ -75,6 +75,13 @@ def top_movers(grouped: DataFrame, change: str, k: int, tie: str = "first_id") -
     return top_rows(grouped, [F.desc(F.abs(F.col(change))), F.asc(tie)], k)
 
 
+def range_bucket_count(df: DataFrame) -> int:
+    """Ranges for range partitioning: the session's shuffle partition count, which a cluster
+    sizes to its data so that one partition fits a task. Asking the plan for its input split
+    count instead would make adaptive execution run the upstream stages early."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _range_buckets(df: DataFrame, order: Sequence[Column], buckets: int) -> DataFrame:
     return df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
 
@@ -88,7 +95,7 @@ def global_positions(
     range, so the offset table is as small as the partition count); rows are then numbered
     within their range.
     """
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or range_bucket_count(df)
     ranged = _range_buckets(df, order, n)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -110,8 +117,7 @@ def page(df: DataFrame, number: int, size: int = 10, order: Sequence[Column] | N
     """Rows at 0-based places (number-1)*size to number*size-1, with `place`, `total_rows` and
     `total_pages` on every row. Only the ranges that overlap the page are numbered."""
     order = list(order) if order is not None else [F.col("id")]
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = range_bucket_count(df)
     lo, hi = (number - 1) * size, number * size
     ranged = _range_buckets(df, order, n)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
