@@ -119,3 +119,49 @@ def approx_median(c: str | Column, accuracy: int = 10_000) -> Column:
 
 def grouped_sums(df: DataFrame, keys: Sequence[str | Column], measures: dict[str, Column]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(m).alias(n) for n, m in measures.items()], F.min("id").alias("first_id"))
+
+
+MEAN_MODES = ("zero_fill", "positive", "skip_null")
+MISSING_KEY_POLICIES = ("unknown", "drop", "keep")
+
+
+def count_rows(df: DataFrame, condition: Column | None = None) -> DataFrame:
+    """All rows, or those meeting `condition`, as a one-row frame with `count`."""
+    agg = F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    return df.agg(agg.alias("count"))
+
+
+def totals(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Zero-filled sums of the columns, as one row."""
+    return df.agg(*[total(c).alias(c) for c in cols])
+
+
+def means(df: DataFrame, cols: Sequence[str], mode: str = "zero_fill") -> DataFrame:
+    """One row of means: `zero_fill` divides by all rows, `positive` averages values above 0,
+    `skip_null` is SQL AVG; each is 0 on no input."""
+    fn = {"zero_fill": zero_fill_mean, "positive": positive_mean, "skip_null": skip_null_mean}[mode]
+    return df.agg(*[fn(c).alias(c) for c in cols])
+
+
+def _keyed(df: DataFrame, key: str, missing: str) -> tuple[DataFrame, Column]:
+    from lodestone.functions.columns import unknown_if_missing
+
+    if missing == "unknown":
+        return df, unknown_if_missing(key).alias(key)
+    if missing == "drop":
+        return df.where(present(key)), F.col(key)
+    return df, F.col(key)
+
+
+def grouped_totals(df: DataFrame, key: str, cols: Sequence[str], missing: str = "keep") -> DataFrame:
+    """Zero-filled sums per key with the group's smallest id (its first-seen place). A
+    missing key becomes `Unknown`, is dropped, or is kept as a group, by `missing`."""
+    rows, k = _keyed(df, key, missing)
+    return rows.groupBy(k).agg(*[total(c).alias(c) for c in cols], F.min("id").alias("first_id"))
+
+
+def grouped_means(df: DataFrame, key: str, cols: Sequence[str], missing: str = "unknown") -> DataFrame:
+    """Unweighted mean per key of per-row values (null and NaN as 0): a mean of ratios, not
+    a ratio of sums; with the group's smallest id."""
+    rows, k = _keyed(df, key, missing)
+    return rows.groupBy(k).agg(*[zero_fill_mean(c).alias(c) for c in cols], F.min("id").alias("first_id"))

@@ -122,3 +122,24 @@ def validate_leads(leads: DataFrame) -> DataFrame:
 def split_valid(validated: DataFrame, errors: str = "errors") -> tuple[DataFrame, DataFrame]:
     ok = F.size(F.col(errors)) == 0
     return validated.where(ok).drop(errors), validated.where(~ok)
+
+
+def validate_table(
+    df: DataFrame,
+    required: Sequence[str],
+    max_lengths: dict[str, int],
+    known_codes: DataFrame | None = None,
+    code_column: str = "asx_code",
+) -> tuple[DataFrame, DataFrame]:
+    """(accepted, quarantined): rules from the declared schema (required, max_length and,
+    with `known_codes`, unknown_company), each quarantined row carrying its ordered
+    `errors`. Accepted plus quarantined equals the input."""
+    known = None
+    rows = df
+    if known_codes is not None:
+        codes = known_codes.select(code_column).where(F.col(code_column).isNotNull()).distinct()
+        rows = df.join(codes.withColumn("_known", F.lit(True)), code_column, "left")
+        known = F.coalesce(F.col("_known"), F.lit(False))
+    checks = schema_checks(df, required, max_lengths, known_code=known, code_column=code_column)
+    validated = rows.select(*df.columns, collect_errors(checks).alias("errors"))
+    return split_valid(validated)

@@ -159,3 +159,8 @@ def latest_n_per_key(df: DataFrame, key: str, order: Sequence[Column], n: int) -
     group limit on both sides of the shuffle, so each map task sends at most n rows per key."""
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+def sorted_listing(df: DataFrame, cols: Sequence[str], key: str = "id") -> DataFrame:
+    """Ascending listing by `cols` (text sorts as text), ties by `key`."""
+    return df.orderBy(*[F.asc(c) for c in cols], F.asc(key))
