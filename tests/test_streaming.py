@@ -85,3 +85,19 @@ def test_feed_item_stream_equals_batch(spark, sf001):
     batch = feed_items.item_summary(rss_items(scan_table(spark, sf001, "feed_fetches")))
     cols = streamed.columns
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_feed_item_stream_restart_adds_only_new_fetches(spark, sf001):
+    work = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    landing = work / "fetches"
+    landing.mkdir()
+    fetches = pq.read_table(Path(sf001) / "feed_fetches.parquet").to_pandas().sort_values("fetch_id")
+    half = len(fetches) // 2
+    fetches.iloc[:half].to_parquet(landing / "part-0.parquet", index=False)
+    table, checkpoint = str(work / "table"), str(work / "checkpoint")
+    feed_items.start_item_stream(spark, str(landing), table, checkpoint).awaitTermination()
+    fetches.iloc[half:].to_parquet(landing / "part-1.parquet", index=False)
+    feed_items.start_item_stream(spark, str(landing), table, checkpoint).awaitTermination()
+    streamed = feed_items.current_items(spark, table)
+    batch = feed_items.item_summary(rss_items(scan_table(spark, sf001, "feed_fetches")))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
