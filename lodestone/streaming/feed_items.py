@@ -17,7 +17,10 @@ from lodestone.schemas import SCHEMAS
 from lodestone.session import fresh_output_dir, pin_utc
 from lodestone.sources.feeds import rss_items
 from lodestone.streaming.subscriptions import stream_source
-from lodestone.streaming.upsert_log import read_changes, write_changes
+from lodestone.streaming.upsert_log import compact, read_changes, write_changes
+
+# Micro-batches between compactions of the item table's change log.
+COMPACT_EVERY = 50
 
 ITEM_KEY = ["feed_id", "title", "link", "pub_ts"]
 ITEM_TABLE = "feed_id string, title string, link string, pub_ts timestamp, first_fetch_id bigint, last_fetch_id bigint, description string"
@@ -42,7 +45,10 @@ def start_item_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
+    """Starts the stream that keeps `table_dir` (the item table) up to date; every
+    `compact_every` micro-batches the change log is folded into a new base."""
     pin_utc(spark)
     reader = spark.readStream.schema(SCHEMAS["feed_fetches"])
     if max_files_per_trigger:
@@ -51,6 +57,8 @@ def start_item_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id, table_dir)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, table_dir, resolve_items)
 
     writer = summary.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -63,6 +71,10 @@ def current_items(spark: SparkSession, table_dir: str) -> DataFrame:
     changes = read_changes(spark, table_dir)
     if changes is None:
         return spark.createDataFrame([], ITEM_TABLE)
+    return resolve_items(changes)
+
+
+def resolve_items(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*ITEM_KEY).agg(
         F.min(F.struct("first_fetch_id", "description")).alias("_f"), F.max("last_fetch_id").alias("last_fetch_id")
     ).select(*ITEM_KEY, F.col("_f.first_fetch_id").alias("first_fetch_id"), "last_fetch_id",

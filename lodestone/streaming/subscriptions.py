@@ -18,7 +18,10 @@ from lodestone.plans.accounts import BASIC, tier_changes, unique_account_emails
 from lodestone.schemas import SCHEMAS
 from lodestone.session import fresh_output_dir, pin_utc
 from lodestone.sources.tables import scan_table
-from lodestone.streaming.upsert_log import read_current, write_changes
+from lodestone.streaming.upsert_log import compact, latest_by, read_current, write_changes
+
+# Micro-batches between compactions of the tier table's change log.
+COMPACT_EVERY = 50
 
 
 def stream_source(root: str, table: str) -> str:
@@ -35,8 +38,10 @@ def start_tier_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Starts the stream that keeps `table_dir` (the account tier table) up to date."""
+    """Starts the stream that keeps `table_dir` (the account tier table) up to date; every
+    `compact_every` micro-batches the change log is folded into a new base."""
     pin_utc(spark)
     reader = spark.readStream.schema(SCHEMAS["billing_events"])
     if max_files_per_trigger:
@@ -55,6 +60,8 @@ def start_tier_stream(
             "id", "email", F.col("tier").cast("int").alias("tier_level"), "last_seq"
         )
         write_changes(changed, batch_id, table_dir)
+        if (batch_id + 1) % compact_every == 0:
+            compact_account_tiers(spark, table_dir)
 
     writer = (
         per_email.writeStream.outputMode("update")
@@ -65,6 +72,10 @@ def start_tier_stream(
     return writer.start()
 
 
+def compact_account_tiers(spark: SparkSession, table_dir: str) -> None:
+    compact(spark, table_dir, lambda changes: latest_by(changes, ["id"], "last_seq"))
+
+
 def account_tiers(spark: SparkSession, table_dir: str, signups: DataFrame) -> DataFrame:
     """The account tier table: every account with its latest upserted tier, Basic if none."""
     accounts = signups.select("id", "email")

@@ -49,7 +49,7 @@ def test_tier_stream_equals_batch_across_restart(spark, sf001):
     for f in files[3:]:
         f.rename(landing / f.name)
     q = subscriptions.start_tier_stream(spark, str(landing), signups, customers, table, checkpoint,
-                                        max_files_per_trigger=2)
+                                        max_files_per_trigger=2, compact_every=2)
     q.awaitTermination()
 
     streamed = subscriptions.account_tiers(spark, table, signups)
@@ -80,7 +80,9 @@ def test_feed_item_stream_equals_batch(spark, sf001):
     for i in range(4):
         fetches.iloc[i * n // 4:(i + 1) * n // 4].to_parquet(landing / f"part-{i}.parquet", index=False)
     table, checkpoint = str(work / "table"), str(work / "checkpoint")
-    feed_items.start_item_stream(spark, str(landing), table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    feed_items.start_item_stream(spark, str(landing), table, checkpoint, max_files_per_trigger=1,
+                                 compact_every=3).awaitTermination()
+    assert Path(table, "base").is_dir()
     streamed = feed_items.current_items(spark, table)
     batch = feed_items.item_summary(rss_items(scan_table(spark, sf001, "feed_fetches")))
     cols = streamed.columns
