@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,3 @@ def entitlements(accounts: DataFrame, resources: DataFrame, tier: str = "tier_le
     menu = F.broadcast(resources) if resources.count() <= MENU_BROADCAST_LIMIT else resources
     return allowed.join(menu, "access_level")
 
-
-def key_set(values: Iterable[str], spark, key: str = "asx_code") -> DataFrame:
-    return spark.createDataFrame([(v,) for v in values], f"{key} string")
