@@ -64,7 +64,9 @@ class DashboardView:
         return {name: fn(self.filtered) for name, fn in self.board.charts.items()}
 
     def facet_values(self) -> DataFrame:
-        return facet_values(distinct_rows(self.rows, self.board.table), self.board.value_facets, self.board.key)
+        """Options from the unfiltered rows. Repeated copies share their id, so they cannot
+        change a value's smallest id and need no de-duplication."""
+        return facet_values(self.rows, self.board.value_facets, self.board.key)
 
     def facet_ranges(self) -> DataFrame:
         return facet_ranges(self.rows, self.board.range_facets)
