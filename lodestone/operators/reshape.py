@@ -46,17 +46,20 @@ def encode_json_column(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.when(F.col(column).isNotNull(), F.to_json(F.col(column))))
 
 
+def _first_text(matches, order: str):
+    """The text of the lowest-`order` matching row; rows sharing that order are settled by
+    the text itself (null first), so the choice never depends on row order."""
+    return F.min(F.when(matches, F.struct(F.col(order), F.col("text_value"))))["text_value"]
+
+
 def pivot_attributes(
     kv: DataFrame, sections: Mapping[str, str], key: str = "component", order: str = "id"
 ) -> DataFrame:
     """Key/value rows to one wide row per `key`: each section's column holds the text of the
     lowest-`order` row with exactly that section, or the section's default when there is
-    none or its text is null or empty. One aggregate with one min-by per section, combined
+    none or its text is null or empty. One aggregate with one minimum per section, combined
     map-side."""
-    aggs = []
-    for section, default in sections.items():
-        chosen = F.min_by(F.col("text_value"), F.when(F.col("section") == section, F.col(order)))
-        aggs.append(chosen.alias(section))
+    aggs = [_first_text(F.col("section") == section, order).alias(section) for section in sections]
     wide = kv.groupBy(key).agg(*aggs)
     return wide.select(
         key,
@@ -84,7 +87,7 @@ def pivot_numbered(kv: DataFrame, fields: Sequence[str], key: str = "component",
     """Numbered sections (`name1`, `role1`, `name2`) to one record per (key, n) with one
     column per field: the text of the lowest-`order` row with that field and number."""
     numbered = split_numbered_section(kv)
-    aggs = [F.min_by(F.col("text_value"), F.when(F.col("field") == f, F.col(order))).alias(f) for f in fields]
+    aggs = [_first_text(F.col("field") == f, order).alias(f) for f in fields]
     return numbered.groupBy(key, "n").agg(*aggs)
 
 
