@@ -85,28 +85,35 @@ class DashboardView:
     def page_count(self, size: int = 10) -> DataFrame:
         return page_count(self.filtered, size)
 
-    def export_csv(self, path: str) -> None:
+    def export_csv(self, path: str, table: DataFrame | None = None) -> None:
+        """Writes the detail table (or an already written copy of it) under display headers."""
         headers = [(self.board.headers.get(name, display_header(name)), name) for name, _, _ in self.board.columns]
-        export_csv(self.table(), headers, path)
+        export_csv(self.table() if table is None else table, headers, path)
 
-    def writes(self, out: str) -> list[tuple[str, str, Callable[[], None]]]:
-        """Every output as (name, folder, write action): KPIs, charts, facet options, the
-        detail table, its first page and its CSV export. The actions are independent."""
+    def writes(self, out: str) -> tuple[dict[str, str], list[Callable[[], None]]]:
+        """The folder of every output (KPIs, charts, facet options, the detail table, its
+        first page and its CSV export) and the write actions that fill them; the actions are
+        independent of each other."""
         frames: dict[str, DataFrame] = {"kpis": self.kpis()}
         frames.update({f"chart_{name}": df for name, df in self.charts().items()})
         if self.board.value_facets:
             frames["facet_values"] = self.facet_values()
         if self.board.range_facets:
             frames["facet_ranges"] = self.facet_ranges()
-        frames["table"] = self.table()
         frames["page_1"] = self.page(1)
 
         def parquet(df: DataFrame, path: str) -> Callable[[], None]:
             return lambda: df.write.mode("errorifexists").parquet(path)
 
-        actions = [(name, f"{out}/{name}", parquet(df, f"{out}/{name}")) for name, df in frames.items()]
-        actions.append(("export_csv", f"{out}/export_csv", lambda: self.export_csv(f"{out}/export_csv")))
-        return actions
+        def table_then_csv() -> None:
+            # The CSV export reads the table just written instead of formatting it again.
+            self.table().write.mode("errorifexists").parquet(f"{out}/table")
+            spark = self.rows.sparkSession
+            self.export_csv(f"{out}/export_csv", spark.read.parquet(f"{out}/table"))
+
+        folders = {name: f"{out}/{name}" for name in [*frames, "table", "export_csv"]}
+        actions = [parquet(df, folders[name]) for name, df in frames.items()] + [table_then_csv]
+        return folders, actions
 
     def release(self) -> None:
         if self.board.cache_rows:
@@ -115,12 +122,12 @@ class DashboardView:
     def publish(self, out: str, parallelism: int = DEFAULT_PARALLELISM) -> dict[str, str]:
         """Writes every output under `out`, one folder each, the independent writes running
         side by side. Returns the folder of each output."""
-        actions = self.writes(out)
+        folders, actions = self.writes(out)
         try:
-            run_concurrently([act for _, _, act in actions], parallelism)
+            run_concurrently(actions, parallelism)
         finally:
             self.release()
-        return {name: path for name, path, _ in actions}
+        return folders
 
 
 def display_header(name: str) -> str:

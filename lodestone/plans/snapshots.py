@@ -47,9 +47,9 @@ def refresh_dashboard_snapshots(
     views = [(board, board.view(board.rows(spark, root), None)) for board in DASHBOARDS]
     entries, actions = [], []
     for board, view in views:
-        for name, path, act in view.writes(f"{out}/{board.name}"):
-            entries.append((board.name, name, path))
-            actions.append(act)
+        folders, acts = view.writes(f"{out}/{board.name}")
+        entries += [(board.name, name, path) for name, path in folders.items()]
+        actions += acts
     try:
         run_concurrently(actions, parallelism)
     finally:
