@@ -216,3 +216,15 @@ def test_news_card_validation(spark):
         "id long, category string, date string, title string, paragraphs string, link string")
     got = sorted(tuple(r) for r in news_cards.validate_news_cards(cards).collect())
     assert got == [(2, "category"), (2, "date"), (2, "link"), (2, "paragraph"), (3, "link"), (3, "paragraphs")]
+
+
+def test_admit_signups_on_real_tables_equals_one_at_a_time(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from tests.conftest import odd_root
+
+    for root in [sf001] + ([odd_root()] if odd_root() else []):
+        rows = pq.read_table(f"{root}/signups.parquet", columns=["id", "email", "username"]).to_pylist()
+        want = admit_one_at_a_time([(r["id"], r["email"], r["username"]) for r in rows])
+        got = {r.id: r.reason for r in accounts.admit_signups(scan_table(spark, root, "signups")).collect()}
+        assert got == want, root
