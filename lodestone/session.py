@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,13 +31,16 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    A cluster session must name one. A local-mode session without one (a single machine,
+    as in tests) gets a new scratch folder of its own."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        path = tempfile.mkdtemp(prefix="lodestone-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
