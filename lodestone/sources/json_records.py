@@ -1,4 +1,4 @@
-"""JSON records: publishing a table the way the API serves it, and loading record payloads."""
+"""JSON records: publishing a table as JSON records with every field present, and loading record payloads."""
 
 from __future__ import annotations
 
