@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.functions.columns import positive, unknown_if_missing, z
+from lodestone.functions.columns import positive, present, unknown_if_missing, z
 from lodestone.operators.filters import Selection
 from lodestone.operators.measures import approx_median, distinct_count, exact_median, positive_mean
 from lodestone.operators.ranking import top_groups
@@ -155,3 +155,37 @@ WITH g AS (
 SELECT row_number() OVER (ORDER BY total_remuneration DESC, first_id) AS rank, contact, total_remuneration
 FROM g ORDER BY rank LIMIT 25
 """
+
+
+def directors_on_several_boards(seats: DataFrame) -> DataFrame:
+    """People (contact as stored, present only) who sit on the boards of two or more
+    companies: number of boards, seats and their summed total pay (null as 0). Counting
+    distinct boards per person runs as two map-side combined aggregates, so a person on
+    many boards is spread over tasks before the shuffle."""
+    present_seats = seats.where(present("contact"))
+    per_board = present_seats.groupBy("contact", "asx_code").agg(
+        F.count(F.lit(1)).alias("_seats"), F.sum(z("total_remuneration")).alias("_pay"), F.min("id").alias("_first")
+    )
+    people = per_board.groupBy("contact").agg(
+        F.count(F.lit(1)).alias("boards"),
+        F.sum("_seats").alias("seats"),
+        F.sum("_pay").alias("total_remuneration"),
+        F.min("_first").alias("first_id"),
+    )
+    return people.where(F.col("boards") >= 2).select("contact", "boards", "seats", "total_remuneration", "first_id")
+
+
+def directors_on_several_boards_job(spark: SparkSession, root: str) -> DataFrame:
+    return directors_on_several_boards(scan_table(spark, root, "directors"))
+
+
+DIRECTORS_ON_SEVERAL_BOARDS_SQL = """
+SELECT contact, count(DISTINCT asx_code) AS boards, count(*) AS seats,
+       sum(coalesce(CASE WHEN isnan(total_remuneration) THEN NULL ELSE total_remuneration END, 0))
+         AS total_remuneration,
+       min(id) AS first_id
+FROM directors
+WHERE contact IS NOT NULL AND contact <> ''
+GROUP BY contact
+HAVING count(DISTINCT asx_code) >= 2
+"""

@@ -77,6 +77,8 @@ CASES = {
     "active_subscribers": (accounts.active_subscribers_job, accounts.ACTIVE_SUBSCRIBERS_SQL, ["id"]),
     "validate_signups": (accounts.validate_signups_job, accounts.VALIDATE_SIGNUPS_SQL, ["id"]),
     "company_profile": (company_details.company_profile_job, company_details.COMPANY_PROFILE_SQL, ["asx_code"]),
+    "directors_on_several_boards": (
+        directors.directors_on_several_boards_job, directors.DIRECTORS_ON_SEVERAL_BOARDS_SQL, ["contact"]),
     "shareholder_monthly_flows": (
         shareholders.shareholder_monthly_flows_job, shareholders.SHAREHOLDER_MONTHLY_FLOWS_SQL, ["asx_code", "month"]),
 }
