@@ -228,3 +228,22 @@ def test_admit_signups_on_real_tables_equals_one_at_a_time(spark, sf001):
         want = admit_one_at_a_time([(r["id"], r["email"], r["username"]) for r in rows])
         got = {r.id: r.reason for r in accounts.admit_signups(scan_table(spark, root, "signups")).collect()}
         assert got == want, root
+
+
+def test_approximate_pay_median_lies_near_the_middle(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from lodestone.plans import directors
+    from tests.conftest import odd_root
+
+    for root in [sf001] + ([odd_root()] if odd_root() else []):
+        got = directors.approx_director_pay_median_job(spark, root).first()
+        data = pq.read_table(f"{root}/directors.parquet").to_pydict()
+        for column, value in (("base_remuneration", got.median_base), ("total_remuneration", got.median_total)):
+            vals = sorted(v for v in data[column] if v is not None and v == v and v > 0)
+            n = len(vals)
+            if n == 0:
+                assert value == 0
+                continue
+            places = [i + 1 for i, v in enumerate(vals) if v == value]
+            assert places and any(abs(p - n / 2) <= 0.01 * n for p in places), (root, column)
