@@ -247,3 +247,16 @@ def test_approximate_pay_median_lies_near_the_middle(spark, sf001):
                 continue
             places = [i + 1 for i, v in enumerate(vals) if v == value]
             assert places and any(abs(p - n / 2) <= 0.01 * n for p in places), (root, column)
+
+
+def test_approximate_distinct_counts_within_five_percent(spark, sf001):
+    import math
+
+    from lodestone.plans import shareholders
+    from tests.conftest import odd_root
+
+    for root in [sf001] + ([odd_root()] if odd_root() else []):
+        approx = shareholders.approx_shareholder_kpis_job(spark, root).first()
+        exact = shareholders.shareholder_kpis_job(spark, root).first()
+        for c in ("asx_count", "entity_count", "area_count"):
+            assert abs(approx[c] - exact[c]) <= math.ceil(0.05 * exact[c]), (root, c, approx[c], exact[c])
