@@ -168,11 +168,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     _, filled = mix(stored(rows.select(F.col("_row").alias("row"), "doc_id", "source", size.alias("size")), "mix-rows"))
-    taken = stored(filled.groupBy("row", "pass").agg(F.min("from_word").alias("_from"), F.sum("words").alias("_words")), "mix-taken")
+    taken = filled.groupBy(F.col("row").alias("_taken"), "pass").agg(F.min("from_word").alias("_from"), F.sum("words").alias("_words"))
+    taken = stored(taken.drop("pass"), "mix-taken")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     part = F.array_join(F.slice(words, (F.col("_from") + 1).cast("int"), F.col("_words").cast("int")), " ")
     text = F.when(F.col("_words") == size, F.col("text")).otherwise(part)
-    return rows.join(taken, F.col("_row") == F.col("row")).withColumn("text", text).select(*docs.columns)
+    return rows.join(taken, F.col("_row") == F.col("_taken")).withColumn("text", text).select(*docs.columns)
 
 
 def mixed_amounts_job(spark: SparkSession, root: str) -> DataFrame:
