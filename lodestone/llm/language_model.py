@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.tables import read_table, stored
+from lodestone.llm.tables import read_table, sampled, stored
 
 CLASSES = 256  # the frequent words with vectors of their own, and one class for all others
-KNOWN_WORDS = 65_536  # words whose counts every task holds
+KNOWN_WORDS = 65_536  # the most words whose counts every task holds
+STEPS = 32  # parts into which each doubling of a word's count is cut to find the most frequent
 CONTEXT = 4
 FACTORS = 16
-TRAINING_TEXTS = 4_000  # texts from which the vectors are learned ...
+TRAINING_TEXTS = 4_000  # texts, about, from which the vectors are learned ...
 TRAINING_WORDS = 1_000  # ... and the most consecutive words taken from each
 NOISE = 64
 EPOCHS = 4
@@ -136,9 +137,22 @@ class Scorer:
         return np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
 
 
+def _frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words of (word, count), at most `most`. Words are grouped by the size of
+    their count, in few groups however many words there are; whole groups are taken from the top."""
+    size = F.floor(F.log2("count") * STEPS)
+    groups = sorted(counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True)
+    taken, least = 0, None
+    for group in groups:
+        taken += group["n"]
+        if taken > most:
+            break
+        least = group["size"]
+    return counts.where(F.lit(False) if least is None else size >= least)
+
+
 def _learn(docs: DataFrame, scorer: Scorer, frequency: np.ndarray) -> LogBilinearModel:
     """Trains on a stretch of each of a bounded number of texts, chosen by a hash of doc_id."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
 
     def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +164,8 @@ def _learn(docs: DataFrame, scorer: Scorer, frequency: np.ndarray) -> LogBilinea
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "classes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id").mapInArrow(stretch, f"doc_id {kind}, classes binary")
+    chosen = sampled(docs, "doc_id", TRAINING_TEXTS).select("doc_id", F.col("text").cast("binary").alias("text"))
+    rows = chosen.mapInArrow(stretch, f"doc_id {kind}, classes binary")
     texts = rows.toPandas().sort_values(["doc_id", "classes"])["classes"]
     return train([np.frombuffer(t, np.uint16).astype(np.int64) for t in texts], scorer.end, frequency)
 
@@ -196,7 +211,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     training = docs.where(~held_out)
     counts = stored(word_counts(training), "word-counts")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).toPandas()
+    top = _frequent(counts, KNOWN_WORDS).toPandas().sort_values(["count", "word"], ascending=[False, True])
     numbers = top["count"].to_numpy(np.int64)
     scorer = Scorer({bytes(w): i for i, w in enumerate(top["word"])}, np.log10(numbers + 1.0), 0)
     scorer.end = int(scorer.classes(scorer.find([END]))[0])

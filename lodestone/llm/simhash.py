@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.llm.components import components
-from lodestone.llm.tables import read_table, stored
+from lodestone.llm.tables import read_table, sampled, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SHARD_SIZE = 8192  # fingerprints that live in one shard, about
-SAMPLE_SIZE = 16384  # fingerprints from which the vantage points are chosen
+SAMPLE_SIZE = 16384  # fingerprints, about, from which the vantage points are chosen
 LEAF_SIZE = 256  # fingerprints compared one by one at the tree's leaves
 SEED = 42
 
@@ -151,8 +151,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_size: int = SH
     which pairs of at most `max_bits` differing bits join."""
     count = prints.count()
     depth = max(0, int(np.ceil(np.log2(max(count, 1) / shard_size))))
-    sample = prints.select("simhash").orderBy(F.xxhash64("simhash")).limit(SAMPLE_SIZE).toPandas()["simhash"]
-    nodes = _vantage_tree(sample.to_numpy(np.int64).view(np.uint64), depth)
+    sample = sampled(prints.select("simhash"), "simhash", SAMPLE_SIZE).toPandas()["simhash"].to_numpy(np.int64)
+    nodes = _vantage_tree(np.sort(sample).view(np.uint64), depth)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -28,6 +28,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About `rows` of the rows of `df`, or all if it has no more: those whose hash of `key` is
+    low. The same keys are chosen every time, and nothing is sorted or gathered to choose them."""
+    count = df.count()
+    if count <= rows:
+        return df
+    return df.where(F.xxhash64(key) < int((2 * rows / count - 1) * 2**63))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-cases A to Z only. Text without multi-byte characters takes the faster way."""
     plain = F.length(text) == F.octet_length(text)

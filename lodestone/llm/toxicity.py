@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.tables import read_table
+from lodestone.llm.tables import read_table, sampled
 
-TRAINING_ROWS = 20_000  # the most labelled texts that a model learns from
+TRAINING_ROWS = 20_000  # labelled texts, about, that a model learns from at most
 MIN_TEXTS, MIN_SHARE = 3, 0.001  # a term is kept if so many training texts have it, and this share of them
 FACTORS = 4
 EPOCHS = 6
@@ -108,12 +108,10 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Factori
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> FactorizationMachine:
     """Learns from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks 0 or 1.
 
-    At most `training_rows` labelled texts, chosen by a hash of doc_id, are used. Only their term
-    hashes reach the driver."""
-    chosen = (
-        labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    )
+    About `training_rows` labelled texts at most, chosen by a hash of doc_id, are used. Only their
+    term hashes reach the driver."""
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    chosen = sampled(known, "doc_id", training_rows).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
