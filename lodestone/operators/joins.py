@@ -37,39 +37,17 @@ def company_details(
     )
 
 
-def check_references(child: DataFrame, parent: DataFrame, key: str = "asx_code") -> tuple[DataFrame, DataFrame]:
-    """(matched, orphans): rows whose key exists in the parent exactly, and all others,
-    null keys included. The parent side is de-duplicated on the key first."""
-    keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    matched = child.join(keys, key, "left_semi")
-    orphans = child.join(keys, key, "left_anti")
-    return matched, orphans
-
-
 def cascade_delete(tables: Mapping[str, DataFrame], codes: DataFrame, key: str = "asx_code") -> dict[str, DataFrame]:
     """Every table without the rows whose key is in `codes`; null keys are kept."""
     drop = codes.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
     return {name: df.join(drop, key, "left_anti") for name, df in tables.items()}
 
 
-# A site menu is broadcast to every task only below this many entries.
-MENU_BROADCAST_LIMIT = 100_000
-
-
 def entitlements(accounts: DataFrame, resources: DataFrame, tier: str = "tier_level") -> DataFrame:
-    """Pairs each account with the resources whose access level is at most its tier (a
-    missing tier counts as 0).
-
-    The join is an equi-join on the access level: each account is expanded to the levels up
-    to its tier, taken from the menu's few distinct levels. The menu is broadcast after its
-    size is checked; a menu beyond the limit is joined by shuffle instead.
-    """
-    levels = sorted(r["access_level"] for r in resources.select("access_level").distinct().collect())
-    acc = accounts.withColumn("_tier", F.coalesce(F.col(tier), F.lit(0)))
-    allowed = acc.withColumn(
-        "access_level",
-        F.explode(F.filter(F.array(*[F.lit(v) for v in levels]), lambda x: x <= F.col("_tier"))),
-    ).drop("_tier")
-    menu = F.broadcast(resources) if resources.count() <= MENU_BROADCAST_LIMIT else resources
-    return allowed.join(menu, "access_level")
+    """Pairs each account with the resources whose access level is at most its tier (a missing
+    tier counts as 0). A resource without a level is hidden from everyone.
 
+    The join compares levels, so it has no key that a popular level could overload; Spark sends
+    the menu to every task if it is small and pairs partitions of both sides if it isn't."""
+    level = F.coalesce(F.col(tier), F.lit(0))
+    return accounts.join(resources, F.col("access_level") <= level)

@@ -15,21 +15,24 @@ def count_if(cond: Column) -> Column:
     return F.count_if(cond)
 
 
+def _null_seen(c: Column) -> Column:
+    """1 if any row has a null, else 0; 0 on no rows."""
+    return F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0)).cast("long")
+
+
 def distinct_count(c: str | Column, mode: str = "all") -> Column:
     """Exact distinct count. `all`: null counts as one value and '' as another;
     `present`: null and '' are skipped."""
     c = col_of(c)
     if mode == "present":
         return F.count_distinct(F.when(present(c), c))
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0)).cast("long")
+    return F.count_distinct(c) + _null_seen(c)
 
 
 def approx_distinct_count(c: str | Column, rsd: float = 0.01) -> Column:
     """HyperLogLog++ distinct count with relative standard deviation `rsd`; null is one value."""
     c = col_of(c)
-    return (
-        F.approx_count_distinct(c, rsd) + F.max(F.when(c.isNull(), 1).otherwise(0))
-    ).cast("long")
+    return (F.approx_count_distinct(c, rsd) + _null_seen(c)).cast("long")
 
 
 def zero_fill_mean(c: str | Column) -> Column:
@@ -72,12 +75,11 @@ def exact_median(df: DataFrame, c: str | Column, buckets: int | None = None) ->
     (value, count) pairs, those pairs are range-partitioned, each range is counted, and
     only the one or two ranges holding the middle places are sorted.
     """
-    from lodestone.operators.ranking import range_bucket_count
+    from lodestone.operators.ranking import range_buckets
 
-    n_buckets = buckets or range_bucket_count(df)
     c = col_of(c)
     counts = df.where(positive(c)).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = counts.repartitionByRange(n_buckets, "v").withColumn("_bucket", F.spark_partition_id())
+    ranged = range_buckets(counts, ["v"], buckets)
     sizes = ranged.groupBy("_bucket").agg(F.sum("cnt").alias("_size"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     offsets = sizes.select(
@@ -117,14 +119,6 @@ def approx_median(c: str | Column, accuracy: int = 10_000) -> Column:
     return F.coalesce(F.percentile_approx(F.when(positive(c), c), 0.5, accuracy), F.lit(0.0))
 
 
-def grouped_sums(df: DataFrame, keys: Sequence[str | Column], measures: dict[str, Column]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(n) for n, m in measures.items()], F.min("id").alias("first_id"))
-
-
-MEAN_MODES = ("zero_fill", "positive", "skip_null")
-MISSING_KEY_POLICIES = ("unknown", "drop", "keep")
-
-
 def count_rows(df: DataFrame, condition: Column | None = None) -> DataFrame:
     """All rows, or those meeting `condition`, as a one-row frame with `count`."""
     agg = F.count(F.lit(1)) if condition is None else F.count_if(condition)

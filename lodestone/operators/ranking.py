@@ -7,7 +7,8 @@ of all rows never lands whole in one task.
 Global positions (pages, renumbering, order statistics) use range partitions: rows are
 range-partitioned on the sort key, each range is counted, the handful of range counts give
 running offsets, and rows are numbered inside their own range. No step sees the whole table
-in one task.
+in one task. Spark draws the bounds of ranges from a sample, anew for every plan that needs them,
+so the ranges are written once, and both the counts and the numbers are taken from that copy.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import col_of
+from lodestone.session import pinned
 
 
 def first_per_key(df: DataFrame, key: str, order: str = "id", latest: bool = False) -> DataFrame:
@@ -75,6 +77,10 @@ def top_movers(grouped: DataFrame, change: str, k: int, tie: str = "first_id") -
     return top_rows(grouped, [F.desc(F.abs(F.col(change))), F.asc(tie)], k)
 
 
+# Pages that end by this place are taken from the top of the order.
+EARLY_PLACES = 10_000
+
+
 def range_bucket_count(df: DataFrame) -> int:
     """Ranges for range partitioning: the session's shuffle partition count, which a cluster
     sizes to its data so that one partition fits a task. Asking the plan for its input split
@@ -82,8 +88,11 @@ def range_bucket_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _range_buckets(df: DataFrame, order: Sequence[Column], buckets: int) -> DataFrame:
-    return df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
+def range_buckets(df: DataFrame, order: Sequence[Column | str], buckets: int | None = None) -> DataFrame:
+    """`df` with `_bucket`, the number of the range of `order` that holds the row, kept in a
+    written copy: reading it twice gives the same ranges twice."""
+    ranged = df.repartitionByRange(buckets or range_bucket_count(df), *order)
+    return pinned(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
 def global_positions(
@@ -95,8 +104,7 @@ def global_positions(
     range, so the offset table is as small as the partition count); rows are then numbered
     within their range.
     """
-    n = buckets or range_bucket_count(df)
-    ranged = _range_buckets(df, order, n)
+    ranged = range_buckets(df, order, buckets)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
@@ -114,32 +122,24 @@ def global_positions(
 
 
 def page(df: DataFrame, number: int, size: int = 10, order: Sequence[Column] | None = None) -> DataFrame:
-    """Rows at 0-based places (number-1)*size to number*size-1, with `place`, `total_rows` and
-    `total_pages` on every row. Only the ranges that overlap the page are numbered."""
+    """Rows at 0-based places (number-1)*size to number*size-1 in ascending `order` (which must
+    tell all rows apart), with `place`, `total_rows` and `total_pages` on every row.
+
+    Early pages are a take-ordered top-k. For later ones only the order columns are ranged and
+    numbered, and the page's few keys then fetch their rows."""
     order = list(order) if order is not None else [F.col("id")]
-    n = range_bucket_count(df)
     lo, hi = (number - 1) * size, number * size
-    ranged = _range_buckets(df, order, n)
-    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    all_sizes = Window.partitionBy()
-    offsets = sizes.select(
-        "_bucket",
-        "_size",
-        (
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
-            - F.col("_size")
-        ).alias("_offset"),
-        F.sum("_size").over(all_sizes).alias("total_rows"),
-    ).where((F.col("_offset") < F.lit(hi)) & (F.col("_offset") + F.col("_size") > F.lit(lo)))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    numbered = (
-        ranged.join(F.broadcast(offsets), "_bucket")
-        .withColumn("place", (F.col("_offset") + within - 1).cast("long"))
-        .where((F.col("place") >= F.lit(lo)) & (F.col("place") < F.lit(hi)))
-    )
-    return numbered.withColumn(
-        "total_pages", F.ceil(F.col("total_rows") / F.lit(size)).cast("long")
-    ).drop("_bucket", "_offset", "_size")
+    if hi <= EARLY_PLACES:
+        first = df.orderBy(*order).limit(hi)
+        rows = first.withColumn("place", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long")).where(F.col("place") >= lo)
+    else:
+        names = [f"_key{i}" for i in range(len(order))]
+        keys = global_positions(df.select(*[c.alias(n) for c, n in zip(order, names)]), [F.col(n) for n in names])
+        wanted = keys.where((F.col("place") >= lo) & (F.col("place") < hi))
+        same = [c.eqNullSafe(F.col(n)) for c, n in zip(order, names)]
+        rows = df.join(F.broadcast(wanted), same).drop(*names)
+    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return rows.withColumn("total_rows", total).withColumn("total_pages", F.ceil(F.col("total_rows") / F.lit(size)).cast("long"))
 
 
 def page_count(df: DataFrame, size: int = 10) -> DataFrame:
@@ -149,18 +149,6 @@ def page_count(df: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def renumber(df: DataFrame, order: Sequence[Column], name: str = "order") -> DataFrame:
-    """Rewrites positions as 0..n-1 in `order` (ties must be broken by a unique column)."""
-    return global_positions(df, order, name="_place").withColumn(name, F.col("_place").cast("int")).drop("_place")
-
-
-def latest_n_per_key(df: DataFrame, key: str, order: Sequence[Column], n: int) -> DataFrame:
-    """The first n rows per key in `order`, with `rank`. Spark plans the rank filter as a
-    group limit on both sides of the shuffle, so each map task sends at most n rows per key."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-
-
 def sorted_listing(df: DataFrame, cols: Sequence[str], key: str = "id") -> DataFrame:
     """Ascending listing by `cols` (text sorts as text), ties by `key`."""
     return df.orderBy(*[F.asc(c) for c in cols], F.asc(key))

@@ -7,12 +7,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 PARAGRAPH_DELIMITER = "#"
 
-COMMODITY_LIST = T.StructType([T.StructField("commodities", T.ArrayType(T.StringType()))])
-
 
 def split_paragraphs(cards: DataFrame, key: str = "id", text: str = "paragraphs") -> DataFrame:
     """One row per `#`-separated piece: (key, pos, paragraph). Pieces are kept exactly,
@@ -34,10 +31,13 @@ def join_paragraphs(rows: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def decode_json_column(df: DataFrame, column: str, schema: T.DataType = COMMODITY_LIST) -> DataFrame:
-    """Types JSON text; text that is not a JSON object of that shape decodes to null."""
-    text = F.trim(F.col(column))
-    decoded = F.from_json(F.when(text.startswith("{"), F.col(column)), schema, {"mode": "PERMISSIVE"})
+def decode_commodity_list(df: DataFrame, column: str) -> DataFrame:
+    """Types JSON text such as `{"commodities": ["Gold"]}` as a struct holding the list. Text that
+    isn't a JSON object, or whose commodities aren't a list of strings, decodes to null."""
+    value = F.try_parse_json(column)
+    kind = F.schema_of_variant(F.try_variant_get(value, "$.commodities", "variant"))
+    items = F.try_variant_get(value, "$.commodities", "array<string>")
+    decoded = F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.struct(items.alias("commodities")))
     return df.withColumn(column, decoded)
 
 
@@ -72,14 +72,14 @@ def pivot_attributes(
 
 def split_numbered_section(kv: DataFrame) -> DataFrame:
     """Adds `field` (text before the trailing digits) and `n` (the digits) to key/value rows;
-    rows whose section has no trailing digits are dropped."""
+    rows whose section has no trailing digits are dropped. A number too large for an int fails
+    the job: no record could hold it."""
     pattern = r"(?s)^(.*?)([0-9]+)$"
     digits = F.regexp_extract(F.col("section"), pattern, 2)
     return (
         kv.where(F.col("section").rlike(r"[0-9]$"))
         .withColumn("field", F.regexp_extract(F.col("section"), pattern, 1))
-        .withColumn("n", digits.try_cast("int"))
-        .where(F.col("n").isNotNull())
+        .withColumn("n", F.when(digits != "", digits).cast("int"))
     )
 
 

@@ -3,9 +3,11 @@ paid subscribers and menu entitlements."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestone.functions.columns import blank
+from lodestone.operators.edits import Edited, apply_edits
 from lodestone.operators.joins import entitlements
 from lodestone.session import fresh_output_dir
 from lodestone.sources.tables import scan_table
@@ -229,3 +231,55 @@ WITH c AS (
   FROM signups)
 SELECT id, error IS NULL AS valid, error FROM c
 """
+
+
+ACCOUNT_FIELDS = ["username", "first_name", "last_name", "phone_number", "commodities", "tier_level"]
+
+
+def apply_account_edits(signups: DataFrame, edits: DataFrame) -> Edited:
+    """Profile and tier edits (account_id, fields; null: not sent) applied to the accounts, which
+    all start at Basic. An edit with a username that is blank or over 100 characters, a name over
+    30, a phone number over 20 or an unknown tier is refused as a whole."""
+    accounts = signups.withColumn("tier_level", F.lit(BASIC)).select("id", *ACCOUNT_FIELDS)
+    checks = {
+        "username": F.col("username").isNotNull() & (blank("username") | (F.length("username") > 100)),
+        "first_name": F.length("first_name") > 30,
+        "last_name": F.length("last_name") > 30,
+        "phone_number": F.length("phone_number") > 20,
+        "tier_level": ~F.col("tier_level").isin(BASIC, PAID, ADMIN),
+    }
+    return apply_edits(accounts, edits, "account_id", ACCOUNT_FIELDS, checks)
+
+
+def apply_account_edits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the edited accounts, the refused edits with reasons and the edits of unknown accounts."""
+    edited = apply_account_edits(scan_table(spark, root, "signups"), scan_table(spark, root, "account_edits"))
+    out = fresh_output_dir(spark, "account_edits")
+    edited.rejected.write.parquet(f"{out}/rejected")
+    edited.unknown.write.parquet(f"{out}/unknown")
+    edited.table.write.parquet(f"{out}/accounts")
+    return spark.read.parquet(f"{out}/accounts")
+
+
+def subscription_growth(signups: DataFrame, events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Paid subscriptions started, ended and active at the end of each month with any change.
+
+    A start or end is an event that changes its account's tier, in seq order; the month is that
+    of the event's own time."""
+    changes = (
+        tier_changes(events, customers).distinct()
+        .join(events.select("seq", "created").distinct(), "seq").join(unique_account_emails(signups.select("id", "email")), "email")
+    )
+    before = F.coalesce(F.lag("tier").over(Window.partitionBy("id").orderBy("seq")), F.lit(BASIC))
+    moved = changes.withColumn("before", before).where(F.col("tier") != F.col("before"))
+    monthly = moved.groupBy(F.trunc("created", "month").alias("month")).agg(
+        F.count_if(F.col("tier") == PAID).alias("started"), F.count_if(F.col("tier") == BASIC).alias("ended")
+    )
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("active", F.sum(F.col("started") - F.col("ended")).over(so_far))
+
+
+def subscription_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    return subscription_growth(
+        scan_table(spark, root, "signups"), scan_table(spark, root, "billing_events"), scan_table(spark, root, "billing_customers")
+    )

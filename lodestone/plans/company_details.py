@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import present, z
+from lodestone.operators.facets import facet_ranges
 from lodestone.operators.joins import company_details
 from lodestone.operators.measures import distinct_count
 from lodestone.operators.ranking import latest_per_key, top_rows
@@ -250,3 +251,8 @@ LEFT JOIN raised ON raised.asx_code = c.asx_code
 LEFT JOIN board ON board.asx_code = c.asx_code
 LEFT JOIN holders ON holders.asx_code = c.asx_code
 """
+
+
+def company_facet_ranges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Range options of the company roll-up's bank balance and value."""
+    return facet_ranges(build_company_details(spark, root), ["bank_balance", "value"])

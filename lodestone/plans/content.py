@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from lodestone.operators.filters import lookup_rows
 from lodestone.operators.maintenance import Applied, update_rows
 from lodestone.operators.reshape import (
-    decode_json_column,
+    decode_commodity_list,
     encode_json_column,
     pivot_attributes,
     pivot_numbered,
@@ -45,7 +45,7 @@ def update_content_text(content: DataFrame, changes: DataFrame) -> Applied:
 
 def decode_commodity_json(rows: DataFrame, column: str = "priority_commodities") -> DataFrame:
     """JSON text `{"commodities": [...]}` to struct<commodities: array<string>>."""
-    return decode_json_column(rows, column)
+    return decode_commodity_list(rows, column)
 
 
 def encode_commodity_json(rows: DataFrame, column: str = "priority_commodities") -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.functions.columns import z
+from lodestone.functions.columns import iso_timestamp, z
+from lodestone.operators.facets import facet_values
 from lodestone.operators.filters import Selection
 from lodestone.operators.measures import distinct_count, zero_fill_mean
 from lodestone.operators.ranking import first_per_key, latest_per_key, top_rows
@@ -132,3 +133,9 @@ r AS (SELECT *, row_number() OVER (PARTITION BY asx_code ORDER BY changed DESC,
 SELECT asx_code, id, changed, market_cap, debt, bank_balance, enterprise_value, ev_resource_per_ounce_ton
 FROM r WHERE k = 1
 """
+
+
+def market_data_facet_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Options of the value facets in first-seen order, over all snapshots."""
+    rows = scan_table(spark, root, "market_data")
+    return facet_values(rows.withColumn("changed", iso_timestamp("changed")), ["asx_code", "changed"])

@@ -5,10 +5,11 @@ card's paragraphs joined with `#`."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import NOT_SPACE, blank
+from lodestone.operators.edits import Edited, apply_edits
 from lodestone.operators.maintenance import (
     Applied,
     append_rows,
@@ -18,16 +19,17 @@ from lodestone.operators.maintenance import (
     update_rows,
 )
 from lodestone.operators.reshape import join_paragraphs, split_paragraphs
+from lodestone.session import fresh_output_dir
+from lodestone.sources.tables import scan_table
 
-WEB_SCHEMES = ["http", "https"]
+# Scheme, optional user, host (a name or a bracketed IPv6 address), optional port, the rest.
+WEB_URL = r"(?is)^\s*https?://([^\s/?#@]*@)?([^\s/?#@:\[\]<>^|\\]+|\[[0-9a-f:.]+\])(:[0-9]*)?([/?#].*)?\s*$"
 
 
 def link_is_web_url(link: Column) -> Column:
-    """An absolute URL with an http or https scheme (any case); surrounding spaces ignored."""
-    trimmed = F.trim(link)
-    scheme = F.lower(F.try_parse_url(trimmed, F.lit("PROTOCOL")))
-    host = F.try_parse_url(trimmed, F.lit("HOST"))
-    return F.coalesce(scheme.isin(WEB_SCHEMES) & host.isNotNull() & (host != ""), F.lit(False))
+    """An absolute URL with an http or https scheme (any case) and a host; surrounding white space
+    is ignored. Hosts may hold any letters and underscores, as browsers accept them."""
+    return F.coalesce(link.rlike(WEB_URL), F.lit(False))
 
 
 def card_errors(cards: DataFrame) -> DataFrame:
@@ -93,3 +95,28 @@ def delete_news_cards(cards: DataFrame, ids: DataFrame) -> DataFrame:
 
 def sync_news_cards(stored: DataFrame, edited: DataFrame, position: str) -> DataFrame:
     return sync_snapshot(stored, edited, position, "id")
+
+
+CARD_FIELDS = ["category", "date", "title", "paragraphs", "link"]
+
+
+def edit_news_cards(cards: DataFrame, edits: DataFrame) -> Edited:
+    """Field edits (card_id, fields; null: not sent) applied to the cards, which are then
+    renumbered by (order, id). An edit that would blank a field, a paragraph or the link's host is
+    refused as a whole."""
+    sent = {f: F.col(f).isNotNull() for f in CARD_FIELDS}
+    checks = {f: sent[f] & blank(f) for f in ("category", "date", "title")}
+    checks["link"] = sent["link"] & ~link_is_web_url(F.col("link"))
+    checks["paragraph"] = F.exists(F.split("paragraphs", "#", -1), lambda p: ~p.rlike(NOT_SPACE))
+    edited = apply_edits(cards, edits, "card_id", CARD_FIELDS, checks)
+    return Edited(renumber_card_positions(edited.table.drop("edit_count")), edited.rejected, edited.unknown)
+
+
+def edit_news_cards_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the edited cards, the refused edits with reasons and the edits of unknown cards."""
+    edited = edit_news_cards(scan_table(spark, root, "news_cards"), scan_table(spark, root, "card_edits"))
+    out = fresh_output_dir(spark, "card_edits")
+    edited.rejected.write.parquet(f"{out}/rejected")
+    edited.unknown.write.parquet(f"{out}/unknown")
+    edited.table.write.parquet(f"{out}/cards")
+    return spark.read.parquet(f"{out}/cards")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.functions.columns import present, z
+from lodestone.functions.columns import present, strip_space, z
 from lodestone.operators.facets import facet_values
 from lodestone.operators.filters import Selection
 from lodestone.operators.measures import approx_distinct_count, distinct_count
 from lodestone.operators.ranking import page, top_groups
 from lodestone.plans.dashboard import Dashboard
 from lodestone.plans.publish import publish_dashboard
+from lodestone.session import fresh_output_dir
+from lodestone.sources.csv_export import csv_records
 from lodestone.sources.tables import distinct_rows, scan_distinct, scan_table
 
 # The selection the scheduled job publishes: buys worth 1M to 5M.
@@ -219,3 +221,40 @@ SELECT asx_code, month,
        count(*) AS trades
 FROM t GROUP BY 1, 2
 """
+
+
+def holder_net_positions(trades: DataFrame) -> DataFrame:
+    """Value bought, sold and net per company and holder, whose name is read ignoring case and
+    outer white space; trades that are neither a purchase nor a sale don't count."""
+    holder = F.lower(strip_space("entity"))
+    side = F.lower(strip_space("transaction_type"))
+    value = z("value")
+    return (
+        trades.select("asx_code", holder.alias("holder"), side.alias("side"), value.alias("value"), "ann_date")
+        .where(F.col("side").isin("buy", "sell") & (F.col("holder") != ""))
+        .groupBy("asx_code", "holder")
+        .agg(
+            F.sum(F.when(F.col("side") == "buy", F.col("value")).otherwise(0.0)).alias("bought"),
+            F.sum(F.when(F.col("side") == "sell", F.col("value")).otherwise(0.0)).alias("sold"),
+            F.count(F.lit(1)).alias("trades"), F.max("ann_date").alias("last_date"),
+        )
+        .select("asx_code", "holder", "bought", "sold", (F.col("bought") - F.col("sold")).alias("net"), "trades", "last_date")
+    )
+
+
+def holder_net_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    return holder_net_positions(scan_distinct(spark, root, "shareholders"))
+
+
+CSV_HEADER = ["ASX Code", "Ann Type", "Entity", "Value", "Project Commodity", "Project Area", "Transaction Type"]
+
+
+def csv_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole detail table as CSV records in id order, the header first; also written as text."""
+    table = DASHBOARD.view(scan_table(spark, root, "shareholders")).table()
+    records = csv_records(table, "id", [c for c in table.columns if c != "id"], CSV_HEADER)
+    out = fresh_output_dir(spark, "shareholders_csv")
+    records.write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    records.orderBy("record_no").select("record").write.text(f"{out}/csv")
+    return records

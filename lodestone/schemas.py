@@ -146,6 +146,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "feed_fetches": _struct(
         [("fetch_id", _L), ("feed_id", _S), ("kind", _S), ("fetched_at", _TS), ("payload", _S)]
     ),
+    "editable_content": _struct([("id", _L), ("component", _S), ("section", _S), ("text_value", _S)]),
+    "news_cards": _struct(
+        [("id", _L), ("order", T.IntegerType()), ("category", _S), ("date", _S), ("title", _S), ("paragraphs", _S), ("link", _S)]
+    ),
+    "card_edits": _struct(
+        [("edit_id", _L), ("card_id", _L), ("category", _S), ("date", _S), ("title", _S), ("paragraphs", _S), ("link", _S)]
+    ),
+    "account_edits": _struct(
+        [("edit_id", _L), ("account_id", _L), ("username", _S), ("first_name", _S), ("last_name", _S), ("phone_number", _S),
+         ("commodities", T.ArrayType(_S)), ("tier_level", T.IntegerType())]
+    ),
     "documents": _struct([("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)]),
     "pages": _struct([("page_id", _L), ("url", _S), ("html", _S)]),
     "conversations": _struct([("conv_id", _L), ("turn", _L), ("role", _S), ("text", _S)]),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "lodestone", shuffle_partitions: int = 8) -> SparkSession:
@@ -46,6 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """`df` computed once and kept in the shared folder, so that all its readers see the same
+    rows in the same partitions, and a lost executor doesn't change them."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, never used folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/lodestone-out/{name}-{uuid.uuid4().hex[:12]}"

@@ -169,7 +169,7 @@ def test_rss_and_video_items(spark):
     assert [(r.fetch_id, r.pos, r.title, r.link, r.description) for r in items] == [
         (1, 0, "One", "http://x/1", "<b>bold</b> &amp;"), (1, 1, "Two", None, None)]
     assert items[0].pub_ts == dt.datetime(2025, 3, 2, 10, 0) and items[1].pub_ts is None
-    counts = feed_sources.rss_parse_counts(fetches).first()
+    counts = feed_sources.rss_parse_counts(feed_sources.parse_rss(fetches.where("kind = 'rss'"))).first()
     assert (counts.well_formed, counts.malformed) == (1, 1)
     v = feed_sources.video_items(fetches).collect()
     assert [(r.fetch_id, r.video_id, r.embed_url) for r in v] == [(3, "abc", "https://www.youtube.com/embed/abc")]
