@@ -5,7 +5,7 @@ reworded or partly quoted statement still matches. A file without a statement of
 the licence of the nearest directory above it that has a licence file.
 
 Few lines share any telling term with a template. By the Cauchy-Schwarz inequality a line can only
-reach the wanted cosine if it has one of the template's heaviest terms: those without which the
+reach the wanted cosine if it has one of the template's telling terms: those without which the
 template's remaining weights are too short a vector. One pattern with these terms filters the
 lines; it drops no line that could match.
 """
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 MIN_COSINE = 0.8
 TERM = r"[a-z0-9.+-]*[a-z0-9+]"
+# Words of the templates that ordinary text is full of; they are the last to pick lines by.
+COMMON_WORDS = {"all", "by", "form", "general", "is", "subject", "terms", "the", "this", "to", "under", "work"}
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 # The statements by which texts and files usually name their licence.
@@ -56,9 +58,10 @@ def _weights(templates: list[tuple[str, str]]) -> tuple[dict[str, float], list[d
 
 
 def _telling_terms(vector: dict[str, float], min_cosine: float) -> set[str]:
-    """The heaviest terms, as many as it takes for the rest to be shorter than `min_cosine`."""
+    """The heaviest terms, common words last, as many as it takes for the rest to be shorter than
+    `min_cosine`."""
     telling, rest = set(), 1.0
-    for term, weight in sorted(vector.items(), key=lambda t: (-t[1], t[0])):
+    for term, weight in sorted(vector.items(), key=lambda t: (t[0] in COMMON_WORDS, -t[1], t[0])):
         if rest < min_cosine**2 - 1e-9:
             break
         telling.add(term)
