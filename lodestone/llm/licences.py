@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 MIN_COSINE = 0.8
 TERM = r"[a-z0-9.+-]*[a-z0-9+]"
 # Words of the templates that ordinary text is full of; they are the last to pick lines by.
-COMMON_WORDS = {"all", "by", "form", "general", "is", "subject", "terms", "the", "this", "to", "under", "work"}
+COMMON_WORDS = {"all", "by", "form", "general", "is", "of", "subject", "terms", "the", "this", "to", "under", "work"}
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 # The statements by which texts and files usually name their licence.
@@ -83,10 +83,12 @@ def statements(files: DataFrame, templates: list[tuple[str, str]] | None = None,
     pattern = rf"(?i)(?<![a-z0-9+])(?:{'|'.join(map(re.escape, telling))})(?![a-z0-9+])"
     rare = math.log((1 + len(templates)) / 2) + 1
     lines = (
-        files.where(F.col("text").rlike(pattern)).select("path", F.explode(F.split("text", r"\r\n|\r|\n")).alias("line"))
-        .where(F.col("line").rlike(pattern)).groupBy("path", F.lower("line").alias("line")).agg(F.count(F.lit(1)).alias("times"))
+        files.where(F.col("text").rlike(pattern)).select("path", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("place", "text"))
+        .where(F.col("text").rlike(pattern))
     )
-    terms = lines.select("path", "line", F.explode(F.regexp_extract_all("line", F.lit(TERM), F.lit(0))).alias("term"))
+    # From here on a line goes by its place and hash, so that its terms don't each carry its text.
+    line = F.struct("place", F.xxhash64("text").alias("hash")).alias("line")
+    terms = lines.select("path", line, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
     counted = terms.groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n"))
     known = weights.select("term", "idf").distinct()
     length = (
