@@ -188,13 +188,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id names its group of near duplicates: one text of each. Rows
-    that repeat this doc_id are near duplicates of each other, or keep both texts if they aren't."""
-    groups = near_duplicates(docs)
-    kept = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "fingerprint").distinct(), "group-heads")
-    heads = kept.select(F.col("doc_id").alias("_id")).distinct()
-    rows = docs.join(heads, docs["doc_id"].eqNullSafe(heads["_id"]), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    """One row of `docs` for each group of near duplicates, with all its columns: that with the
+    smallest doc_id, null before any other. Rows are told apart by doc_id and text, so different
+    texts that share a doc_id are judged one by one."""
+    key = F.xxhash64("text")
+    groups = near_duplicates(docs.select(F.struct("doc_id", key.alias("text_key")).alias("doc_id"), "text"))
+    heads = stored(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct(), "group-heads")
+    heads = heads.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    keyed = docs.withColumns({"_id": F.col("doc_id"), "_key": key})
+    rows = keyed.join(heads, keyed["_id"].eqNullSafe(heads["_id"]) & (keyed["_key"] == heads["_key"]), "left_semi")
+    return rows.dropDuplicates(["_id", "_key"]).select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

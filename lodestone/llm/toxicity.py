@@ -141,8 +141,16 @@ def scores(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, by a model learned from `labels`."""
-    return scores(docs, fit(docs, labels)).where(F.col("score") < threshold).select(*docs.columns)
+    """The rows of `docs` that score below `threshold`, by a model learned from `labels`. All
+    columns pass through unchanged, whatever their names."""
+    model = fit(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [model.score((t.as_py() or "").encode()) < threshold for t in batch.column("text")]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -100,6 +100,14 @@ def test_near_duplicates(docs, texts):
     assert Counter((r.doc_id, r.fingerprint, r.component_id) for r in got) == Counter((i, f"{p:016x}", first.get(g)) for g, (i, p) in zip(group, rows, strict=True))
 
 
+def test_one_text_of_each_group_stays(docs, texts):
+    group = plain_components([plain_simhash(t) for _, t, _ in texts])
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    of = {lower(t): g for g, (_, t, _) in zip(group, texts, strict=True)}
+    assert sorted(of[lower(r.text)] for r in kept.collect()) == sorted(set(group))  # both texts of doc_id 7 too
+
+
 def test_links_between_shards_are_found(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 600, dtype=np.uint64)
@@ -235,6 +243,19 @@ def test_toxicity_learns_from_labels_of_other_texts(spark):
     assert sum(r.predicted == toxic[r.doc_id] for r in tested) >= 0.95 * len(tested)
 
 
+def test_rows_without_toxic_texts_keep_their_columns(spark):
+    rng = random.Random(12)
+    rows = [(i, sentence(rng, 20) + (" grubhead" if i % 4 == 0 else ""), int(i % 4 == 0), "x") for i in range(400)] + [(500, None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string")
+    labels = table.select("doc_id", "toxic")
+    model = toxicity.fit(table, labels)
+    kept = toxicity.without_toxic(table, labels)
+    assert kept.columns == table.columns
+    left = {r.doc_id for r in kept.collect()}
+    assert left == {i for i, text, _, _ in rows if model.score((text or "").encode()) < toxicity.THRESHOLD}
+    assert left >= {i for i, _, toxic, _ in rows if toxic != 1} and len(left) <= 306  # 301 texts are clean
+
+
 def test_toxicity_weighs_pairs_of_terms():
     rng = random.Random(8)
     rows = []
