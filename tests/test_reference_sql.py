@@ -8,6 +8,8 @@ import pytest
 from lodestone.plans import (
     accounts,
     capital_raises,
+    cash,
+    commodities,
     company_details,
     directors,
     financials,
@@ -15,6 +17,7 @@ from lodestone.plans import (
     market_data,
     market_trends,
     projects,
+    raise_reaction,
     shareholders,
 )
 from tests.conftest import assert_same_rows, duckdb_query, odd_root
@@ -76,6 +79,10 @@ CASES = {
     "subscription_tiers": (accounts.subscription_tiers_job, accounts.SUBSCRIPTION_TIERS_SQL, ["id"]),
     "active_subscribers": (accounts.active_subscribers_job, accounts.ACTIVE_SUBSCRIBERS_SQL, ["id"]),
     "validate_signups": (accounts.validate_signups_job, accounts.VALIDATE_SIGNUPS_SQL, ["id"]),
+    "cash_runway": (cash.cash_runway_job, cash.CASH_RUNWAY_SQL, ["asx_code"]),
+    "raise_market_reaction": (
+        raise_reaction.raise_market_reaction_job, raise_reaction.RAISE_MARKET_REACTION_SQL, ["id"]),
+    "commodity_overview": (commodities.commodity_overview_job, commodities.COMMODITY_OVERVIEW_SQL, ["commodity"]),
     "company_profile": (company_details.company_profile_job, company_details.COMPANY_PROFILE_SQL, ["asx_code"]),
     "directors_on_several_boards": (
         directors.directors_on_several_boards_job, directors.DIRECTORS_ON_SEVERAL_BOARDS_SQL, ["contact"]),
