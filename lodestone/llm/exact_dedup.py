@@ -126,10 +126,10 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `exact_duplicates` keeps, with all their columns."""
-    kept = stored(exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")), "kept-texts")
-    keyed = docs.withColumns({"_id": F.col("doc_id"), "_sha": F.sha2(normalised(F.col("text")), 256)})
-    rows = keyed.join(kept, [keyed["_id"].eqNullSafe(kept["_id"]), keyed["_sha"] == kept["_sha"]], "left_semi")
-    return rows.dropDuplicates(["_id", "_sha"]).select(*docs.columns)
+    kept = stored(exact_duplicates(docs).where("kept").select(F.struct("doc_id", "text_sha256").alias("key")), "kept-texts")
+    sha = F.sha2(normalised(F.col("text")), 256).alias("text_sha256")
+    keyed = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", sha).alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -165,15 +165,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents, with the columns of `docs`: a document that the mix takes twice comes
     twice, one that it takes in part keeps only those words, joined by spaces, and one that it
     doesn't take is gone."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    _, filled = mix(stored(rows.select(F.col("_row").alias("row"), "doc_id", "source", size.alias("size")), "mix-rows"))
-    taken = filled.groupBy(F.col("row").alias("_taken"), "pass").agg(F.min("from_word").alias("_from"), F.sum("words").alias("_words"))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix-documents")
+    size = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long")
+    _, filled = mix(stored(rows.select("row", "doc.doc_id", "doc.source", size.alias("size")), "mix-rows"))
+    taken = filled.groupBy("row", "pass").agg(F.min("from_word").alias("start"), F.sum("words").alias("words"))
     taken = stored(taken.drop("pass"), "mix-taken")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    part = F.array_join(F.slice(words, (F.col("_from") + 1).cast("int"), F.col("_words").cast("int")), " ")
-    text = F.when(F.col("_words") == size, F.col("text")).otherwise(part)
-    return rows.join(taken, F.col("_row") == F.col("_taken")).withColumn("text", text).select(*docs.columns)
+    words = F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0))
+    part = F.array_join(F.slice(words, (F.col("start") + 1).cast("int"), F.col("words").cast("int")), " ")
+    text = F.when(F.col("words") == size, F.col("doc.text")).otherwise(part)
+    return rows.join(taken, "row").withColumn("doc", F.col("doc").withField("text", text)).select("doc.*")
 
 
 def mixed_amounts_job(spark: SparkSession, root: str) -> DataFrame:

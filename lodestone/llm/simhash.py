@@ -191,13 +191,10 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of `docs` for each group of near duplicates, with all its columns: that with the
     smallest doc_id, null before any other. Rows are told apart by doc_id and text, so different
     texts that share a doc_id are judged one by one."""
-    key = F.xxhash64("text")
-    groups = near_duplicates(docs.select(F.struct("doc_id", key.alias("text_key")).alias("doc_id"), "text"))
-    heads = stored(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct(), "group-heads")
-    heads = heads.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    keyed = docs.withColumns({"_id": F.col("doc_id"), "_key": key})
-    rows = keyed.join(heads, keyed["_id"].eqNullSafe(heads["_id"]) & (keyed["_key"] == heads["_key"]), "left_semi")
-    return rows.dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
+    heads = stored(groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct(), "group-heads")
+    return keyed.join(heads, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

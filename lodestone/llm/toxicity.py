@@ -129,7 +129,9 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
 
 def scores(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Adds `score` to `docs`: how likely the whole text is toxic, from 0 to 1. A null text counts
-    as empty and scores the model's bias. The other columns pass through and are never read."""
+    as empty and scores the model's bias. The other columns pass through and are never read; one
+    named `score` is replaced."""
+    docs = docs.drop("score")
     schema = docs.withColumn("score", F.lit(0.0)).schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -372,3 +372,15 @@ def test_empty_tables(spark, vocabulary):
         url_filter.judge_pages(pages, url_filter.labelled_addresses(spark)), licences.scan_licences(none.withColumnRenamed("source", "path")), fingerprints.with_fingerprint(none, "text", "print"),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_stages_keep_columns_whose_names_they_use_themselves(spark):
+    names = ["_id", "_key", "_sha", "key", "doc", "row", "_row", "words", "start"]
+    text = "one two three four five six seven"
+    rows = [(i, t, "web", *[f"{n}{i}" for n in names]) for i, t in [(1, text), (2, text.upper()), (3, "other words here"), (None, None)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    for stage in (exact_dedup.without_duplicates, simhash.one_of_each_group, mixing.mixed_documents):
+        out = stage(docs)
+        assert out.columns == docs.columns
+        kept = out.collect()
+        assert kept and all(r[n] == f"{n}{r.doc_id}" for r in kept for n in names)
