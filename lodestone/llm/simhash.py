@@ -191,7 +191,9 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of `docs` for each group of near duplicates, with all its columns: that with the
     smallest doc_id, null before any other. Rows are told apart by doc_id and text, so different
     texts that share a doc_id are judged one by one."""
-    keyed = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
+    # Nullable as a written column is: both sides of the join then have one type and need no cast.
+    text_key = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_key")
+    keyed = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", text_key).alias("key"))
     groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
     heads = stored(groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct(), "group-heads")
     return keyed.join(heads, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
