@@ -1,19 +1,25 @@
 """Scoring texts with a log-bilinear language model.
 
 The model predicts a word from the few words before it. Each word has a vector; position weights
-combine the context's vectors into one, whose product with the next word's vector, plus a bias, is
-that word's score. It is trained in numpy by noise-contrastive estimation: to tell true next words
-from words drawn at random, which needs no sum over the vocabulary. For scoring, batched matrix
-products give every word's score, and so probabilities that sum to one.
-
-The most frequent words are classes of their own; all others share a class, within which a word
-has its add-one share of the corpus counts. So every text, whatever words it has, gets a proper
-probability. Word counts cover the whole corpus. Counts of frequent words (a fixed number) go to
-every task; those of all other words meet the texts that hold them in a join.
+combine the context's vectors into one, whose product with the next word's vector says how much
+more or less likely than by its count that word is here. It is trained in numpy by
+noise-contrastive estimation: to tell true next words from words drawn at random, which needs no
+sum over the vocabulary.
+
+The most frequent words have vectors of their own. The vector of any other word is the sum of three,
+picked by the digits of the word's hash, so that words share parts but hardly ever the whole. For
+scoring, a word is reached in steps: its group, then its place in the group or one digit after the
+other. Each step is a choice among few, weighed by counts and context, whose probabilities sum to
+one. Words with the same digits have their add-one shares of the corpus counts. So every text,
+whatever words it has, gets a proper probability at a bounded cost a word.
+
+Word counts cover the whole corpus. Counts of frequent words (a fixed number) go to every task;
+those of all other words meet the texts that hold them in a join.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +32,9 @@ from pyspark.sql import functions as F
 
 from lodestone.llm.tables import read_table, sampled, stored
 
-CLASSES = 256  # the frequent words with vectors of their own, and one class for all others
+OWN_VECTORS = 16_384  # the most words with vectors of their own
+GROUP = 128  # words in a group of these
+MOST_DIGITS = 128  # the most values of a digit; three digits tell two million words apart
 KNOWN_WORDS = 65_536  # the most words whose counts every task holds
 STEPS = 32  # parts into which each doubling of a word's count is cut to find the most frequent
 CONTEXT = 4
@@ -43,66 +51,161 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-@dataclass
+def _joined(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array, each after `CONTEXT` times `start`, and which places are their own."""
+    gap, none = np.full(CONTEXT, start, np.int64), np.zeros(CONTEXT, bool)
+    flat = np.concatenate([gap[:0], *(part for text in texts for part in (gap, text))])
+    return flat, np.concatenate([none[:0], *(part for text in texts for part in (none, np.ones(len(text), bool)))])
+
+
 class LogBilinearModel:
-    """`context[j]` has each class's vector as the word j + 1 places back."""
-
-    context: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
-
-    def log10_probabilities(self, classes: np.ndarray, start: int) -> np.ndarray:
-        """For each position the log10 probability of its class after the classes before it; a
-        text begins as if after others' ends, whose class is `start`."""
-        before = np.concatenate([np.full(len(self.context), start), classes])
-        out = np.empty(len(classes))
-        for at in range(0, len(classes), 2048):
-            here = classes[at : at + 2048]
-            mean = sum(c[before[len(self.context) - 1 - j + at :][: len(here)]] for j, c in enumerate(self.context))
-            scores = mean @ self.target.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            chosen = scores[np.arange(len(here)), here]
-            out[at : at + len(here)] = chosen - np.log(np.exp(scores).sum(axis=1))
-        return out / np.log(10)
+    """Words are numbers: below `own` those with vectors of their own, from there on the three
+    digits of any other word. `mass` has the add-one count of each number.
+
+    `values` has a row for each vector: those of words and digits as context, the same as the word
+    predicted, those of groups and the position weights. Its last two columns are a bias and the
+    sum of squared slopes, which sets the size of the next training steps."""
+
+    def __init__(self, own_mass: np.ndarray, digit_mass: np.ndarray, seed: int = 11) -> None:
+        """`digit_mass` has three dimensions of one length, which is 0 if there are no other words."""
+        self.own, self.digits = len(own_mass), len(digit_mass)
+        self.own_mass, self.digit_mass = own_mass.astype(np.float32), digit_mass.astype(np.float32)
+        self.groups = -(-self.own // GROUP) + 1
+        self.words = self.own + 3 * self.digits
+        self.values = np.zeros((2 * self.words + self.groups + CONTEXT, FACTORS + 2), np.float32)
+        self.values[:, :FACTORS] = np.random.default_rng(seed).normal(0, 0.1, (len(self.values), FACTORS))
+        self.values[-CONTEXT:, :FACTORS] = 0.5
+        self.values[:, -1] = 1e-3
+
+    def group(self, words: np.ndarray) -> np.ndarray:
+        return np.where(words < self.own, words // GROUP, self.groups - 1)
+
+    def _rows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The row of each word or its first digit, the places of words with digits, and the rows
+        of their second and third digits."""
+        n, more = self.digits, np.flatnonzero(words >= self.own)
+        code = words[more] - self.own
+        first = words.copy()
+        first[more] = self.own + code // max(n * n, 1)
+        return first, more, self.own + n + code // max(n, 1) % max(n, 1), self.own + 2 * n + code % max(n, 1)
+
+    def _vectors(self, words: np.ndarray, at: int) -> tuple[np.ndarray, tuple]:
+        """Vectors with biases, from the part of `values` that begins at `at`."""
+        first, more, second, third = rows = self._rows(words)
+        found = self.values[at + first, : FACTORS + 1]
+        found[more] += self.values[at + second, : FACTORS + 1] + self.values[at + third, : FACTORS + 1]
+        return found, rows
+
+    def _context(self, flat: np.ndarray, at: int, n: int) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """The combined context of each of `n` places from `at` on, and the vectors it is made of."""
+        vectors, rows = self._vectors(flat[at - CONTEXT : at + n - 1], 0)
+        vectors = vectors[:, :FACTORS]
+        mean = sum(self.values[j - CONTEXT, :FACTORS] * vectors[CONTEXT - 1 - j :][:n] for j in range(CONTEXT))
+        return mean, vectors, rows
+
+    def learn(self, texts: list[np.ndarray], start: int, rng: np.random.Generator) -> None:
+        """Goes once through all words of `texts`, whose order is random."""
+        flat, own = _joined([texts[i] for i in rng.permutation(len(texts))], start)
+        mass = np.cumsum(np.concatenate([self.own_mass, self.digit_mass.ravel()]), dtype=np.float64)
+        size = min(max(len(flat) // 64, 256), 8192)
+        for at in range(CONTEXT, len(flat), size):
+            noise = np.minimum(np.searchsorted(mass, rng.random(NOISE) * mass[-1], "right"), len(mass) - 1)
+            self._step(flat, at, own[at : at + size], noise)
+
+    def _step(self, flat: np.ndarray, at: int, own: np.ndarray, noise: np.ndarray) -> None:
+        """Learns to tell the words at the places of `own` from those of `noise`."""
+        every, vectors, before = self._context(flat, at, len(own))
+        mean, true = every[own], flat[at : at + len(own)][own]
+        to_mean = np.zeros_like(mean)
+        rows, slopes = [], []
+
+        def add(start: int, first: np.ndarray, more: np.ndarray, second: np.ndarray, third: np.ndarray, slope: np.ndarray) -> None:
+            rows.extend([start + first, start + second, start + third])
+            slopes.extend([slope, slope[:, more], slope[:, more]])
+
+        def contrast(start: int, right_one: np.ndarray, right_rows: tuple, wrong_ones: np.ndarray, wrong_rows: tuple) -> None:
+            chance = lambda tilt: 1 / (1 + NOISE * np.exp(-np.clip(tilt, -30, 30, out=tilt)))
+            right = chance(np.einsum("nf,nf->n", mean, right_one[:, :FACTORS]) + right_one[:, FACTORS]) - 1
+            wrong = chance(mean @ wrong_ones[:, :FACTORS].T + wrong_ones[:, FACTORS])
+            to_mean[:] += right[:, None] * right_one[:, :FACTORS] + wrong @ wrong_ones[:, :FACTORS]
+            add(start, *right_rows, np.vstack([mean.T * right, right]))
+            add(start, *wrong_rows, np.vstack([mean.T @ wrong, wrong.sum(0)]))
+
+        none = np.zeros(0, np.int64)
+        contrast(self.words, *self._vectors(true, self.words), *self._vectors(noise, self.words))
+        groups = self.values[2 * self.words :, : FACTORS + 1]
+        contrast(2 * self.words, *(x for g in (self.group(true), self.group(noise)) for x in (groups[g], (g, none, none, none))))
+        back = np.zeros_like(every)
+        back[own] = to_mean
+        to_context = np.zeros((FACTORS + 1, len(vectors)), np.float32)
+        to_place = np.zeros((FACTORS + 1, CONTEXT), np.float32)
+        for j in range(CONTEXT):
+            there = slice(CONTEXT - 1 - j, CONTEXT - 1 - j + len(own))
+            to_context[:FACTORS, there] += (back * self.values[j - CONTEXT, :FACTORS]).T
+            to_place[:FACTORS, j] = np.einsum("nf,nf->f", back, vectors[there])
+        add(0, *before, to_context)
+        add(len(self.values) - CONTEXT, np.arange(CONTEXT), none, none, none, to_place)
+
+        row, slope = np.concatenate(rows), np.concatenate(slopes, axis=1)
+        total = np.stack([np.bincount(row, x, len(self.values)) for x in slope], axis=1).astype(np.float32) / max(len(mean), 1)
+        self.values[:, -1] += np.einsum("nf,nf->n", total, total) / (FACTORS + 1)
+        self.values[:, :-1] -= total * (0.1 / np.sqrt(self.values[:, -1:]))
+
+    def log10_probabilities(self, words: np.ndarray, start: int) -> np.ndarray:
+        """For each place of a text the log10 probability of its word after the words before it; a
+        text begins as if after others' ends, whose number is `start`. Words with digits still
+        need their add-one count as a factor."""
+        return self.log10_of_texts([words], start)
+
+    def log10_of_texts(self, texts: list[np.ndarray], start: int) -> np.ndarray:
+        """`log10_probabilities` of several texts, one after the other."""
+        flat, own = _joined(texts, start)
+        parts = [self._logs(flat, at, own[at : at + 32_768]) for at in range(CONTEXT, len(flat), 32_768)]
+        return np.concatenate([np.zeros(0), *parts]) / np.log(10)
+
+    def _logs(self, flat: np.ndarray, at: int, own: np.ndarray) -> np.ndarray:
+        mean = self._context(flat, at, len(own))[0][own]
+        words = flat[at : at + len(own)][own]
+
+        def weights(mean: np.ndarray, start: int, n: int) -> np.ndarray:
+            rows = self.values[start : start + n]
+            tilt = mean @ rows[:, :FACTORS].T
+            tilt += rows[:, FACTORS]
+            return np.exp(np.clip(tilt, -30, 30, out=tilt), out=tilt)
+
+        def log_share(w: np.ndarray, mass: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            here = np.arange(len(w))
+            total, part = (w @ mass, mass[chosen]) if mass.ndim == 1 else (np.einsum("nk,nk->n", w, mass), mass[here, chosen])
+            return np.log(w[here, chosen] * part / total)
+
+        group, n = self.group(words), self.digits
+        mass = np.append(np.add.reduceat(self.own_mass, np.arange(0, self.own, GROUP)) if self.own else [], self.digit_mass.sum()).astype(np.float32)
+        out = log_share(weights(mean, 2 * self.words, self.groups), mass, group)
+        order = np.argsort(group, kind="stable")
+        for where in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            g = group[where[0]]
+            if g < self.groups - 1:
+                inner = self.own_mass[g * GROUP : (g + 1) * GROUP]
+                out[where] += log_share(weights(mean[where], self.words + g * GROUP, len(inner)), inner, words[where] - g * GROUP)
+            else:
+                code = words[where] - self.own
+                a, b, c = code // (n * n), code // n % n, code % n
+                start = self.words + self.own
+                two = self.digit_mass.sum(2)
+                out[where] += log_share(weights(mean[where], start, n), two.sum(1), a)
+                out[where] += log_share(weights(mean[where], start + n, n), two[a], b)
+                out[where] += log_share(weights(mean[where], start + 2 * n, n), self.digit_mass[a, b], c)
+                out[where] -= np.log(self.digit_mass[a, b, c])
+        return out
 
 
 def train(texts: list[np.ndarray], start: int, frequency: np.ndarray, seed: int = 11) -> LogBilinearModel:
-    """Learns from texts given as classes. `frequency` has each class's count in the corpus; it
-    is the noise distribution and the model's first guess."""
-    rng = np.random.default_rng(seed)
-    n = len(frequency)
-    noise = ((frequency + 1) / (frequency + 1).sum()).astype(np.float32)
-    word = rng.normal(0, 0.1, (n, FACTORS)).astype(np.float32)
-    place = np.full((CONTEXT, FACTORS), 0.5, np.float32)
-    target, bias = rng.normal(0, 0.1, (n, FACTORS)).astype(np.float32), np.log(noise)
-    windows = [np.lib.stride_tricks.sliding_window_view(np.concatenate([np.full(CONTEXT, start), t]), CONTEXT + 1) for t in texts if len(t)]
-    data = np.concatenate([*windows, np.zeros((0, CONTEXT + 1), int)])
-    past = [np.full(x.shape, 1e-3, np.float32) for x in (word, place, target, bias)]
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    """Learns from texts whose words all have vectors of their own. `frequency` has each word's
+    count in the corpus."""
+    model, rng = LogBilinearModel(frequency + 1, np.zeros((0, 0, 0)), seed), np.random.default_rng(seed)
     for _ in range(EPOCHS):
-        for batch in np.array_split(rng.permutation(len(data)), len(data) // 1024 + 1):
-            if not len(batch):
-                continue
-            before, true = data[batch, :CONTEXT][:, ::-1], data[batch, CONTEXT]
-            false = rng.choice(n, NOISE, p=noise / noise.sum())
-            vectors = word[before]
-            mean = (vectors * place).sum(1)
-            surprise = np.log(NOISE * noise)
-            right = sigmoid((mean * target[true]).sum(1) + bias[true] - surprise[true]) - 1
-            wrong = sigmoid(mean @ target[false].T + bias[false] - surprise[false])
-            to_mean = right[:, None] * target[true] + wrong @ target[false]
-            slopes = [np.zeros_like(x) for x in (word, place, target, bias)]
-            np.add.at(slopes[0], before.ravel(), (to_mean[:, None, :] * place).reshape(-1, FACTORS))
-            slopes[1] += (to_mean[:, None, :] * vectors).sum(0)
-            np.add.at(slopes[2], true, right[:, None] * mean)
-            np.add.at(slopes[2], false, wrong.T @ mean)
-            np.add.at(slopes[3], true, right)
-            np.add.at(slopes[3], false, wrong.sum(0))
-            for value, slope, seen in zip((word, place, target, bias), slopes, past, strict=True):
-                slope /= len(batch)
-                seen += slope**2
-                value -= 0.1 * slope / np.sqrt(seen)
-    return LogBilinearModel(word[None] * place[:, None, :], target, bias)
+        model.learn(texts, start, rng)
+    return model
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -122,19 +225,40 @@ def word_counts(docs: DataFrame) -> DataFrame:
 @dataclass
 class Scorer:
     """What every task needs: places of the known words by count, their log10(count + 1), the
-    class of the end token and the model."""
+    model's number of each, with one more at the end, and the model."""
 
     places: dict[bytes, int]
     logs: np.ndarray
-    end: int
-    model: LogBilinearModel | None = None
+    numbers: np.ndarray
+    model: LogBilinearModel
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of words, -1 for those that aren't known, and their numbers."""
+        places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        numbers, others = self.numbers[places], np.flatnonzero(places < 0)
+        numbers[others] = self.model.own + np.fromiter((zlib.crc32(words[i]) for i in others), np.int64, len(others)) % self.model.digit_mass.size
+        return places, numbers
+
+    @property
+    def end(self) -> int:
+        return int(self.find([END])[1][0])
 
-    def classes(self, places: np.ndarray) -> np.ndarray:
-        """Place p has class p + 1 if it is frequent enough; class 0 is for all other words."""
-        return np.where((places >= 0) & (places < CLASSES - 1), places + 1, 0)
 
-    def find(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+def _scorer(counts: DataFrame, n_words: int) -> Scorer:
+    """An untrained model of the words of (word, count), of which there are `n_words`. There are
+    about as many combinations of digits as words that need them, up to a bound; each also has the
+    add-one count of a word that the corpus lacks."""
+    top = _frequent(counts, KNOWN_WORDS).toPandas().sort_values(["count", "word"], ascending=[False, True])
+    words, mass = [bytes(w) for w in top["word"]], top["count"].to_numpy(np.int64) + 1
+    own = min(len(words), OWN_VECTORS)
+    digits = min(max(int((n_words - own) ** (1 / 3)), 1), MOST_DIGITS)
+    codes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % digits**3
+    sums = counts.groupBy((F.crc32("word") % digits**3).alias("code")).agg(F.sum(F.col("count") + 1).alias("mass")).toArrow()
+    others = np.ones(digits**3, np.int64)
+    others[sums["code"].to_numpy()] += sums["mass"].to_numpy()
+    np.subtract.at(others, codes[:own], mass[:own])
+    numbers = np.concatenate([np.arange(own), own + codes[own:], [0]])
+    return Scorer({w: i for i, w in enumerate(words)}, np.log10(mass), numbers, LogBilinearModel(mass[:own], others.reshape(digits, digits, digits)))
 
 
 def _frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -151,7 +275,7 @@ def _frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.lit(False) if least is None else size >= least)
 
 
-def _learn(docs: DataFrame, scorer: Scorer, frequency: np.ndarray) -> LogBilinearModel:
+def _learn(docs: DataFrame, scorer: Scorer) -> None:
     """Trains on a stretch of each of a bounded number of texts, chosen by a hash of doc_id."""
 
     def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,40 +284,43 @@ def _learn(docs: DataFrame, scorer: Scorer, frequency: np.ndarray) -> LogBilinea
             for text in batch.column("text"):
                 words = tokens(text.as_py() or b"")
                 at = max(0, len(words) - TRAINING_WORDS) // 2
-                found.append(scorer.classes(scorer.find(words[at : at + TRAINING_WORDS])).astype(np.uint16).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "classes"])
+                found.append(scorer.find(words[at : at + TRAINING_WORDS])[1].astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "numbers"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     chosen = sampled(docs, "doc_id", TRAINING_TEXTS).select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = chosen.mapInArrow(stretch, f"doc_id {kind}, classes binary")
-    texts = rows.toPandas().sort_values(["doc_id", "classes"])["classes"]
-    return train([np.frombuffer(t, np.uint16).astype(np.int64) for t in texts], scorer.end, frequency)
+    rows = chosen.mapInArrow(stretch, f"doc_id {kind}, numbers binary")
+    texts = [np.frombuffer(t, np.int32).astype(np.int64) for t in rows.toPandas().sort_values(["doc_id", "numbers"])["numbers"]]
+    rng = np.random.default_rng(11)
+    for _ in range(EPOCHS):
+        scorer.model.learn(texts, scorer.end, rng)
 
 
 def _partly_scored(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """Per row: what the known words and the model contribute, and the words still to look up."""
-    names = ["n_tokens", "n_here", "log_counts", "log_classes", "log_others", "n_others", "rare"]
+    names = ["n_tokens", "n_here", "log_counts", "log_model", "rare"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        s = scorer
+        end = scorer.end
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                words = tokens(text.as_py() or b"")
-                places = s.find(words)
-                classes, known = s.classes(places), places >= 0
-                rows.append((
-                    len(words), int(known.sum()), float(s.logs[places[known]].sum()),
-                    float(s.model.log10_probabilities(classes, s.end).sum()),
-                    float(s.logs[places[known & (classes == 0)]].sum()), int((classes == 0).sum()),
-                    [words[i] for i in np.flatnonzero(~known)],
-                ))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.binary())]
-            found = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *found], ["row", "doc_id", *names])
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                rows, texts = [], []
+                for text in part.column("text"):
+                    words = tokens(text.as_py() or b"")
+                    places, numbers = scorer.find(words)
+                    known = places >= 0
+                    others = scorer.logs[places[known & (numbers >= scorer.model.own)]].sum()
+                    rows.append((len(words), int(known.sum()), float(scorer.logs[places[known]].sum()), float(others), [words[i] for i in np.flatnonzero(~known)]))
+                    texts.append(numbers)
+                n_tokens, n_here, log_counts, log_others, rare = zip(*rows, strict=True)
+                begins = np.cumsum([0, *n_tokens[:-1]])  # no text is without tokens
+                log_model = np.add.reduceat(scorer.model.log10_of_texts(texts, end), begins) + log_others
+                found = [pa.array(n_tokens, pa.int64()), pa.array(n_here, pa.int64()), pa.array(log_counts), pa.array(log_model), pa.array(rare, pa.list_(pa.binary()))]
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), *found], ["row", "doc_id", *names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row bigint, doc_id {kind}, n_tokens bigint, n_here bigint, log_counts double, log_classes double, log_others double, n_others bigint, rare array<binary>"
+    schema = f"row bigint, doc_id {kind}, n_tokens bigint, n_here bigint, log_counts double, log_model double, rare array<binary>"
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(scan, schema)
 
@@ -211,13 +338,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     training = docs.where(~held_out)
     counts = stored(word_counts(training), "word-counts")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
-    top = _frequent(counts, KNOWN_WORDS).toPandas().sort_values(["count", "word"], ascending=[False, True])
-    numbers = top["count"].to_numpy(np.int64)
-    scorer = Scorer({bytes(w): i for i, w in enumerate(top["word"])}, np.log10(numbers + 1.0), 0)
-    scorer.end = int(scorer.classes(scorer.find([END]))[0])
-    own = numbers[: CLASSES - 1]
-    others = total["n"] - int(own.sum())
-    scorer.model = _learn(training, scorer, np.concatenate([[others], own]))
+    scorer = _scorer(counts, total["words"])
+    _learn(training, scorer)
 
     rows = stored(_partly_scored(docs, scorer), "partly-scored")
     found = (
@@ -226,12 +348,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     )
     log_rare = F.coalesce("log_rare", F.lit(0.0))
     all_mass = float(np.log10(total["n"] + total["words"] + 1))
-    other_mass = float(np.log10(others + total["words"] - len(own) + 1))
     return rows.join(found, "row", "left").select(
         "doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"), "n_tokens",
         (F.col("n_here") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(total["n"]).cast("long").alias("train_tokens"),
         (F.col("log_counts") + log_rare - F.col("n_tokens") * all_mass).alias("base_score"),
-        (F.col("log_classes") + F.col("log_others") + log_rare - F.col("n_others") * other_mass).alias("score"),
+        (F.col("log_model") + log_rare).alias("score"),
     )
 
 

@@ -230,6 +230,32 @@ def test_language_model_learns_contexts():
     assert sum(every) == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_words_are_scored_by_their_context(spark):
+    """Each of 400 equally rare words follows a word of its own."""
+    rng = random.Random(6)
+    pairs = [(f"{a}{i}", f"{b}{i}") for i in range(200) for a, b in (("lead", "next"), ("first", "then"))]
+    rows = [(i, " ".join(w for pair in rng.choices(pairs, k=60) for w in pair)) for i in range(600)]
+    mixed = [(10_000 + i, " ".join(rng.sample(t.split(), 120))) for i, t in rows[:100]]
+    got = language_model.score_documents(spark.createDataFrame(rows + mixed, "doc_id long, text string")).where("held_out").collect()
+    mean = lambda chosen: sum(r.score - r.base_score for r in chosen) / len(chosen)
+    assert mean([r for r in got if r.doc_id < 10_000]) > mean([r for r in got if r.doc_id >= 10_000]) + 5
+
+
+def test_words_without_vectors_of_their_own_get_proper_probabilities():
+    rng = np.random.default_rng(3)
+    follow = rng.permutation(27)
+    text = [0]
+    for _ in range(30_000):
+        text.append(5 + int(follow[text[-1] - 5]) if text[-1] >= 5 and rng.random() < 0.8 else int(rng.integers(32)))
+    mass = np.bincount(text, minlength=32) + 1
+    model = language_model.LogBilinearModel(mass[:5], mass[5:].reshape(3, 3, 3))
+    for _ in range(4):
+        model.learn([np.array(text)], 0, rng)
+    after = lambda word: np.array([mass[w] ** (w >= 5) * 10 ** model.log10_probabilities(np.array([1, 9, word, w]), 0)[-1] for w in range(32)])
+    assert after(7).sum() == pytest.approx(1, abs=1e-4)
+    assert after(7)[5 + follow[2]] > 2 * after(8)[5 + follow[2]]
+
+
 def test_toxicity_learns_from_labels_of_other_texts(spark):
     rng = random.Random(6)
     rows = [(i, sentence(rng, 30) + (f" {rng.choice(['grubhead', 'muckface'])}!" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
