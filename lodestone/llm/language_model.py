@@ -4,7 +4,7 @@ The model predicts a word from the few words before it. Each word has a vector;
 combine the context's vectors into one, whose product with the next word's vector says how much
 more or less likely than by its count that word is here. It is trained in numpy by
 noise-contrastive estimation: to tell true next words from words drawn at random, which needs no
-sum over the vocabulary.
+sum over the vocabulary. Every task trains on its own texts, and the vectors are averaged.
 
 The most frequent words have vectors of their own. The vector of any other word is the sum of three,
 picked by the digits of the word's hash, so that words share parts but hardly ever the whole. For
@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.tables import read_table, sampled, stored
+from lodestone.llm.tables import read_table, stored
 
 OWN_VECTORS = 16_384  # the most words with vectors of their own
 GROUP = 128  # words in a group of these
@@ -39,10 +39,10 @@ KNOWN_WORDS = 65_536  # the most words whose counts every task holds
 STEPS = 32  # parts into which each doubling of a word's count is cut to find the most frequent
 CONTEXT = 4
 FACTORS = 16
-TRAINING_TEXTS = 4_000  # texts, about, from which the vectors are learned ...
-TRAINING_WORDS = 1_000  # ... and the most consecutive words taken from each
 NOISE = 64
-EPOCHS = 4
+ROUNDS = 4  # of training; the tasks' vectors are averaged after each
+ROUND_TOKENS = 4_000_000  # a corpus of fewer words a round isn't dealt to all rounds
+TOKENS_AT_ONCE = 500_000  # words, about, that a task puts in random order
 END = b""  # the token after a text's last word; no word is empty
 
 
@@ -203,7 +203,7 @@ def train(texts: list[np.ndarray], start: int, frequency: np.ndarray, seed: int
     """Learns from texts whose words all have vectors of their own. `frequency` has each word's
     count in the corpus."""
     model, rng = LogBilinearModel(frequency + 1, np.zeros((0, 0, 0)), seed), np.random.default_rng(seed)
-    for _ in range(EPOCHS):
+    for _ in range(ROUNDS):
         model.learn(texts, start, rng)
     return model
 
@@ -275,25 +275,37 @@ def _frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.lit(False) if least is None else size >= least)
 
 
-def _learn(docs: DataFrame, scorer: Scorer) -> None:
-    """Trains on a stretch of each of a bounded number of texts, chosen by a hash of doc_id."""
+def _learn(docs: DataFrame, scorer: Scorer, n_tokens: int) -> None:
+    """Trains on all words of all texts. In each round every task goes on from the same vectors over
+    its own texts; then each vector becomes the mean of what the tasks that trained it have made of
+    it, weighed by how much it was trained. A large corpus is dealt to the rounds, so that each text
+    is learned from once; of a small one every round takes all."""
+    model, end = scorer.model, scorer.end
+    columns = [f"v{i}" for i in range(FACTORS + 2)]
 
-    def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng, before = np.random.default_rng(11), model.values[:, -1].copy()
+        texts, size = [], 0
         for batch in batches:
-            found = []
             for text in batch.column("text"):
-                words = tokens(text.as_py() or b"")
-                at = max(0, len(words) - TRAINING_WORDS) // 2
-                found.append(scorer.find(words[at : at + TRAINING_WORDS])[1].astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "numbers"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    chosen = sampled(docs, "doc_id", TRAINING_TEXTS).select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = chosen.mapInArrow(stretch, f"doc_id {kind}, numbers binary")
-    texts = [np.frombuffer(t, np.int32).astype(np.int64) for t in rows.toPandas().sort_values(["doc_id", "numbers"])["numbers"]]
-    rng = np.random.default_rng(11)
-    for _ in range(EPOCHS):
-        scorer.model.learn(texts, scorer.end, rng)
+                texts.append(scorer.find(tokens(text.as_py() or b""))[1])
+                size += len(texts[-1])
+                if size >= TOKENS_AT_ONCE:
+                    model.learn(texts, end, rng)
+                    texts, size = [], 0
+        model.learn(texts, end, rng)
+        weight = model.values[:, -1].astype(np.float64) - before
+        rows = np.flatnonzero(weight > 0)
+        values = (model.values[rows] * weight[rows, None]).T
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(weight[rows]), *map(pa.array, values)], ["vector", "weight", *columns])
+
+    parts = min(ROUNDS, max(1, n_tokens // ROUND_TOKENS))
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
+    for i in range(ROUNDS):
+        texts = docs.where(part == i % parts).select(F.col("text").cast("binary").alias("text"))
+        changed = texts.mapInArrow(trained, ", ".join(["vector bigint, weight double", *(f"{c} double" for c in columns)]))
+        means = changed.groupBy("vector").agg(*((F.sum(c) / F.sum("weight")).cast("float").alias(c) for c in columns)).toArrow()
+        model.values[means["vector"].to_numpy()] = np.column_stack([means[c].to_numpy() for c in columns])
 
 
 def _partly_scored(docs: DataFrame, scorer: Scorer) -> DataFrame:
@@ -339,7 +351,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = stored(word_counts(training), "word-counts")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
     scorer = _scorer(counts, total["words"])
-    _learn(training, scorer)
+    _learn(training, scorer, total["n"])
 
     rows = stored(_partly_scored(docs, scorer), "partly-scored")
     found = (

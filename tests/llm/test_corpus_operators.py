@@ -241,6 +241,18 @@ def test_rare_words_are_scored_by_their_context(spark):
     assert mean([r for r in got if r.doc_id < 10_000]) > mean([r for r in got if r.doc_id >= 10_000]) + 5
 
 
+def test_language_model_learns_from_all_of_a_long_text(spark):
+    """Pairs of words stand only at the start of one long text, far from its middle."""
+    rng = random.Random(8)
+    noise = [f"n{i}" for i in range(50)]
+    pairs = " ".join(f"lead{i} next{i}" for i in rng.choices(range(20), k=20_000))
+    rows = [(None, f"{pairs} {' '.join(rng.choices(noise, k=60_000))}")]
+    held = [i for i in range(2, 200) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    rows += [(held[0], " ".join(f"lead{i} next{i}" for i in range(20))), (held[1], " ".join(f"lead{i} next{(i + 7) % 20}" for i in range(20)))]
+    got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[held[0]].score > got[held[1]].score + 5
+
+
 def test_words_without_vectors_of_their_own_get_proper_probabilities():
     rng = np.random.default_rng(3)
     follow = rng.permutation(27)
