@@ -1,8 +1,10 @@
 """Which licence each file of a collection is under.
 
-Lines of a file are compared with licence statements by the cosine of their TF-IDF vectors, so a
-reworded or partly quoted statement still matches. A file without a statement of its own takes
-the licence of the nearest directory above it that has a licence file.
+Whole licence files and the comments at the start of files are compared with licence texts and
+standard headers by the cosine of their TF-IDF vectors, single lines with licence statements. So a
+reworded or partly quoted one still matches. A whole text says more than a line of it: "All rights
+reserved." also stands in free licences. A file without a licence of its own takes that of the
+nearest directory above it that has a licence file.
 
 Few lines share any telling term with a template. By the Cauchy-Schwarz inequality a line can only
 reach the wanted cosine if it has one of the template's telling terms: those without which the
@@ -15,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ TERM = r"[a-z0-9.+-]*[a-z0-9+]"
 # Words of the templates that ordinary text is full of; they are the last to pick lines by.
 COMMON_WORDS = {"all", "by", "form", "general", "is", "of", "subject", "terms", "the", "this", "to", "under", "work"}
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+NOTICE_FILE = r"(?i)(^|/)notice[^/]*$"
 
 # The statements by which texts and files usually name their licence.
 TEMPLATES = [
@@ -42,6 +46,29 @@ TEMPLATES = [
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("proprietary", "All rights reserved."),
 ]
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(n for n, _ in TEMPLATES if n != "proprietary")]
+
+_GNU = """This program is free software{colon} you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation{comma} either version {version} of the
+License, or (at your option) any later version. This program is distributed in the hope that it will
+be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS
+FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should have
+received a copy of the GNU General Public License along with this program. If not, see
+<https://www.gnu.org/licenses/>."""
+# Standard headers of files, then the whole licence texts.
+BLOCKS = [
+    ("GPL-3.0", _GNU.format(colon=":", comma=",", version=3)),
+    ("GPL-2.0", _GNU.format(colon=";", comma=";", version=2)),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at
+http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
+software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+permissions and limitations under the License."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    *((p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))),
+]
 
 
 def _weights(templates: list[tuple[str, str]]) -> tuple[dict[str, float], list[dict[str, float]]]:
@@ -57,11 +84,11 @@ def _weights(templates: list[tuple[str, str]]) -> tuple[dict[str, float], list[d
     return idf, vectors
 
 
-def _telling_terms(vector: dict[str, float], min_cosine: float) -> set[str]:
+def _telling_terms(vector: dict[str, float], min_cosine: float, common: set[str]) -> set[str]:
     """The heaviest terms, common words last, as many as it takes for the rest to be shorter than
     `min_cosine`."""
     telling, rest = set(), 1.0
-    for term, weight in sorted(vector.items(), key=lambda t: (t[0] in COMMON_WORDS, -t[1], t[0])):
+    for term, weight in sorted(vector.items(), key=lambda t: (t[0] in common, -t[1], t[0])):
         if rest < min_cosine**2 - 1e-9:
             break
         telling.add(term)
@@ -69,23 +96,20 @@ def _telling_terms(vector: dict[str, float], min_cosine: float) -> set[str]:
     return telling
 
 
-def statements(files: DataFrame, templates: list[tuple[str, str]] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(path, licence, score) of every line in `files` (path, text) that matches a template: the
-    best one for the line, the first named among equals."""
-    templates = TEMPLATES if templates is None else templates
+def _pattern(templates: list[tuple[str, str]], min_cosine: float, common: set[str]) -> str:
+    """Finds the texts that have a telling term of a template."""
+    telling = sorted({t for v in _weights(templates)[1] for t in _telling_terms(v, min_cosine, common)})
+    return rf"(?i)(?<![a-z0-9+])(?:{'|'.join(map(re.escape, telling))})(?![a-z0-9+])"
+
+
+def _matches(lines: DataFrame, templates: list[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """(path, licence, score) of each of `lines` (path, place, text) that matches a template."""
     idf, vectors = _weights(templates)
-    spark = files.sparkSession
-    weights = spark.createDataFrame(
+    weights = lines.sparkSession.createDataFrame(
         [(term, idf[term], i, licence, weight) for i, ((licence, _), v) in enumerate(zip(templates, vectors, strict=True)) for term, weight in v.items()],
         "term string, idf double, template int, licence string, weight double",
     )
-    telling = sorted({t for v in vectors for t in _telling_terms(v, min_cosine)})
-    pattern = rf"(?i)(?<![a-z0-9+])(?:{'|'.join(map(re.escape, telling))})(?![a-z0-9+])"
     rare = math.log((1 + len(templates)) / 2) + 1
-    lines = (
-        files.where(F.col("text").rlike(pattern)).select("path", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("place", "text"))
-        .where(F.col("text").rlike(pattern))
-    )
     # From here on a line goes by its place and hash, so that its terms don't each carry its text.
     line = F.struct("place", F.xxhash64("text").alias("hash")).alias("line")
     terms = lines.select("path", line, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
@@ -107,6 +131,38 @@ def statements(files: DataFrame, templates: list[tuple[str, str]] | None = None,
     )
 
 
+def statements(files: DataFrame, templates: list[tuple[str, str]] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """(path, licence, score) of every line in `files` (path, text) that matches a template: the
+    best one for the line, the first named among equals."""
+    templates = TEMPLATES if templates is None else templates
+    pattern = _pattern(templates, min_cosine, COMMON_WORDS)
+    lines = (
+        files.where(F.col("text").rlike(pattern)).select("path", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("place", "text"))
+        .where(F.col("text").rlike(pattern))
+    )
+    return _matches(lines, templates, min_cosine)
+
+
+def _opening_comment(text: Column) -> Column:
+    """The comment that a text begins with, or null. Blank lines don't end a run of comment lines."""
+    lines = F.split(text, r"\r\n|\r|\n")
+    end = F.array_position(F.transform(lines, lambda x: x.rlike(r"^\s*(#|//|--|;|%|$)")), False)
+    run = F.array_join(F.when(end > 0, F.slice(lines, 1, (end - 1).cast("int"))).otherwise(lines), "\n")
+    closed = F.regexp_extract(text, r'(?s)^\s*(?:/\*.*?\*/|<!--.*?-->|""".*?""")', 0)
+    return F.when(text.rlike(r'^\s*(/\*|<!--|""")'), closed).when(text.rlike(r"^\s*(#|//|--|;|%)"), run)
+
+
+def whole_texts(files: DataFrame, blocks: list[tuple[str, str]] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """(path, licence, score) of every licence file and opening comment in `files` (path, text) that
+    matches a licence text or standard header as a whole."""
+    blocks = BLOCKS if blocks is None else blocks
+    spread = Counter(term for _, text in blocks for term in set(re.findall(TERM, text.lower())))
+    common = {term for term, n in spread.items() if n > len(blocks) / 3 and not re.match("licen[cs]|copyright|warrant", term)}
+    text = F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(_opening_comment(F.col("text")))
+    found = files.select("path", F.lit(0).alias("place"), text.alias("text")).where(F.col("text").rlike(_pattern(blocks, min_cosine, common)))
+    return _matches(found, blocks, min_cosine)
+
+
 def _directories(path: Column) -> Column:
     """All directories above a path, nearest first; the top directory is the empty text."""
     parts = F.split(path, "/")
@@ -119,15 +175,18 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] | None = No
     One row per distinct path: path, licence, score (the cosine of the statement), origin and
     licence_path. Origin is `header` for a statement in the file itself, `directory` if the
     licence comes from the licence file at licence_path, and null, with a null licence, if there
-    is neither. Of several statements the best counts, then the first by name. Rows that repeat a
+    is neither. A licence file whose licence isn't recognised gives the files below it a null licence,
+    not that of a directory further up; a notice does not. A whole text counts before single
+    statements; of several the best counts, then the first by name. Rows that repeat a
     path count as one file; a null path is a file at the top. An empty table gives no rows."""
     files = files.select(F.coalesce("path", F.lit("")).alias("path"), "text")
-    own = statements(files, templates, min_cosine).groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("low"), "licence")).alias("own"))
+    found = whole_texts(files, None, min_cosine).withColumn("part", F.lit(0)).unionByName(statements(files, templates, min_cosine).withColumn("part", F.lit(1)))
+    own = found.groupBy("path").agg(F.min(F.struct("part", (-F.col("score")).alias("low"), "licence")).alias("own"))
     paths = files.select("path").distinct().join(own, "path", "left")
     parents = (
-        own.where(F.col("path").rlike(LICENCE_FILE))
+        paths.where(F.col("path").rlike(LICENCE_FILE) & (F.col("own").isNotNull() | ~F.col("path").rlike(NOTICE_FILE)))
         .select(F.element_at(_directories(F.col("path")), 1).alias("directory"), "path", "own")
-        .groupBy("directory").agg(F.min(F.struct("own.low", "own.licence", "path")).alias("above"))
+        .groupBy("directory").agg(F.min(F.struct(F.col("own").isNull().alias("unknown"), "own.part", "own.low", "own.licence", "path")).alias("above"))
     )
     up = paths.where(F.col("own").isNull()).select("path", F.posexplode(_directories(F.col("path"))).alias("distance", "directory"))
     nearest = up.join(parents, "directory").groupBy("path").agg(F.min(F.struct("distance", "above")).alias("nearest"))

@@ -386,6 +386,21 @@ def test_licences_of_files_and_directories(spark):
     }
 
 
+def test_whole_licence_texts_and_headers(spark):
+    texts = dict(licences.BLOCKS[4:])
+    header = "\n".join(f"# {line}" for line in ("Copyright 2020 Some Body", "", *licences.BLOCKS[0][1].split("\n")))
+    files = [
+        ("LICENSE", texts["MIT"]), ("a/x.py", f"{header}\nimport os\n"), ("a/y.c", f"/* {licences.BLOCKS[2][1]} */ int x;"), ("b/COPYING", texts["GPL-2.0"]), ("b/z", "text"),
+        ("c/LICENSE", texts["BSD-3-Clause"].replace("All rights reserved.", "\nAll rights reserved.\n")), ("c/z", "text"), ("d/LICENSE", "Ask us first."), ("d/e/z", "text"),
+        ("f/NOTICE", "Thanks to all."), ("f/z", "text"), ("g.py", "# SPDX-License-Identifier: Apache-2.0\nx = 1"),
+    ]
+    got = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {
+        "LICENSE": "MIT", "a/x.py": "GPL-3.0", "a/y.c": "Apache-2.0", "b/COPYING": "GPL-2.0", "b/z": "GPL-2.0", "c/LICENSE": "BSD-3-Clause", "c/z": "BSD-3-Clause",
+        "d/LICENSE": None, "d/e/z": None, "f/NOTICE": "MIT", "f/z": "MIT", "g.py": "Apache-2.0",
+    }
+
+
 def test_licence_lines_match_the_plain_cosine(spark):
     rng = random.Random(10)
     lines = []
