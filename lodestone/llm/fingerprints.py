@@ -5,8 +5,8 @@ hash) is the first or the last. Whether a run is chosen depends on the run alone
 that two texts share has the same chosen runs in both, wherever it stands and whatever surrounds
 it; choosing each n-th run would lose the match after one inserted word.
 
-A fingerprint keeps the smallest codes among all chosen runs of the text. Two texts' fingerprints
-estimate the share of chosen runs that the texts have in common.
+A fingerprint keeps every chosen run with its place. So a passage that two long texts share can be
+found, and where it stands in both: its runs are equally far apart in the two texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN_WORDS = 5
-CODES = 64  # codes in a fingerprint; its estimate is off by about 1 / (2 * sqrt(CODES)) at most
 
 
 def _word_hashes(text: Column) -> Column:
@@ -36,33 +35,45 @@ def _chosen(hashes: Column, pairs: Column) -> Column:
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds the column `name`: the fingerprint of the whole column `text`, as an ascending array
-    of at most `CODES` codes. A text of fewer than five words, or without a chosen run, has one
-    code for all its words; one without words, or null, has none. Equal texts have equal
-    fingerprints."""
+    """Adds the column `name`: the fingerprint of the whole column `text`, a struct of the `codes` of
+    all chosen runs, in the order of the text, and their `places`, counted in words from 0. A text of
+    fewer than five words, or without a chosen run, has one code for all its words; one without words,
+    or null, has none. Equal texts have equal fingerprints."""
     hashes, pairs, codes = F.col("_hashes"), F.col("_pairs"), F.col("_codes")
     pair = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
     whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
-    kept = F.slice(F.array_sort(F.array_distinct(F.array_compact(codes))), 1, CODES)
+    places = F.array_compact(F.transform(codes, lambda c, i: F.when(c.isNotNull(), i)))
+    first = F.transform(whole, lambda c, i: i)
+    chosen = F.exists(codes, lambda c: c.isNotNull())
     return (
         docs.withColumn("_hashes", _word_hashes(F.col(text)))
         .withColumn("_pairs", pair)
         .withColumn("_codes", _chosen(hashes, pairs))
-        .withColumn("_kept", kept)
-        .withColumn(name, F.when(F.size("_kept") > 0, F.col("_kept")).otherwise(whole))
-        .drop("_hashes", "_pairs", "_codes", "_kept")
+        .withColumn(name, F.struct(F.when(chosen, F.array_compact(codes)).otherwise(whole).alias("codes"), F.when(chosen, places).otherwise(first).alias("places")))
+        .drop("_hashes", "_pairs", "_codes")
     )
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share, from 0 to 1, of chosen runs that two texts have in common: of the
-    smallest codes of both fingerprints together, the part that both have. Two texts without
+    """The share, from 0 to 1, of different chosen runs of two texts that both have. Two texts without
     words are alike."""
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, CODES)
-    shared = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(shared / F.size(both))
+    every = F.size(F.array_union(a["codes"], b["codes"]))
+    return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a["codes"], b["codes"])) / every)
 
 
-def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as hexadecimal digits, 16 for each code."""
-    return F.array_join(F.transform(fingerprint, lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))), "")
+def shared_passages(a: DataFrame, b: DataFrame, least: int = 3) -> DataFrame:
+    """Passages that texts of `a` share with texts of `b`, both (id, print).
+
+    One row for each pair of texts and distance between the places of equal runs, if at least `least`
+    runs have it: id_a, id_b, start_a, start_b (places of the first run), n_words (from there to the
+    end of the last run) and n_runs. An edit that adds or drops words begins a new passage."""
+    def runs(texts: DataFrame, side: str) -> DataFrame:
+        zipped = F.explode(F.arrays_zip("print.codes", "print.places")).alias("run")
+        return texts.select(F.col("id").alias(f"id_{side}"), zipped).select(f"id_{side}", F.col("run.codes").alias("code"), F.col("run.places").alias(f"place_{side}"))
+
+    start, end = F.min("place_a"), F.max("place_a")
+    return (
+        runs(a, "a").join(runs(b, "b"), "code").groupBy("id_a", "id_b", (F.col("place_b") - F.col("place_a")).alias("distance"))
+        .agg(start.alias("start_a"), (end - start + RUN_WORDS).alias("n_words"), F.count(F.lit(1)).alias("n_runs")).where(F.col("n_runs") >= least)
+        .select("id_a", "id_b", "start_a", (F.col("start_a") + F.col("distance")).alias("start_b"), "n_words", "n_runs")
+    )

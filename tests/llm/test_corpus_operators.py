@@ -360,7 +360,16 @@ def test_fingerprints(spark):
     got = {r.name: r for r in both.withColumn("like", fingerprints.likeness(F.col("pa"), F.col("pb"))).collect()}
     assert got["same"].like == got["short"].like == got["none"].like == 1
     assert got["moved"].like > 0.9 and 0.15 < got["half"].like < 0.55 and got["other"].like < 0.1
-    assert all(len(r.pa) <= fingerprints.CODES for r in got.values())
+    assert all(len(r.pa.codes) == len(r.pa.places) for r in got.values()) and len(got["same"].pa.codes) > 150
+
+
+def test_a_short_passage_of_long_texts_is_found(spark):
+    rng = random.Random(12)
+    passage, a, b = (" ".join(f"{rng.choice(WORDS)}{rng.randrange(1000)}" for _ in range(n)) for n in (60, 5000, 5000))
+    put = lambda text, at: " ".join([*text.split()[:at], passage, *text.split()[at:]])
+    frame = fingerprints.with_fingerprint(spark.createDataFrame([(1, put(a, 700)), (2, put(b, 4000))], "id long, text string"), "text", "print")
+    [found] = fingerprints.shared_passages(frame.where("id = 1"), frame.where("id = 2")).collect()
+    assert found.start_b - found.start_a == 3300 and 700 <= found.start_a < 710 and 45 < found.n_words <= 60
 
 
 def plain_cosine(line: str) -> tuple[float, str] | None:
