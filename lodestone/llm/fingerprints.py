@@ -5,6 +5,10 @@ hash) is the first or the last. Whether a run is chosen depends on the run alone
 that two texts share has the same chosen runs in both, wherever it stands and whatever surrounds
 it; choosing each n-th run would lose the match after one inserted word.
 
+Each character of a long stretch without white space counts as a word, since many scripts don't
+separate words. Texts of few words are compared by runs of characters as well, so that an edit leaves
+them something in common.
+
 A fingerprint keeps every chosen run with its place. So a passage that two long texts share can be
 found, and where it stands in both: its runs are equally far apart in the two texts.
 """
@@ -15,12 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN_WORDS = 5
+LONGEST_WORD = 16  # characters; longer stretches without white space are taken apart
+FEW_WORDS = 32  # a text of fewer is also compared by characters
 
 
 def _word_hashes(text: Column) -> Column:
-    """Hashes of the words of a text; leading or trailing white space gives no word."""
-    words = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+    """Hashes of the words of a text; leading or trailing white space gives no word. After those of a
+    text of few words come the hashes of its characters."""
+    text = F.coalesce(text, F.lit(""))
+    space, other = r"\x20\x09-\x0D", r"[^\x20\x09-\x0D]"
+    words = F.regexp_extract_all(text, F.lit(rf"(?<!{other}){other}{{1,{LONGEST_WORD}}}+(?!{other})|{other}"), F.lit(0))
+    letters = F.regexp_extract_all(text, F.lit(other), F.lit(0))
+    few = ~text.rlike(rf"^[{space}]*+(?:{other}++[{space}]*+){{{FEW_WORDS}}}")
+    return F.transform(F.when(few, F.concat(words, letters)).otherwise(words), lambda w: F.xxhash64(w))
 
 
 def _chosen(hashes: Column, pairs: Column) -> Column:
@@ -36,9 +47,8 @@ def _chosen(hashes: Column, pairs: Column) -> Column:
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Adds the column `name`: the fingerprint of the whole column `text`, a struct of the `codes` of
-    all chosen runs, in the order of the text, and their `places`, counted in words from 0. A text of
-    fewer than five words, or without a chosen run, has one code for all its words; one without words,
-    or null, has none. Equal texts have equal fingerprints."""
+    all chosen runs, in the order of the text, and their `places`, counted in words from 0. A text
+    without a chosen run has one code for all its words; one without words, or null, has none. Equal texts have equal fingerprints."""
     hashes, pairs, codes = F.col("_hashes"), F.col("_pairs"), F.col("_codes")
     pair = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
     whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))

@@ -372,6 +372,16 @@ def test_a_short_passage_of_long_texts_is_found(spark):
     assert found.start_b - found.start_a == 3300 and 700 <= found.start_a < 710 and 45 < found.n_words <= 60
 
 
+def test_edited_texts_of_few_words_or_without_spaces_stay_alike(spark):
+    rng = random.Random(13)
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600))
+    rows = [("short", "extraordinary circumstances", "extraordinary circus"), ("signs", signs, signs[:400] + signs[:200][::-1]), ("other", "extraordinary", "plumbing")]
+    frame = spark.createDataFrame(rows, "name string, a string, b string")
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(frame, "a", "pa"), "b", "pb")
+    got = {r.name: r.like for r in both.select("name", fingerprints.likeness(F.col("pa"), F.col("pb")).alias("like")).collect()}
+    assert got["short"] > 0.3 and 0.3 < got["signs"] < 0.7 and got["other"] == 0
+
+
 def plain_cosine(line: str) -> tuple[float, str] | None:
     n = len(licences.TEMPLATES)
     bags = [Counter(re.findall(licences.TERM, t.lower())) for _, t in licences.TEMPLATES]
