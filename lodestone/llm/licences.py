@@ -22,6 +22,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.llm.tables import stored
+
 MIN_COSINE = 0.8
 TERM = r"[a-z0-9.+-]*[a-z0-9+]"
 # Words of the templates that ordinary text is full of; they are the last to pick lines by.
@@ -181,7 +183,7 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] | None = No
     path count as one file; a null path is a file at the top. An empty table gives no rows."""
     files = files.select(F.coalesce("path", F.lit("")).alias("path"), "text")
     found = whole_texts(files, None, min_cosine).withColumn("part", F.lit(0)).unionByName(statements(files, templates, min_cosine).withColumn("part", F.lit(1)))
-    own = found.groupBy("path").agg(F.min(F.struct("part", (-F.col("score")).alias("low"), "licence")).alias("own"))
+    own = stored(found.groupBy("path").agg(F.min(F.struct("part", (-F.col("score")).alias("low"), "licence")).alias("own")), "licences")
     paths = files.select("path").distinct().join(own, "path", "left")
     parents = (
         paths.where(F.col("path").rlike(LICENCE_FILE) & (F.col("own").isNotNull() | ~F.col("path").rlike(NOTICE_FILE)))
