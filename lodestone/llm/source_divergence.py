@@ -15,9 +15,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,20 +35,24 @@ _STRIPE = "lang string, term string, documents bigint, sources array<string>, co
 _NAMES = ["lang", "term", "documents", "sources", "counts"]
 
 
-def _stripe_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.string(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], _NAMES)
+def _stripe_batch(lang: pa.Array, term: pa.Array, documents: pa.Array, ends: np.ndarray, sources: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+    """Stripes whose sources and counts lie end to end; `ends` has the place after each stripe's last."""
+    bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, x) for x in (sources, counts)]
+    return pa.RecordBatch.from_arrays([lang, term, documents, *lists], _NAMES)
 
 
-def _in_parts(rows: Iterator[tuple], size: int = 20_000) -> Iterator[pa.RecordBatch]:
-    part = []
-    for row in rows:
-        part.append(row)
-        if len(part) == size:
-            yield _stripe_batch(part)
-            part = []
-    if part:
-        yield _stripe_batch(part)
+def _sent_off(found: dict[str, dict[bytes, dict]]) -> Iterator[pa.RecordBatch]:
+    """The stripes of a task in batches of bounded size."""
+    for lang, terms in found.items():
+        rest = iter(terms.items())
+        while part := list(islice(rest, 20_000)):
+            documents = [stripe.pop(None) for _, stripe in part]
+            yield _stripe_batch(
+                pa.array([lang] * len(part), pa.string()), pa.array([term for term, _ in part], pa.string()), pa.array(documents, pa.int64()),
+                np.cumsum([len(stripe) for _, stripe in part]), pa.array(chain.from_iterable(stripe for _, stripe in part), pa.string()),
+                pa.array(chain.from_iterable(stripe.values() for _, stripe in part), pa.int64()),
+            )
 
 
 def stripes(docs: DataFrame, held: int = HELD_TERMS) -> DataFrame:
@@ -66,38 +72,50 @@ def stripes(docs: DataFrame, held: int = HELD_TERMS) -> DataFrame:
                         stripe[None] += 1
                         stripe[source] = stripe.get(source, 0) + count
                 if sum(map(len, found.values())) > held:
-                    yield from _in_parts(rows(found))
+                    yield from _sent_off(found)
                     found = {}
-        yield from _in_parts(rows(found))
-
-    def rows(found: dict) -> Iterator[tuple]:
-        for lang, terms in found.items():
-            for term, stripe in terms.items():
-                documents = stripe.pop(None)
-                yield lang, term, documents, list(stripe), list(stripe.values())
+        yield from _sent_off(found)
 
     return docs.select(F.col("text").cast("binary").alias("text"), "lang", "source").mapInArrow(fold, _STRIPE)
 
 
+def _added_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One stripe for each run of equal terms in a sorted batch."""
+    lang, term, documents, sources, counts = batch.columns
+    same = pc.and_(pc.equal(lang[1:], lang[:-1]), pc.equal(term[1:], term[:-1])).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.concatenate([[True], ~same]))
+    run = np.cumsum(np.concatenate([[0], ~same]))[pc.list_parent_indices(sources).to_numpy()]
+    names = sources.flatten().dictionary_encode()
+    key = run * len(names.dictionary) + names.indices.to_numpy()
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    run, name = np.divmod(key[first], len(names.dictionary))
+    return _stripe_batch(
+        lang.take(pa.array(starts)), term.take(pa.array(starts)), pa.array(np.add.reduceat(documents.to_numpy(), starts)),
+        np.searchsorted(run, np.arange(len(starts)), "right"), names.dictionary.take(pa.array(name)),
+        pa.array(np.add.reduceat(counts.flatten().to_numpy()[order], first)),
+    )
+
+
 def merged(parts: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """One stripe for each term of a language that enough documents have."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _in_parts(row for row in sums(batches) if row[2] >= least_documents)
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        key, documents, total = None, 0, {}
+        last = None  # the sum so far of a term whose run may go on in the next batch
         for batch in batches:
-            for lang, term, more, sources, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if (lang, term) != key:
-                    if key:
-                        yield *key, documents, list(total), list(total.values())
-                    key, documents, total = (lang, term), 0, {}
-                documents += more
-                for source, count in zip(sources, counts):
-                    total[source] = total.get(source, 0) + count
-        if key:
-            yield *key, documents, list(total), list(total.values())
+            if not batch.num_rows:
+                continue
+            if last is not None:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            sums = _added_up(batch)
+            last = sums.slice(sums.num_rows - 1)
+            yield enough(sums.slice(0, sums.num_rows - 1))
+        if last is not None:
+            yield enough(last)
+
+    def enough(sums: pa.RecordBatch) -> pa.RecordBatch:
+        return sums.filter(pc.greater_equal(sums.column("documents"), least_documents))
 
     return parts.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge, _STRIPE)
 
