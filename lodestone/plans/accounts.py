@@ -3,10 +3,12 @@ paid subscribers and menu entitlements."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.functions.columns import blank
+from lodestone.operators.admission import admit
 from lodestone.operators.edits import Edited, apply_edits
 from lodestone.operators.joins import entitlements
 from lodestone.session import fresh_output_dir
@@ -99,72 +101,44 @@ def validate_signups(signups: DataFrame) -> DataFrame:
     return signups.select("id", error.isNull().alias("valid"), error.alias("error"))
 
 
-def _missing(c: Column) -> Column:
-    return c.isNull() | (c == F.lit(""))
+def admit_signups(signups: DataFrame) -> DataFrame:
+    """Decides which requests become accounts, as if they were taken one at a time in id order
+    (see `lodestone.operators.admission`); accepted ones start at Basic."""
+    return admit(signups).select("id", "accepted", "reason", F.when(F.col("accepted"), F.lit(BASIC)).cast("int").alias("tier_level"))
 
 
-def admit_signups(signups: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Decides which requests become accounts, exactly as if they were taken one at a time
-    in id order: a request is refused for a missing email or username, else for an email
-    or username an earlier accepted request holds; a refused request takes nothing.
+def register_batch(requests: DataFrame, store: str, batch: str) -> None:
+    """Admits one batch of requests (id, email, username) against the accounts in the folder `store`
+    and adds all decisions to it, in a folder named by `batch`; accepted ones are the new accounts. A
+    batch that is there already is refused."""
+    admitted = admit(requests, stored_accounts(requests.sparkSession, store))
+    admitted.write.partitionBy("accepted").parquet(f"{store}/batch={batch}")
 
-    Accepted requests form the greedy matching of emails to usernames in id order. It is
-    computed in rounds: a request that is the lowest-id open request for both its email
-    and its username is accepted, and the open requests sharing an email or username with
-    it are refused. Requests whose email and username occur once are accepted up front, so
-    only conflicting requests enter the rounds; each round is two map-side combined
-    aggregates and joins, and the open set is checkpointed between rounds.
-    """
-    reqs = signups.select("id", "email", "username", "tier_level")
-    valid = reqs.where(~_missing(F.col("email")) & ~_missing(F.col("username"))).select("id", "email", "username")
-
-    email_n = valid.groupBy("email").agg(F.count(F.lit(1)).alias("_ne"))
-    user_n = valid.groupBy("username").agg(F.count(F.lit(1)).alias("_nu"))
-    tagged = valid.join(email_n, "email").join(user_n, "username")
-    lone = (F.col("_ne") == 1) & (F.col("_nu") == 1)
-    accepted_parts = [tagged.where(lone).select("id", "email", "username")]
-    open_set = tagged.where(~lone).select("id", "email", "username")
-    if checkpoint:
-        open_set = open_set.checkpoint()
-
-    while not open_set.isEmpty():
-        low_e = open_set.groupBy("email").agg(F.min("id").alias("_le"))
-        low_u = open_set.groupBy("username").agg(F.min("id").alias("_lu"))
-        ranked = open_set.join(low_e, "email").join(low_u, "username")
-        won = ranked.where((F.col("id") == F.col("_le")) & (F.col("id") == F.col("_lu"))).select(
-            "id", "email", "username"
-        )
-        if checkpoint:
-            won = won.checkpoint()
-        accepted_parts.append(won)
-        remaining = open_set.join(won.select("email"), "email", "left_anti").join(
-            won.select("username"), "username", "left_anti"
-        )
-        open_set = remaining.checkpoint() if checkpoint else remaining
-
-    accepted = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        accepted = accepted.unionByName(part)
-
-    by_email = accepted.select("email", F.col("id").alias("_email_owner"))
-    by_user = accepted.select("username", F.col("id").alias("_user_owner"))
-    decided = (
-        reqs.join(accepted.select("id", F.lit(True).alias("_ok")), "id", "left")
-        .join(by_email, "email", "left")
-        .join(by_user, "username", "left")
-    )
-    reason = (
-        F.when(_missing(F.col("email")) | _missing(F.col("username")), F.lit("required"))
-        .when(F.col("_ok"), F.lit(None).cast("string"))
-        .when(F.col("_email_owner") < F.col("id"), F.lit("email_taken"))
-        .otherwise(F.lit("username_taken"))
-    )
-    return decided.select(
-        "id",
-        F.coalesce(F.col("_ok"), F.lit(False)).alias("accepted"),
-        reason.alias("reason"),
-        F.when(F.col("_ok"), F.lit(BASIC)).cast("int").alias("tier_level"),
-    )
+
+def _read_store(spark: SparkSession, store: str) -> DataFrame:
+    columns = "id bigint, email string, username string, reason string, taken_by bigint, batch date, accepted boolean"
+    return spark.read.schema(columns).parquet(store)
+
+
+def stored_accounts(spark: SparkSession, store: str) -> DataFrame | None:
+    """(id, email, username) of all registered accounts; None before the first batch. Only folders of
+    accepted requests are read."""
+    try:
+        return _read_store(spark, store).where("accepted").select("id", "email", "username")
+    except AnalysisException:
+        return None
+
+
+def register_signup_batches(signups: DataFrame, store: str) -> DataFrame:
+    """Registers the sign-ups month by month of submitted_at (UTC), earliest first, and returns all
+    decisions: id, batch (first day of the month), accepted, reason, taken_by. Cutting the same
+    sequence of requests into other batches changes no decision."""
+    months = signups.select(F.trunc("submitted_at", "month").alias("month")).distinct().orderBy("month").collect()
+    for (month,) in months:
+        # A range of times, unlike a test of the month, lets the scan skip other months' row groups.
+        within = (F.col("submitted_at") >= F.lit(month)) & (F.col("submitted_at") < F.add_months(F.lit(month), 1))
+        register_batch(signups.where(within), store, month.isoformat())
+    return _read_store(signups.sparkSession, store).select("id", "batch", "accepted", "reason", "taken_by")
 
 
 def subscription_tiers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +210,11 @@ SELECT id, error IS NULL AS valid, error FROM c
 ACCOUNT_FIELDS = ["username", "first_name", "last_name", "phone_number", "commodities", "tier_level"]
 
 
+def register_signup_batches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Registers all sign-ups in monthly batches in a new store of accounts."""
+    return register_signup_batches(scan_table(spark, root, "signups"), fresh_output_dir(spark, "registered_signups"))
+
+
 def apply_account_edits(signups: DataFrame, edits: DataFrame) -> Edited:
     """Profile and tier edits (account_id, fields; null: not sent) applied to the accounts, which
     all start at Basic. An edit with a username that is blank or over 100 characters, a name over

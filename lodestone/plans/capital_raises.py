@@ -3,10 +3,10 @@ formatted detail table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.functions.columns import positive, unknown_if_missing, z
+from lodestone.functions.columns import positive, present, strip_space, unknown_if_missing, z
 from lodestone.operators.facets import facet_ranges
 from lodestone.operators.filters import Selection, filter_facets
 from lodestone.operators.measures import monthly_totals, total
@@ -45,6 +45,35 @@ def top_placement_raisers(raises: DataFrame, k: int = 10) -> DataFrame:
     return raise_top_companies(filter_facets(raises, PLACEMENT_SELECTION), k)
 
 
+def capital_raised_breakdown(raises: DataFrame) -> DataFrame:
+    """Number of raises and capital raised by offer type, commodity and month, with every subtotal and
+    the grand total, from one pass over the raises: a column is null where the row covers all its values.
+
+    Types and commodities are read ignoring case and outer white space; a missing one, or a missing
+    month, is `unknown`. A raise counts in full under each of its commodities, but once where a row covers
+    all commodities. Without any raise there is still a grand total, of zeros."""
+    def named(text: Column) -> Column:
+        return F.lower(strip_space(text))
+
+    names = F.array_distinct(F.filter(F.transform("priority_commodities.commodities", named), present))
+    names = F.when(F.size(names) > 0, names).otherwise(F.array(F.lit("unknown")))
+    parts = raises.select(
+        F.when(present(named(F.col("raise_type"))), named(F.col("raise_type"))).otherwise("unknown").alias("raise_type"),
+        F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("unknown")).alias("month"),
+        z("amount").alias("value"),
+        F.posexplode(names).alias("place", "commodity"),
+    )
+    first, over_all = F.col("place") == 0, F.grouping("commodity") == 1
+    cubed = parts.cube("raise_type", "commodity", "month").agg(
+        F.when(over_all, F.count_if(first)).otherwise(F.count(F.lit(1))).alias("raises"),
+        F.when(over_all, F.sum(F.when(first, F.col("value")).otherwise(0.0))).otherwise(F.sum("value")).alias("amount"),
+    )
+    nothing = raises.sparkSession.range(1).select(
+        *[F.lit(None).cast("string").alias(c) for c in ("raise_type", "commodity", "month")], F.lit(0).cast("long").alias("raises"), F.lit(0.0).alias("amount")
+    )
+    return cubed.unionByName(nothing).groupBy("raise_type", "commodity", "month").agg(F.sum("raises").alias("raises"), F.sum("amount").alias("amount"))
+
+
 def raise_facet_ranges(raises: DataFrame) -> DataFrame:
     return facet_ranges(raises, RANGE_FACETS)
 
@@ -68,6 +97,10 @@ DASHBOARD = Dashboard(
 )
 
 
+def capital_raised_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
+    return capital_raised_breakdown(scan_table(spark, root, "capital_raises"))
+
+
 def raise_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return raise_kpis(scan_table(spark, root, "capital_raises"))
 

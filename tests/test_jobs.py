@@ -49,7 +49,7 @@ def test_admit_signups_long_chain(spark):
     # A chain where each acceptance frees the next request: ids descend along the chain.
     reqs = [(100 - i, f"e{i // 2}@x.io" if i % 2 == 0 else f"e{(i + 1) // 2}@x.io", f"u{(i + 1) // 2}") for i in range(40)]
     df = make(spark, "signups", [dict(id=i, email=e, username=u, commodities=[], tier_level=0) for i, e, u in reqs])
-    got = {r.id: r.reason for r in accounts.admit_signups(df, checkpoint=False).collect()}
+    got = {r.id: r.reason for r in accounts.admit_signups(df).collect()}
     assert got == admit_one_at_a_time(reqs)
 
 
