@@ -99,3 +99,13 @@ def iso_timestamp(c: str | Column) -> Column:
 
 def text_or_empty(c: str | Column) -> Column:
     return F.coalesce(col_of(c), F.lit(""))
+
+
+def whole_json(text: str | Column) -> Column:
+    """The one JSON value that makes up the text, as a variant; null if there is none or anything
+    follows it. The parser ignores what follows a value, so the text is read as the first element of a
+    list whose second one, a hash of the text, can't be found unless the first ends where the text does."""
+    text = col_of(text)
+    seal = F.xxhash64(text)
+    read = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(read, "$[1]", "long") == seal, F.try_variant_get(read, "$[0]", "variant"))

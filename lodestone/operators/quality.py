@@ -52,6 +52,22 @@ def schema_checks(
     return checks
 
 
+def rule_checks(columns: Sequence[str], rules: Sequence[tuple[str, str, object]], partial: bool = False) -> list[Column]:
+    """Checks for (field, rule, limit), in the order given; fields that aren't among `columns` are left out.
+
+    `required` fails for null and blank text, `max_length` for text that has more characters than the limit,
+    outer white space included, `choice` for a value that isn't among those of the limit, and `type` for text
+    that doesn't read as the SQL type named by the limit. Null breaks no rule but `required`; in `partial`
+    rows it means that the field was not sent, and breaks none."""
+    tests = {
+        "required": lambda c, _: c.isNotNull() & blank(c) if partial else blank(c),
+        "max_length": lambda c, limit: F.char_length(c) > limit,
+        "choice": lambda c, limit: ~c.isin(*limit),
+        "type": lambda c, limit: c.isNotNull() & c.try_cast(limit).isNull(),
+    }
+    return [error(field, rule, tests[rule](F.col(field), limit)) for field, rule, limit in rules if field in columns]
+
+
 def clean_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every listed measure as a clean double: numbers keep their value with NaN and
     infinities made null; text takes its leading numeric prefix (`12abc` is 12, `1,000`

@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestone.functions.columns import whole_json
+
 PARAGRAPH_DELIMITER = "#"
 
 
@@ -34,12 +36,10 @@ def join_paragraphs(rows: DataFrame, key: str = "id") -> DataFrame:
 def decode_commodity_list(df: DataFrame, column: str) -> DataFrame:
     """Types JSON text such as `{"commodities": ["Gold"]}` as a struct holding the list. Text that
     isn't a JSON object, or whose commodities aren't a list of strings, decodes to null."""
-    # As the only element of an array, because the parser ignores what follows a whole value.
-    value = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
-    alone = F.try_variant_get(value, "$[1]", "variant").isNull()
-    kind = F.schema_of_variant(F.try_variant_get(value, "$[0].commodities", "variant"))
-    items = F.try_variant_get(value, "$[0].commodities", "array<string>")
-    decoded = F.when(alone & kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.struct(items.alias("commodities")))
+    value = whole_json(column)
+    kind = F.schema_of_variant(F.try_variant_get(value, "$.commodities", "variant"))
+    items = F.try_variant_get(value, "$.commodities", "array<string>")
+    decoded = F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.struct(items.alias("commodities")))
     return df.withColumn(column, decoded)
 
 

@@ -11,6 +11,7 @@ from lodestone.functions.columns import blank
 from lodestone.operators.admission import admit
 from lodestone.operators.edits import Edited, apply_edits
 from lodestone.operators.joins import entitlements
+from lodestone.operators.quality import collect_errors, rule_checks
 from lodestone.session import fresh_output_dir
 from lodestone.sources.tables import scan_table
 
@@ -240,6 +241,33 @@ def apply_account_edits_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/accounts")
 
 
+# What the account model asks of each field, in the order in which errors are listed.
+ACCOUNT_RULES = [
+    ("email", "required", None), ("username", "required", None), ("username", "max_length", 100), ("phone_number", "max_length", 20),
+    ("first_name", "max_length", 30), ("last_name", "max_length", 30), ("country", "max_length", 100), ("state", "max_length", 100),
+    ("tier_level", "choice", (BASIC, PAID, ADMIN)),
+]
+
+
+def validate_accounts(rows: DataFrame, partial: bool = False) -> DataFrame:
+    """`rows` with `errors`, the list of (field, rule) that each breaks. In `partial` rows, which are edits,
+    null means that a field was not sent."""
+    return rows.withColumn("errors", collect_errors(rule_checks(rows.columns, ACCOUNT_RULES, partial)))
+
+
+def validate_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Checks all sign-ups and submitted account edits. The rows of each table are written once, valid and
+    invalid ones apart; returns the errors of the invalid ones."""
+    out = fresh_output_dir(spark, "validated_accounts")
+    invalid = []
+    for table, key, partial in (("signups", "id", False), ("account_edits", "edit_id", True)):
+        checked = validate_accounts(scan_table(spark, root, table), partial).withColumn("valid", F.size("errors") == 0)
+        checked.write.partitionBy("valid").parquet(f"{out}/{table}")
+        written = spark.read.schema(checked.schema).parquet(f"{out}/{table}")
+        invalid.append(written.where("NOT valid").select(F.lit(table).alias("table_name"), F.col(key).alias("id"), "errors"))
+    return invalid[0].unionByName(invalid[1])
+
+
 def subscription_growth(signups: DataFrame, events: DataFrame, customers: DataFrame) -> DataFrame:
     """Paid subscriptions started, ended and active at the end of each month with any change.
 

@@ -65,24 +65,16 @@ def validate_child(table: str, rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def ingest_company_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Validates the seven child tables and writes, per table, its accepted rows under
-    `out/accepted/<table>` and its rejected rows with their errors under
-    `out/quarantine/<table>`. Each table is validated once: the rows are written with an
-    `status` partition column, so accepted and rejected rows come from one pass.
+    """Validates the seven child tables and writes each row once: accepted ones under
+    `out/<table>/status=accepted`, rejected ones with their errors under `out/<table>/status=rejected`.
     Returns the quarantine: (table_name, id, errors) per rejected row."""
     codes = company_codes(scan_table(spark, root, "companies"))
 
     def load(table: str) -> DataFrame:
-        validated = validate_child(table, scan_table(spark, root, table), codes)
-        staged = f"{out}/validated/{table}"
-        validated.withColumn("status", _status()).write.partitionBy("status").parquet(staged)
-        written = spark.read.parquet(staged)
-        written.where(F.col("status") == "accepted").drop("status", "errors").write.parquet(f"{out}/accepted/{table}")
-        rejected = written.where(F.col("status") == "rejected").drop("status")
-        rejected.write.parquet(f"{out}/quarantine/{table}")
-        return spark.read.parquet(f"{out}/quarantine/{table}").select(
-            F.lit(table).alias("table_name"), "id", "errors"
-        )
+        validated = validate_child(table, scan_table(spark, root, table), codes).withColumn("status", _status())
+        validated.write.partitionBy("status").parquet(f"{out}/{table}")
+        written = spark.read.schema(validated.schema).parquet(f"{out}/{table}")
+        return written.where(F.col("status") == "rejected").select(F.lit(table).alias("table_name"), "id", "errors")
 
     quarantine = run_concurrently([lambda t=t: load(t) for t in CHILD_TABLES])
     return reduce(DataFrame.unionByName, quarantine)

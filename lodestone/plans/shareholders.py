@@ -13,7 +13,7 @@ from lodestone.operators.ranking import page, top_groups
 from lodestone.plans.dashboard import Dashboard
 from lodestone.plans.publish import publish_dashboard
 from lodestone.session import fresh_output_dir
-from lodestone.sources.csv_export import csv_records
+from lodestone.sources.csv_export import csv_pages, csv_records
 from lodestone.sources.tables import distinct_rows, scan_distinct, scan_table
 
 # The selection the scheduled job publishes: buys worth 1M to 5M.
@@ -249,12 +249,21 @@ def holder_net_positions_job(spark: SparkSession, root: str) -> DataFrame:
 CSV_HEADER = ["ASX Code", "Ann Type", "Entity", "Value", "Project Commodity", "Project Area", "Transaction Type"]
 
 
+def csv_rows(trades: DataFrame) -> DataFrame:
+    """The whole detail table as CSV records in id order, the header first."""
+    table = DASHBOARD.view(trades).table()
+    return csv_records(table, "id", [c for c in table.columns if c != "id"], CSV_HEADER)
+
+
 def csv_export_job(spark: SparkSession, root: str) -> DataFrame:
-    """The whole detail table as CSV records in id order, the header first; also written as text."""
-    table = DASHBOARD.view(scan_table(spark, root, "shareholders")).table()
-    records = csv_records(table, "id", [c for c in table.columns if c != "id"], CSV_HEADER)
+    """The records of the detail table; also written as text."""
     out = fresh_output_dir(spark, "shareholders_csv")
-    records.write.parquet(f"{out}/records")
+    csv_rows(scan_table(spark, root, "shareholders")).write.parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     records.orderBy("record_no").select("record").write.text(f"{out}/csv")
     return records
+
+
+def csv_page_downloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV file that each ten-row page of the detail table offers for download."""
+    return csv_pages(csv_rows(scan_table(spark, root, "shareholders")), CSV_HEADER)

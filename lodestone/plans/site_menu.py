@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.functions.columns import whole_json
 from lodestone.operators.joins import entitlements
 from lodestone.plans.accounts import subscription_tiers
 from lodestone.session import fresh_output_dir
@@ -16,9 +17,9 @@ GRAPH_TIER = 1  # entries of graph sections are for paying accounts at least
 
 def decoded_menu(content: DataFrame) -> DataFrame:
     """The menu rows of site content with `entry`, a struct (text, link, showing, access_level),
-    or null if the text isn't a JSON object with those fields of the right kinds."""
+    or null if the text isn't one JSON object, and nothing else, with those fields of the right kinds."""
     rows = content.where((F.col("component") == MENU_COMPONENT) & F.col("section").rlike("^(tab|graph)"))
-    value = F.try_parse_json("text_value")
+    value = whole_json("text_value")
 
     def part(name: str, kind: str) -> tuple[Column, Column]:
         found = F.try_variant_get(value, f"$.{name}", "variant")

@@ -46,3 +46,11 @@ def csv_records(df: DataFrame, key: str, columns: Sequence[str], header: Sequenc
     rows = global_positions(df.select(key, F.concat_ws(",", *cells).alias("record")), [F.col(key)], "record_no")
     first = df.sparkSession.createDataFrame([(0, ",".join(header))], "record_no bigint, record string")
     return first.unionByName(rows.select((F.col("record_no") + 1).alias("record_no"), "record"))
+
+
+def csv_pages(records: DataFrame, header: Sequence[str], size: int = 10) -> DataFrame:
+    """(page, csv): the text of one file for every `size` records of `csv_records`, each with the header.
+    Records are joined by line feeds; no group holds more than one page."""
+    page = F.floor((F.col("record_no") - 1) / size) + 1
+    rows = records.where("record_no > 0").groupBy(page.alias("page")).agg(F.array_sort(F.collect_list(F.struct("record_no", "record"))).alias("rows"))
+    return rows.select("page", F.concat_ws("\n", F.lit(",".join(header)), F.array_join("rows.record", "\n")).alias("csv"))

@@ -3,13 +3,16 @@ All names, accounts, cards and addresses are made up for the tests."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from lodestone.operators import reshape
 from lodestone.operators.joins import entitlements
+from lodestone.operators.quality import collect_errors, rule_checks
 from lodestone.plans import accounts, cash, feeds, news_cards, pages, shareholders, site_menu
 from lodestone.sources import csv_export
 from lodestone.sources import feeds as feed_sources
@@ -60,14 +63,16 @@ def test_menu_access(spark):
     entry = '{"accessLevel": %s, "text": "T", "link": "/t", "showing": %s}'
     texts = [("tab1", entry % (-1, "true")), ("tab2", entry % (1, "true")), ("graph1", entry % (0, "true")), ("tab3", entry % (0, "false")),
              ("tab4", entry % ('"0"', "true")), ("tab5", "{broken"), ("tab6", "[1]"), ("tab7", '{"text": "T"}'), ("Tab8", entry % (0, "true")), ("graph2", entry % (2, "true"))]
+    whole = entry % (0, "true")  # followed by something else, it is no menu entry
+    texts += [("tab8", f"{whole} oops"), ("tab9", f"{whole} {whole}"), ("tab10", f"{whole}, {whole}"), ("tab11", f"{whole}] {{}}"), ("tab12", ""), ("tab13", None), ("graph3", f" {whole}\n")]
     content = make(spark, "editable_content", [{"component": "Navbar", "section": s, "text_value": t} for s, t in texts])
     menu = site_menu.decoded_menu(content)
     people = spark.createDataFrame([(10, 0), (11, 1), (12, 2), (13, None)], "id long, tier_level int")
     got = {}
     for r in site_menu.menu_access(menu, people).collect():
         got.setdefault(r.account_id, set()).add(r.section)
-    assert got == {10: {"tab1"}, 11: {"tab1", "tab2", "graph1"}, 12: {"tab1", "tab2", "graph1", "graph2"}, 13: {"tab1"}}
-    assert {r.section for r in menu.where("entry IS NULL").collect()} == {"tab4", "tab5", "tab6", "tab7"}
+    assert got == {10: {"tab1"}, 11: {"tab1", "tab2", "graph1", "graph3"}, 12: {"tab1", "tab2", "graph1", "graph2", "graph3"}, 13: {"tab1"}}
+    assert {r.section for r in menu.where("entry IS NULL").collect()} == {f"tab{i}" for i in range(4, 14)}
 
 
 def test_entries_without_a_level_are_hidden(spark):
@@ -143,3 +148,45 @@ def test_pages_hold_every_selected_row_once(spark, sf0001):
     assert [r.row_key for r in got] == ids and [r.place for r in got] == list(range(len(ids)))
     assert all(r.page == r.place // 10 + 1 and r.total_rows == len(ids) and r.total_pages == -(-len(ids) // 10) for r in got)
     assert feeds.PANEL_ITEMS == 5
+
+
+def test_csv_pages_hold_every_record_once(spark):
+    trades = make(spark, "shareholders", [dict(id=i, asx_code="A,B", entity=f'line\nbreak "{i}"', value=-1234.5) for i in [*range(1, 24), 3, 3]])
+    pages = {r.page: r.csv for r in csv_export.csv_pages(shareholders.csv_rows(trades), shareholders.CSV_HEADER).collect()}
+    assert sorted(pages) == [1, 2, 3]
+    for page, text in pages.items():
+        rows = list(csv.reader(io.StringIO(text)))
+        ids = range(10 * page - 9, min(10 * page, 23) + 1)
+        assert rows == [shareholders.CSV_HEADER, *(["A,B", "", f'line\nbreak "{i}"', "$-1,235", "", "", ""] for i in ids)]
+    assert csv_export.csv_pages(shareholders.csv_rows(trades.limit(0)), shareholders.CSV_HEADER).isEmpty()
+
+
+def test_account_rules(spark):
+    # Made-up accounts; each text says what is wrong with it.
+    long = "é" * 21
+    rows = [dict(id=1, email="a", username="u", tier_level=2), dict(id=2, email=" \t", username=None, tier_level=3), dict(id=3, email=None, username=" " * 101, tier_level=None),
+            dict(id=4, email="a", username="é" * 100, phone_number=long, first_name="x" * 30, last_name="x" * 31, country="x" * 101, state=" " * 101, tier_level=-1)]
+    got = {r.id: [tuple(e) for e in r.errors] for r in accounts.validate_accounts(make(spark, "signups", rows)).collect()}
+    assert got == {
+        1: [], 2: [("email", "required"), ("username", "required"), ("tier_level", "choice")],
+        3: [("email", "required"), ("username", "required"), ("username", "max_length")],
+        4: [("phone_number", "max_length"), ("last_name", "max_length"), ("country", "max_length"), ("state", "max_length"), ("tier_level", "choice")],
+    }
+    edits = make(spark, "account_edits", [dict(edit_id=1), dict(edit_id=2, username=""), dict(edit_id=3, username="u", tier_level=9)])
+    got = {r.edit_id: [tuple(e) for e in r.errors] for r in accounts.validate_accounts(edits, partial=True).collect()}
+    assert got == {1: [], 2: [("username", "required")], 3: [("tier_level", "choice")]}
+
+
+def test_type_rule(spark):
+    rows = spark.createDataFrame([("1.5",), ("x",), (None,), ("2024-01-01",)], "amount string")
+    checked = rows.withColumn("errors", collect_errors(rule_checks(rows.columns, [("amount", "type", "double"), ("other", "required", None)]))).collect()
+    assert [[e.rule for e in r.errors] for r in checked] == [[], ["type"], [], ["type"]]
+
+
+def test_all_invalid_accounts_are_returned(spark, sf001):
+    got = {(r.table_name, r.id): r.errors for r in accounts.validate_accounts_job(spark, sf001).collect()}
+    want = {}
+    for table, key in (("signups", "id"), ("account_edits", "edit_id")):
+        checked = accounts.validate_accounts(scan_table(spark, sf001, table), partial=table == "account_edits").collect()
+        want |= {(table, r[key]): r.errors for r in checked if r.errors}
+    assert got == want and want

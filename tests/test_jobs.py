@@ -111,7 +111,7 @@ def test_ingest_accepted_plus_rejected_is_distinct_input(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     quarantine = ingest.ingest_company_tables(spark, sf001, out)
     for table in ("shareholders", "market_data", "projects"):
-        accepted = spark.read.parquet(f"{out}/accepted/{table}").count()
+        accepted = spark.read.parquet(f"{out}/{table}/status=accepted").count()
         rejected = quarantine.where(F.col("table_name") == table).count()
         assert accepted + rejected == distinct_rows(scan_table(spark, sf001, table), table).count()
 
