@@ -6,10 +6,10 @@ reworded or partly quoted one still matches. A whole text says more than a line
 reserved." also stands in free licences. A file without a licence of its own takes that of the
 nearest directory above it that has a licence file.
 
-Few lines share any telling term with a template. By the Cauchy-Schwarz inequality a line can only
+Few texts share any telling term with a template. By the Cauchy-Schwarz inequality a text can only
 reach the wanted cosine if it has one of the template's telling terms: those without which the
-template's remaining weights are too short a vector. One pattern with these terms filters the
-lines; it drops no line that could match.
+template's remaining weights are too short a vector. Texts without any are left out early, none of
+which could match. Rare terms are taken first, so that few others stay.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.tables import stored
+from lodestone.llm.tables import sampled, stored
 
 MIN_COSINE = 0.8
+SPREAD_TEXTS = 2_000  # texts, about, that show which terms of the licences are rare; this changes no result
 TERM = r"[a-z0-9.+-]*[a-z0-9+]"
 # Words of the templates that ordinary text is full of; they are the last to pick lines by.
 COMMON_WORDS = {"all", "by", "form", "general", "is", "of", "subject", "terms", "the", "this", "to", "under", "work"}
@@ -40,7 +42,11 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -50,17 +56,29 @@ TEMPLATES = [
 ]
 TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(n for n, _ in TEMPLATES if n != "proprietary")]
 
-_GNU = """This program is free software{colon} you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation{comma} either version {version} of the
+_GNU = """This {work} is free software{colon} you can redistribute it and/or modify it under the terms of the GNU
+{kind}General Public License as published by the Free Software Foundation{comma} either version {version} of the
 License, or (at your option) any later version. This program is distributed in the hope that it will
 be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS
-FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should have
-received a copy of the GNU General Public License along with this program. If not, see
+FOR A PARTICULAR PURPOSE. See the GNU {kind}General Public License for more details. You should have
+received a copy of the GNU {kind}General Public License along with this {work}. If not, see
 <https://www.gnu.org/licenses/>."""
+
+
+def _gnu(version: str, kind: str = "", work: str = "program") -> str:
+    """The header of a GNU licence; the older versions have other punctuation."""
+    colon, comma = (":", ",") if version.startswith("3") else (";", ";")
+    return _GNU.format(version=version, kind=kind, work=work, colon=colon, comma=comma)
+
+
+_TEXTS = {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+# Two licences that differ from others mainly in their name, or by a clause less.
+_TEXTS["AGPL-3.0"] = re.sub("(?i)(?<=gnu )(?=general)", "Affero ", _TEXTS["GPL-3.0"])
+_TEXTS["BSD-2-Clause"] = re.sub(r"(?s)3\. Neither.*?permission\.\n", "", _TEXTS["BSD-3-Clause"])
 # Standard headers of files, then the whole licence texts.
 BLOCKS = [
-    ("GPL-3.0", _GNU.format(colon=":", comma=",", version=3)),
-    ("GPL-2.0", _GNU.format(colon=";", comma=";", version=2)),
+    ("GPL-3.0", _gnu("3")),
+    ("GPL-2.0", _gnu("2")),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
@@ -69,39 +87,44 @@ CONDITIONS OF ANY KIND, either express or implied. See the License for the speci
 permissions and limitations under the License."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
-    *((p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))),
+    ("LGPL-3.0", _gnu("3", "Lesser ", "library")),
+    ("LGPL-2.1", _gnu("2.1", "Lesser ", "library")),
+    ("AGPL-3.0", _gnu("3", "Affero ")),
+    *_TEXTS.items(),
 ]
 
 
 def _weights(templates: list[tuple[str, str]]) -> tuple[dict[str, float], list[dict[str, float]]]:
     """Each term's inverse document frequency among the templates, and each template's vector of
-    length 1. A term that no template has weighs like one that a single template has."""
+    length 1. A term that no template has weighs like one that a single template has. A term that comes n
+    times counts 1 + ln n, so that "the" doesn't outweigh the words that tell long licences apart."""
     counts = [Counter(re.findall(TERM, text.lower())) for _, text in templates]
     spread = Counter(term for c in counts for term in c)
     idf = {term: math.log((1 + len(templates)) / (1 + n)) + 1 for term, n in spread.items()}
     vectors = []
     for c in counts:
-        length = math.sqrt(sum((n * idf[t]) ** 2 for t, n in c.items()))
-        vectors.append({t: n * idf[t] / length for t, n in c.items()})
+        vector = {t: (1 + math.log(n)) * idf[t] for t, n in c.items()}
+        length = math.sqrt(sum(w**2 for w in vector.values()))
+        vectors.append({t: w / length for t, w in vector.items()})
     return idf, vectors
 
 
-def _telling_terms(vector: dict[str, float], min_cosine: float, common: set[str]) -> set[str]:
-    """The heaviest terms, common words last, as many as it takes for the rest to be shorter than
-    `min_cosine`."""
-    telling, rest = set(), 1.0
-    for term, weight in sorted(vector.items(), key=lambda t: (t[0] in common, -t[1], t[0])):
-        if rest < min_cosine**2 - 1e-9:
-            break
-        telling.add(term)
-        rest -= weight**2
-    return telling
+def _telling_terms(templates: list[tuple[str, str]], min_cosine: float, commonness: Callable[[str], float]) -> list[str]:
+    """Of each template as many terms as it takes for the rest to be shorter than `min_cosine`: the least
+    common first, then the heaviest."""
+    telling = set()
+    for vector in _weights(templates)[1]:
+        rest = 1.0
+        for term, weight in sorted(vector.items(), key=lambda t: (commonness(t[0]), -t[1], t[0])):
+            if rest < min_cosine**2 - 1e-9:
+                break
+            telling.add(term)
+            rest -= weight**2
+    return sorted(telling)
 
 
-def _pattern(templates: list[tuple[str, str]], min_cosine: float, common: set[str]) -> str:
-    """Finds the texts that have a telling term of a template."""
-    telling = sorted({t for v in _weights(templates)[1] for t in _telling_terms(v, min_cosine, common)})
-    return rf"(?i)(?<![a-z0-9+])(?:{'|'.join(map(re.escape, telling))})(?![a-z0-9+])"
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
 def _matches(lines: DataFrame, templates: list[tuple[str, str]], min_cosine: float) -> DataFrame:
@@ -112,10 +135,11 @@ def _matches(lines: DataFrame, templates: list[tuple[str, str]], min_cosine: flo
         "term string, idf double, template int, licence string, weight double",
     )
     rare = math.log((1 + len(templates)) / 2) + 1
-    # From here on a line goes by its place and hash, so that its terms don't each carry its text.
+    # A line goes by its place and hash, so that its terms don't each carry its text. Repeated rows are one.
     line = F.struct("place", F.xxhash64("text").alias("hash")).alias("line")
-    terms = lines.select("path", line, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    counted = terms.groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n"))
+    once = lines.withColumn("line", line).dropDuplicates(["path", "line"])
+    terms = once.select("path", "line", F.explode(_terms(F.col("text"))).alias("term"))
+    counted = terms.groupBy("path", "line", "term").agg((1 + F.log(F.count(F.lit(1)))).alias("n"))
     known = weights.select("term", "idf").distinct()
     length = (
         counted.join(F.broadcast(known), "term", "left").groupBy("path", "line")
@@ -137,7 +161,8 @@ def statements(files: DataFrame, templates: list[tuple[str, str]] | None = None,
     """(path, licence, score) of every line in `files` (path, text) that matches a template: the
     best one for the line, the first named among equals."""
     templates = TEMPLATES if templates is None else templates
-    pattern = _pattern(templates, min_cosine, COMMON_WORDS)
+    telling = _telling_terms(templates, min_cosine, COMMON_WORDS.__contains__)
+    pattern = rf"(?i)(?<![a-z0-9+])(?:{'|'.join(map(re.escape, telling))})(?![a-z0-9+])"
     lines = (
         files.where(F.col("text").rlike(pattern)).select("path", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("place", "text"))
         .where(F.col("text").rlike(pattern))
@@ -158,11 +183,14 @@ def whole_texts(files: DataFrame, blocks: list[tuple[str, str]] | None = None, m
     """(path, licence, score) of every licence file and opening comment in `files` (path, text) that
     matches a licence text or standard header as a whole."""
     blocks = BLOCKS if blocks is None else blocks
-    spread = Counter(term for _, text in blocks for term in set(re.findall(TERM, text.lower())))
-    common = {term for term, n in spread.items() if n > len(blocks) / 3 and not re.match("licen[cs]|copyright|warrant", term)}
     text = F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(_opening_comment(F.col("text")))
-    found = files.select("path", F.lit(0).alias("place"), text.alias("text")).where(F.col("text").rlike(_pattern(blocks, min_cosine, common)))
-    return _matches(found, blocks, min_cosine)
+    texts = files.select("path", F.lit(0).alias("place"), text.alias("text")).where(F.col("text").isNotNull())
+    # A row for each term of the licences at most reaches the driver.
+    known = files.sparkSession.createDataFrame([(t,) for t in _weights(blocks)[0]], "term string")
+    seen = sampled(texts, "path", SPREAD_TEXTS).select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    spread = {r["term"]: r["count"] for r in seen.join(F.broadcast(known), "term").groupBy("term").count().collect()}
+    telling = _telling_terms(blocks, min_cosine, lambda term: spread.get(term, 0))
+    return _matches(texts.where(F.arrays_overlap(_terms(F.col("text")), F.lit(telling))), blocks, min_cosine)
 
 
 def _directories(path: Column) -> Column:

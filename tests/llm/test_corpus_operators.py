@@ -382,15 +382,21 @@ def test_edited_texts_of_few_words_or_without_spaces_stay_alike(spark):
     assert got["short"] > 0.3 and 0.3 < got["signs"] < 0.7 and got["other"] == 0
 
 
-def plain_cosine(line: str) -> tuple[float, str] | None:
-    n = len(licences.TEMPLATES)
-    bags = [Counter(re.findall(licences.TERM, t.lower())) for _, t in licences.TEMPLATES]
-    idf = lambda t: math.log((1 + n) / (1 + max(1, sum(t in b for b in bags)))) + 1
-    length = lambda bag: math.sqrt(sum((c * idf(t)) ** 2 for t, c in bag.items()))
-    own = Counter(re.findall(licences.TERM, line.lower()))
-    found = [(sum(own[t] * b[t] * idf(t) ** 2 for t in b) / (length(own) * length(b) or 1), -i) for i, b in enumerate(bags)]
+def plain_cosine(text: str, templates: list[tuple[str, str]]) -> tuple[float, str] | None:
+    n = len(templates)
+    bags = [Counter(re.findall(licences.TERM, t.lower())) for _, t in templates]
+    spread = Counter(t for bag in bags for t in bag)
+
+    def vector(bag: Counter) -> dict[str, float]:
+        return {t: (1 + math.log(c)) * (math.log((1 + n) / (1 + max(1, spread[t]))) + 1) for t, c in bag.items()}
+
+    def length(v: dict[str, float]) -> float:
+        return math.sqrt(sum(x * x for x in v.values()))
+
+    own = vector(Counter(re.findall(licences.TERM, text.lower())))
+    found = [(sum(own.get(t, 0) * x for t, x in v.items()) / (length(own) * length(v) or 1), -i) for i, v in enumerate(map(vector, bags))]
     score, at = max(found)
-    return (score, licences.TEMPLATES[-at][0]) if score >= licences.MIN_COSINE else None
+    return (score, templates[-at][0]) if score >= licences.MIN_COSINE else None
 
 
 def test_licences_of_files_and_directories(spark):
@@ -420,6 +426,27 @@ def test_whole_licence_texts_and_headers(spark):
     }
 
 
+def test_whole_texts_match_the_plain_cosine(spark):
+    rng = random.Random(12)
+    rows = []
+    for i, (_, text) in enumerate(licences.BLOCKS * 3):
+        lines = text.split("\n")  # as they are, then with ever more lines missing or strange
+        kept = [line if rng.random() > 0.3 * (i // len(licences.BLOCKS)) else rng.choice(["", sentence(rng, 8)]) for line in lines]
+        rows.append((f"{i}/LICENSE", "\n".join(kept)))
+    rows += [(f"{i}/COPYING", sentence(rng, 30 + 30 * i)) for i in range(20)] + [("x/LICENSE", None), ("y/LICENSE", ""), ("z/LICENSE", "the of " * 5000)] + rows[:2]
+    got = {(r.path, round(r.score, 6), r.licence) for r in licences.whole_texts(spark.createDataFrame(rows, "path string, text string")).collect()}
+    want = {(path, w) for path, text in rows if (w := plain_cosine(text or "", licences.BLOCKS))}
+    assert got == {(p, round(score, 6), licence) for p, (score, licence) in want}
+
+
+def test_related_licences_keep_their_own_names(spark):
+    by_name = {name: [text for n, text in licences.BLOCKS if n == name] for name, _ in licences.BLOCKS}
+    assert {"LGPL-3.0", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "GPL-2.0"} <= by_name.keys()
+    files = [(f"{name}/{i}/LICENSE", f"Copyright 2021 Some Body\n\n{text}") for name, texts in by_name.items() for i, text in enumerate(texts)]
+    got = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {path: path.split("/")[0] for path, _ in files}
+
+
 def test_licence_lines_match_the_plain_cosine(spark):
     rng = random.Random(10)
     lines = []
@@ -430,7 +457,7 @@ def test_licence_lines_match_the_plain_cosine(spark):
         lines.append(" ".join(w))
     rows = [(f"f{i}", line) for i, line in enumerate(lines)]
     got = {r.path: (round(r.score, 6), r.licence) for r in licences.statements(spark.createDataFrame(rows, "path string, text string")).collect()}
-    want = {path: plain_cosine(line) for path, line in rows}
+    want = {path: plain_cosine(line, licences.TEMPLATES) for path, line in rows}
     assert got == {p: (round(w[0], 6), w[1]) for p, w in want.items() if w}
 
 
