@@ -1,13 +1,10 @@
 """Document fingerprints from closed syncmers.
 
-Of all runs of five words, those are chosen whose smallest inner pair of neighbouring words (by
-hash) is the first or the last. Whether a run is chosen depends on the run alone. So a passage
-that two texts share has the same chosen runs in both, wherever it stands and whatever surrounds
-it; choosing each n-th run would lose the match after one inserted word.
-
-Each character of a long stretch without white space counts as a word, since many scripts don't
-separate words. Texts of few words are compared by runs of characters as well, so that an edit leaves
-them something in common.
+A text is a row of pieces: words, of which every four characters make a piece, and each character of
+scripts that don't separate words. Of all runs of five pieces, those are chosen whose smallest inner
+pair of neighbouring pieces (by hash) is the first or the last. Whether a run is chosen depends on the
+run alone. So a passage that two texts share has the same chosen runs in both, wherever it stands and
+whatever surrounds it; choosing each n-th run would lose the match after one inserted word.
 
 A fingerprint keeps every chosen run with its place. So a passage that two long texts share can be
 found, and where it stands in both: its runs are equally far apart in the two texts.
@@ -18,24 +15,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RUN_WORDS = 5
-LONGEST_WORD = 16  # characters; longer stretches without white space are taken apart
-FEW_WORDS = 32  # a text of fewer is also compared by characters
+RUN_PIECES = 5
+# Scripts that don't separate words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+PIECE = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]{{1,4}}"
 
 
-def _word_hashes(text: Column) -> Column:
-    """Hashes of the words of a text; leading or trailing white space gives no word. After those of a
-    text of few words come the hashes of its characters."""
-    text = F.coalesce(text, F.lit(""))
-    space, other = r"\x20\x09-\x0D", r"[^\x20\x09-\x0D]"
-    words = F.regexp_extract_all(text, F.lit(rf"(?<!{other}){other}{{1,{LONGEST_WORD}}}+(?!{other})|{other}"), F.lit(0))
-    letters = F.regexp_extract_all(text, F.lit(other), F.lit(0))
-    few = ~text.rlike(rf"^[{space}]*+(?:{other}++[{space}]*+){{{FEW_WORDS}}}")
-    return F.transform(F.when(few, F.concat(words, letters)).otherwise(words), lambda w: F.xxhash64(w))
+def _piece_hashes(text: Column) -> Column:
+    """Hashes of the pieces of a text; white space gives none."""
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda w: F.xxhash64(w))
 
 
 def _chosen(hashes: Column, pairs: Column) -> Column:
-    """Codes of the chosen runs. `pairs` holds the hash of words i and i + 1 at place i."""
+    """Codes of the chosen runs. `pairs` holds the hash of pieces i and i + 1 at place i."""
     def code(pair: Column, i: Column) -> Column:
         last = F.get(pairs, i + 3)
         inner = F.least(F.get(pairs, i + 1), F.get(pairs, i + 2))
@@ -47,26 +39,34 @@ def _chosen(hashes: Column, pairs: Column) -> Column:
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Adds the column `name`: the fingerprint of the whole column `text`, a struct of the `codes` of
-    all chosen runs, in the order of the text, and their `places`, counted in words from 0. A text
-    without a chosen run has one code for all its words; one without words, or null, has none. Equal texts have equal fingerprints."""
-    hashes, pairs, codes = F.col("_hashes"), F.col("_pairs"), F.col("_codes")
+    all chosen runs, in the order of the text, and their `places`, counted in pieces from 0. A text
+    without a chosen run has one code for all its pieces; one without pieces, or null, has none. Equal
+    texts have equal fingerprints, so repeated rows do too. Other columns pass through whatever their names."""
+    work = f"_{name}_of_{'_'.join(docs.columns)}"  # longer than any column name, so it clashes with none
+    hashes, pairs, codes = (F.col(f"`{work}`.{part}") for part in ("hashes", "pairs", "codes"))
     pair = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
     whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
     places = F.array_compact(F.transform(codes, lambda c, i: F.when(c.isNotNull(), i)))
     first = F.transform(whole, lambda c, i: i)
     chosen = F.exists(codes, lambda c: c.isNotNull())
     return (
-        docs.withColumn("_hashes", _word_hashes(F.col(text)))
-        .withColumn("_pairs", pair)
-        .withColumn("_codes", _chosen(hashes, pairs))
+        docs.withColumn(work, F.struct(_piece_hashes(F.col(text)).alias("hashes")))
+        .withColumn(work, F.struct(hashes.alias("hashes"), pair.alias("pairs")))
+        .withColumn(work, F.struct(hashes.alias("hashes"), _chosen(hashes, pairs).alias("codes")))
         .withColumn(name, F.struct(F.when(chosen, F.array_compact(codes)).otherwise(whole).alias("codes"), F.when(chosen, places).otherwise(first).alias("places")))
-        .drop("_hashes", "_pairs", "_codes")
+        .drop(work)
     )
 
 
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint as text: the code of every run in hexadecimal digits, `@` and its place."""
+    runs = F.zip_with(fingerprint["codes"], fingerprint["places"], lambda code, place: F.concat(F.hex(code), F.lit("@"), place))
+    return F.array_join(runs, " ")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The share, from 0 to 1, of different chosen runs of two texts that both have. Two texts without
-    words are alike."""
+    pieces are alike."""
     every = F.size(F.array_union(a["codes"], b["codes"]))
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a["codes"], b["codes"])) / every)
 
@@ -75,8 +75,8 @@ def shared_passages(a: DataFrame, b: DataFrame, least: int = 3) -> DataFrame:
     """Passages that texts of `a` share with texts of `b`, both (id, print).
 
     One row for each pair of texts and distance between the places of equal runs, if at least `least`
-    runs have it: id_a, id_b, start_a, start_b (places of the first run), n_words (from there to the
-    end of the last run) and n_runs. An edit that adds or drops words begins a new passage."""
+    runs have it: id_a, id_b, start_a, start_b (places of the first run), n_pieces (from there to the
+    end of the last run) and n_runs. An edit that adds or drops pieces begins a new passage."""
     def runs(texts: DataFrame, side: str) -> DataFrame:
         zipped = F.explode(F.arrays_zip("print.codes", "print.places")).alias("run")
         return texts.select(F.col("id").alias(f"id_{side}"), zipped).select(f"id_{side}", F.col("run.codes").alias("code"), F.col("run.places").alias(f"place_{side}"))
@@ -84,6 +84,6 @@ def shared_passages(a: DataFrame, b: DataFrame, least: int = 3) -> DataFrame:
     start, end = F.min("place_a"), F.max("place_a")
     return (
         runs(a, "a").join(runs(b, "b"), "code").groupBy("id_a", "id_b", (F.col("place_b") - F.col("place_a")).alias("distance"))
-        .agg(start.alias("start_a"), (end - start + RUN_WORDS).alias("n_words"), F.count(F.lit(1)).alias("n_runs")).where(F.col("n_runs") >= least)
-        .select("id_a", "id_b", "start_a", (F.col("start_a") + F.col("distance")).alias("start_b"), "n_words", "n_runs")
+        .agg(start.alias("start_a"), (end - start + RUN_PIECES).alias("n_pieces"), F.count(F.lit(1)).alias("n_runs")).where(F.col("n_runs") >= least)
+        .select("id_a", "id_b", "start_a", (F.col("start_a") + F.col("distance")).alias("start_b"), "n_pieces", "n_runs")
     )

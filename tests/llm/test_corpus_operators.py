@@ -366,10 +366,52 @@ def test_fingerprints(spark):
 def test_a_short_passage_of_long_texts_is_found(spark):
     rng = random.Random(12)
     passage, a, b = (" ".join(f"{rng.choice(WORDS)}{rng.randrange(1000)}" for _ in range(n)) for n in (60, 5000, 5000))
-    put = lambda text, at: " ".join([*text.split()[:at], passage, *text.split()[at:]])
-    frame = fingerprints.with_fingerprint(spark.createDataFrame([(1, put(a, 700)), (2, put(b, 4000))], "id long, text string"), "text", "print")
-    [found] = fingerprints.shared_passages(frame.where("id = 1"), frame.where("id = 2")).collect()
-    assert found.start_b - found.start_a == 3300 and 700 <= found.start_a < 710 and 45 < found.n_words <= 60
+    before = {text: [*text.split()[:at]] for text, at in ((a, 700), (b, 4000))}
+    rows = [(i, " ".join([*words, passage, *text.split()[len(words) :]])) for i, (text, words) in enumerate(before.items())]
+    frame = fingerprints.with_fingerprint(spark.createDataFrame(rows, "id long, text string"), "text", "print")
+    [found] = fingerprints.shared_passages(frame.where("id = 0"), frame.where("id = 1")).collect()
+    start_a, start_b = (len(text_pieces(" ".join(words))) for words in before.values())
+    assert found.start_b - found.start_a == start_b - start_a and start_a <= found.start_a < start_a + 10
+    assert 0.8 * len(text_pieces(passage)) < found.n_pieces <= len(text_pieces(passage))
+
+
+def text_pieces(text: str | None) -> list[str]:
+    return re.findall(r"[\u4e00-\u9fff]|[^\x20\x09-\x0D\u4e00-\u9fff]{1,4}", text or "")
+
+
+def plain_syncmers(text: str | None) -> list[tuple[int, int]]:
+    """(code, place) of each run of five pieces whose smallest inner pair is at an edge."""
+    def signed(x: int) -> int:
+        return x - 2**64 if x >= 2**63 else x
+
+    def chained(*values: int) -> int:
+        seed = 42
+        for v in values:
+            seed = xxhash.xxh64_intdigest((v % 2**64).to_bytes(8, "little"), seed)
+        return signed(seed)
+
+    h = [signed(xxhash.xxh64_intdigest(p.encode(), 42)) for p in text_pieces(text)]
+    pairs = [chained(x, y) for x, y in zip(h, h[1:])]
+    found = [(chained(pairs[i], pairs[i + 2], h[i + 4]), i) for i in range(len(h) - 4) if min(pairs[i], pairs[i + 3]) <= min(pairs[i + 1 : i + 3])]
+    return found or ([(chained(*h), 0)] if h else [])
+
+
+def test_chosen_runs_equal_the_plain_ones(docs, texts):
+    clashing = docs.withColumns({"_hashes": F.lit(1), "_pairs": F.lit("x"), "_codes": F.lit(None).cast("string")})
+    got = fingerprints.with_fingerprint(clashing, "text", "print")
+    assert got.columns == [*clashing.columns, "print"]
+    rows = got.select("doc_id", "print", "_hashes", fingerprints.as_text(F.col("print")).alias("as_text")).collect()
+    want = Counter((i, tuple(plain_syncmers(t))) for i, t, _ in texts)
+    assert Counter((r.doc_id, tuple(zip(r.print.codes, r.print.places))) for r in rows) == want
+    assert all(r.as_text == " ".join(f"{c % 2**64:X}@{p}" for c, p in zip(r.print.codes, r.print.places)) and r["_hashes"] == 1 for r in rows)
+
+
+def test_one_more_word_never_changes_a_fingerprint_abruptly(spark):
+    rng = random.Random(14)
+    rows = [(n, text := sentence(rng, n), f"{text} {rng.choice(WORDS)}") for n in range(5, 101) for _ in range(10)]
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(spark.createDataFrame(rows, "n int, a string, b string"), "a", "pa"), "b", "pb")
+    mean = {r.n: r.like for r in both.groupBy("n").agg(F.avg(fingerprints.likeness(F.col("pa"), F.col("pb"))).alias("like")).collect()}
+    assert all(like > 1 - 3 / n for n, like in mean.items())
 
 
 def test_edited_texts_of_few_words_or_without_spaces_stay_alike(spark):
