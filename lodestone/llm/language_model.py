@@ -6,8 +6,9 @@ more or less likely than by its count that word is here. It is trained in numpy
 noise-contrastive estimation: to tell true next words from words drawn at random, which needs no
 sum over the vocabulary. Every task trains on its own texts, and the vectors are averaged.
 
-The most frequent words have vectors of their own. The vector of any other word is the sum of three,
-picked by the digits of the word's hash, so that words share parts but hardly ever the whole. For
+The most frequent words have vectors of their own. The vector of any other word is the sum of three:
+one for how it ends, one for how it begins and one picked by a hash of the whole word, called its
+digits. Words with a common ending or beginning so learn from each other. For
 scoring, a word is reached in steps: its group, then its place in the group or one digit after the
 other. Each step is a choice among few, weighed by counts and context, whose probabilities sum to
 one. Words with the same digits have their add-one shares of the corpus counts. So every text,
@@ -27,10 +28,10 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.llm.tables import read_table, stored
+from lodestone.llm.tables import read_table, stored, text_parts
 
 OWN_VECTORS = 16_384  # the most words with vectors of their own
 GROUP = 128  # words in a group of these
@@ -40,8 +41,10 @@ STEPS = 32  # parts into which each doubling of a word's count is cut to find th
 CONTEXT = 4
 FACTORS = 16
 NOISE = 64
-ROUNDS = 4  # of training; the tasks' vectors are averaged after each
-ROUND_TOKENS = 4_000_000  # a corpus of fewer words a round isn't dealt to all rounds
+ROUNDS = 4  # of training, to which the texts are dealt; the tasks' vectors are averaged after each
+RATE = 0.2  # the size of training steps
+BATCH = 1024  # the most words of a training step
+EDGE = 3  # bytes of a word's beginning and ending that pick its digits
 TOKENS_AT_ONCE = 500_000  # words, about, that a task puts in random order
 END = b""  # the token after a text's last word; no word is empty
 
@@ -51,6 +54,18 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def digit_code(word: bytes, digits: int) -> int:
+    """The three digits, each below `digits`, of a word without a vector of its own, as one number."""
+    ending, beginning, whole = zlib.crc32(word[-EDGE:]), zlib.crc32(word[:EDGE]), zlib.crc32(word)
+    return (ending % digits * digits + beginning % digits) * digits + whole % digits
+
+
+def _digit_code(word: Column, digits: int) -> Column:
+    """`digit_code` as a column."""
+    ending, beginning = F.substring(word, -EDGE, EDGE), F.substring(word, 1, EDGE)
+    return (F.crc32(ending) % digits * digits + F.crc32(beginning) % digits) * digits + F.crc32(word) % digits
+
+
 def _joined(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
     """All texts in one array, each after `CONTEXT` times `start`, and which places are their own."""
     gap, none = np.full(CONTEXT, start, np.int64), np.zeros(CONTEXT, bool)
@@ -107,7 +122,7 @@ class LogBilinearModel:
         """Goes once through all words of `texts`, whose order is random."""
         flat, own = _joined([texts[i] for i in rng.permutation(len(texts))], start)
         mass = np.cumsum(np.concatenate([self.own_mass, self.digit_mass.ravel()]), dtype=np.float64)
-        size = min(max(len(flat) // 64, 256), 8192)
+        size = min(max(len(flat) // 64, 128), BATCH)
         for at in range(CONTEXT, len(flat), size):
             noise = np.minimum(np.searchsorted(mass, rng.random(NOISE) * mass[-1], "right"), len(mass) - 1)
             self._step(flat, at, own[at : at + size], noise)
@@ -115,41 +130,48 @@ class LogBilinearModel:
     def _step(self, flat: np.ndarray, at: int, own: np.ndarray, noise: np.ndarray) -> None:
         """Learns to tell the words at the places of `own` from those of `noise`."""
         every, vectors, before = self._context(flat, at, len(own))
-        mean, true = every[own], flat[at : at + len(own)][own]
+        true = flat[at : at + len(own)][own]
+        mean = np.ones((len(true), FACTORS + 1), np.float32)  # the last column meets the biases
+        mean[:, :FACTORS] = every[own]
         to_mean = np.zeros_like(mean)
         rows, slopes = [], []
 
         def add(start: int, first: np.ndarray, more: np.ndarray, second: np.ndarray, third: np.ndarray, slope: np.ndarray) -> None:
             rows.extend([start + first, start + second, start + third])
-            slopes.extend([slope, slope[:, more], slope[:, more]])
+            slopes.extend([slope, slope[more], slope[more]])
 
         def contrast(start: int, right_one: np.ndarray, right_rows: tuple, wrong_ones: np.ndarray, wrong_rows: tuple) -> None:
             chance = lambda tilt: 1 / (1 + NOISE * np.exp(-np.clip(tilt, -30, 30, out=tilt)))
-            right = chance(np.einsum("nf,nf->n", mean, right_one[:, :FACTORS]) + right_one[:, FACTORS]) - 1
-            wrong = chance(mean @ wrong_ones[:, :FACTORS].T + wrong_ones[:, FACTORS])
-            to_mean[:] += right[:, None] * right_one[:, :FACTORS] + wrong @ wrong_ones[:, :FACTORS]
-            add(start, *right_rows, np.vstack([mean.T * right, right]))
-            add(start, *wrong_rows, np.vstack([mean.T @ wrong, wrong.sum(0)]))
+            right = chance(np.einsum("nf,nf->n", mean, right_one))[:, None] - 1
+            wrong = chance(mean @ wrong_ones.T)
+            to_mean[:] += right * right_one + wrong @ wrong_ones
+            add(start, *right_rows, mean * right)
+            add(start, *wrong_rows, wrong.T @ mean)
 
         none = np.zeros(0, np.int64)
         contrast(self.words, *self._vectors(true, self.words), *self._vectors(noise, self.words))
         groups = self.values[2 * self.words :, : FACTORS + 1]
         contrast(2 * self.words, *(x for g in (self.group(true), self.group(noise)) for x in (groups[g], (g, none, none, none))))
         back = np.zeros_like(every)
-        back[own] = to_mean
-        to_context = np.zeros((FACTORS + 1, len(vectors)), np.float32)
-        to_place = np.zeros((FACTORS + 1, CONTEXT), np.float32)
+        back[own] = to_mean[:, :FACTORS]
+        to_context = np.zeros((len(vectors), FACTORS + 1), np.float32)
+        to_place = np.zeros((CONTEXT, FACTORS + 1), np.float32)
         for j in range(CONTEXT):
             there = slice(CONTEXT - 1 - j, CONTEXT - 1 - j + len(own))
-            to_context[:FACTORS, there] += (back * self.values[j - CONTEXT, :FACTORS]).T
-            to_place[:FACTORS, j] = np.einsum("nf,nf->f", back, vectors[there])
+            to_context[there, :FACTORS] += back * self.values[j - CONTEXT, :FACTORS]
+            to_place[j, :FACTORS] = (back * vectors[there]).sum(0)
         add(0, *before, to_context)
         add(len(self.values) - CONTEXT, np.arange(CONTEXT), none, none, none, to_place)
 
-        row, slope = np.concatenate(rows), np.concatenate(slopes, axis=1)
-        total = np.stack([np.bincount(row, x, len(self.values)) for x in slope], axis=1).astype(np.float32) / max(len(mean), 1)
-        self.values[:, -1] += np.einsum("nf,nf->n", total, total) / (FACTORS + 1)
-        self.values[:, :-1] -= total * (0.1 / np.sqrt(self.values[:, -1:]))
+        row = np.concatenate(rows)
+        order = np.argsort(row, kind="stable")
+        row = row[order]
+        begins = np.flatnonzero(np.diff(row, prepend=-1))
+        total = np.add.reduceat(np.concatenate(slopes)[order], begins) / max(len(true), 1)
+        values = self.values[row[begins]]
+        values[:, -1] += np.einsum("nf,nf->n", total, total) / (FACTORS + 1)
+        values[:, :-1] -= total * (RATE / np.sqrt(values[:, -1:]))
+        self.values[row[begins]] = values
 
     def log10_probabilities(self, words: np.ndarray, start: int) -> np.ndarray:
         """For each place of a text the log10 probability of its word after the words before it; a
@@ -236,7 +258,7 @@ class Scorer:
         """The places of words, -1 for those that aren't known, and their numbers."""
         places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
         numbers, others = self.numbers[places], np.flatnonzero(places < 0)
-        numbers[others] = self.model.own + np.fromiter((zlib.crc32(words[i]) for i in others), np.int64, len(others)) % self.model.digit_mass.size
+        numbers[others] = self.model.own + np.fromiter((digit_code(words[i], self.model.digits) for i in others), np.int64, len(others))
         return places, numbers
 
     @property
@@ -252,8 +274,8 @@ def _scorer(counts: DataFrame, n_words: int) -> Scorer:
     words, mass = [bytes(w) for w in top["word"]], top["count"].to_numpy(np.int64) + 1
     own = min(len(words), OWN_VECTORS)
     digits = min(max(int((n_words - own) ** (1 / 3)), 1), MOST_DIGITS)
-    codes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % digits**3
-    sums = counts.groupBy((F.crc32("word") % digits**3).alias("code")).agg(F.sum(F.col("count") + 1).alias("mass")).toArrow()
+    codes = np.fromiter((digit_code(w, digits) for w in words), np.int64, len(words))
+    sums = counts.groupBy(_digit_code(F.col("word"), digits).alias("code")).agg(F.sum(F.col("count") + 1).alias("mass")).toArrow()
     others = np.ones(digits**3, np.int64)
     others[sums["code"].to_numpy()] += sums["mass"].to_numpy()
     np.subtract.at(others, codes[:own], mass[:own])
@@ -275,11 +297,47 @@ def _frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.lit(False) if least is None else size >= least)
 
 
-def _learn(docs: DataFrame, scorer: Scorer, n_tokens: int) -> None:
-    """Trains on all words of all texts. In each round every task goes on from the same vectors over
-    its own texts; then each vector becomes the mean of what the tasks that trained it have made of
-    it, weighed by how much it was trained. A large corpus is dealt to the rounds, so that each text
-    is learned from once; of a small one every round takes all."""
+def _numbered(docs: DataFrame, scorer: Scorer) -> DataFrame:
+    """Per row of `docs` (row, doc_id, held_out, text): the numbers of its words, what the counts of
+    known words contribute, and the words still to look up. Training and scoring go on from here, so
+    texts are cut into words only once more after counting."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts([batch]):
+                rows, texts = [], []
+                for text in part.column("text"):
+                    words = tokens(text.as_py() or b"")
+                    places, numbers = scorer.find(words)
+                    known = places >= 0
+                    others = scorer.logs[places[known & (numbers >= scorer.model.own)]].sum()
+                    rows.append((len(words), int(known.sum()), float(scorer.logs[places[known]].sum()), float(others), [words[i] for i in np.flatnonzero(~known)]))
+                    texts.append(numbers.astype(np.int32))
+                n_tokens, n_here, log_counts, log_others, rare = zip(*rows, strict=True)
+                ends = np.cumsum([0, *n_tokens], dtype=np.int32)
+                found = [
+                    pa.ListArray.from_arrays(ends, np.concatenate(texts)), pa.array(n_tokens, pa.int64()), pa.array(n_here, pa.int64()),
+                    pa.array(log_counts), pa.array(log_others), pa.array(rare, pa.list_(pa.binary())),
+                ]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *found], [*kept, *names])
+
+    kept, names = ["row", "doc_id", "held_out"], ["numbers", "n_tokens", "n_here", "log_counts", "log_others", "rare"]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"row bigint, doc_id {kind}, held_out boolean, numbers array<int>, n_tokens bigint, n_here bigint, log_counts double, log_others double, rare array<binary>"
+    return docs.select(*kept, F.col("text").cast("binary").alias("text")).mapInArrow(scan, schema)
+
+
+def _texts(numbers: pa.ListArray) -> list[np.ndarray]:
+    """Each text's word numbers."""
+    ends = numbers.offsets.to_numpy()
+    return np.split(numbers.values.to_numpy()[: ends[-1]].astype(np.int64), ends[1:-1]) if len(numbers) else []
+
+
+def _learn(rows: DataFrame, scorer: Scorer) -> None:
+    """Trains on all words of all texts of `rows` (row, numbers), each of which is dealt to one of the
+    rounds. In each round every task goes on from the same vectors over its own texts; then each
+    vector becomes the mean of what the tasks that trained it have made of it, weighed by how much
+    it was trained."""
     model, end = scorer.model, scorer.end
     columns = [f"v{i}" for i in range(FACTORS + 2)]
 
@@ -287,9 +345,9 @@ def _learn(docs: DataFrame, scorer: Scorer, n_tokens: int) -> None:
         rng, before = np.random.default_rng(11), model.values[:, -1].copy()
         texts, size = [], 0
         for batch in batches:
-            for text in batch.column("text"):
-                texts.append(scorer.find(tokens(text.as_py() or b""))[1])
-                size += len(texts[-1])
+            for text in _texts(batch.column("numbers")):
+                texts.append(text)
+                size += len(text)
                 if size >= TOKENS_AT_ONCE:
                     model.learn(texts, end, rng)
                     texts, size = [], 0
@@ -299,42 +357,29 @@ def _learn(docs: DataFrame, scorer: Scorer, n_tokens: int) -> None:
         values = (model.values[rows] * weight[rows, None]).T
         yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(weight[rows]), *map(pa.array, values)], ["vector", "weight", *columns])
 
-    parts = min(ROUNDS, max(1, n_tokens // ROUND_TOKENS))
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
     for i in range(ROUNDS):
-        texts = docs.where(part == i % parts).select(F.col("text").cast("binary").alias("text"))
+        texts = rows.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == i).select("numbers")
         changed = texts.mapInArrow(trained, ", ".join(["vector bigint, weight double", *(f"{c} double" for c in columns)]))
         means = changed.groupBy("vector").agg(*((F.sum(c) / F.sum("weight")).cast("float").alias(c) for c in columns)).toArrow()
         model.values[means["vector"].to_numpy()] = np.column_stack([means[c].to_numpy() for c in columns])
 
 
-def _partly_scored(docs: DataFrame, scorer: Scorer) -> DataFrame:
-    """Per row: what the known words and the model contribute, and the words still to look up."""
-    names = ["n_tokens", "n_here", "log_counts", "log_model", "rare"]
+def _scored(rows: DataFrame, scorer: Scorer) -> DataFrame:
+    """(row, log_model): the model's log10 probability of each text, but for the counts of words with digits."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = scorer.end
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                rows, texts = [], []
-                for text in part.column("text"):
-                    words = tokens(text.as_py() or b"")
-                    places, numbers = scorer.find(words)
-                    known = places >= 0
-                    others = scorer.logs[places[known & (numbers >= scorer.model.own)]].sum()
-                    rows.append((len(words), int(known.sum()), float(scorer.logs[places[known]].sum()), float(others), [words[i] for i in np.flatnonzero(~known)]))
-                    texts.append(numbers)
-                n_tokens, n_here, log_counts, log_others, rare = zip(*rows, strict=True)
-                begins = np.cumsum([0, *n_tokens[:-1]])  # no text is without tokens
-                log_model = np.add.reduceat(scorer.model.log10_of_texts(texts, end), begins) + log_others
-                found = [pa.array(n_tokens, pa.int64()), pa.array(n_here, pa.int64()), pa.array(log_counts), pa.array(log_model), pa.array(rare, pa.list_(pa.binary()))]
-                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), *found], ["row", "doc_id", *names])
+                texts = _texts(pa.concat_arrays([part.column("numbers")]))
+                begins = np.cumsum([0, *map(len, texts[:-1])])  # no text is without tokens
+                logs = np.add.reduceat(scorer.model.log10_of_texts(texts, end), begins)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(logs)], [*kept, "log_model"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row bigint, doc_id {kind}, n_tokens bigint, n_here bigint, log_counts double, log_model double, rare array<binary>"
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(scan, schema)
+    kept = [c for c in rows.columns if c not in ("numbers", "rare")]
+    schema = rows.select(*kept, F.lit(0.0).alias("log_model")).schema
+    return rows.select(*kept, "numbers").mapInArrow(scan, schema)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -347,24 +392,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
     as text leaves 2 when divided by 7; a null doc_id isn't. A null text counts as empty: just the
     end token. An empty table gives no rows."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    training = docs.where(~held_out)
-    counts = stored(word_counts(training), "word-counts")
+    counts = stored(word_counts(docs.where(~held_out)), "word-counts")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
     scorer = _scorer(counts, total["words"])
-    _learn(training, scorer, total["n"])
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text")
+    rows = stored(_numbered(texts, scorer), "numbered-texts")
+    _learn(rows.where("NOT held_out"), scorer)
 
-    rows = stored(_partly_scored(docs, scorer), "partly-scored")
     found = (
         rows.select("row", F.explode("rare").alias("word")).join(counts, "word")
         .groupBy("row").agg(F.sum(F.log10(F.col("count") + 1)).alias("log_rare"), F.count(F.lit(1)).alias("n_rare"))
     )
     log_rare = F.coalesce("log_rare", F.lit(0.0))
     all_mass = float(np.log10(total["n"] + total["words"] + 1))
-    return rows.join(found, "row", "left").select(
-        "doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"), "n_tokens",
+    return _scored(rows, scorer).join(found, "row", "left").select(
+        "doc_id", "held_out", "n_tokens",
         (F.col("n_here") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(total["n"]).cast("long").alias("train_tokens"),
         (F.col("log_counts") + log_rare - F.col("n_tokens") * all_mass).alias("base_score"),
-        (F.col("log_model") + log_rare).alias("score"),
+        (F.col("log_model") + F.col("log_others") + log_rare).alias("score"),
     )
 
 
