@@ -19,10 +19,12 @@ from lodestone.plans import (
     projects,
     raise_reaction,
     shareholders,
+    value_history,
 )
 from tests.conftest import assert_same_rows, duckdb_query, odd_root
 
 CASES = {
+    "market_value_history": (value_history.market_value_history_job, value_history.MARKET_VALUE_HISTORY_SQL, ["month"]),
     "raise_kpis": (capital_raises.raise_kpis_job, capital_raises.RAISE_KPIS_SQL, ["row_count"]),
     "raise_monthly": (capital_raises.raise_monthly_job, capital_raises.RAISE_MONTHLY_SQL, ["month"]),
     "raise_top_companies": (capital_raises.raise_top_companies_job, capital_raises.RAISE_TOP_COMPANIES_SQL, ["rank"]),
