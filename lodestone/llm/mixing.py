@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lodestone.llm.tables import WORD, read_table, stored
 
+SPACE = r"[\x20\x09-\x0D]"
 BLOCK_WORDS = 256
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -163,15 +164,15 @@ def mixed_amounts(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents, with the columns of `docs`: a document that the mix takes twice comes
-    twice, one that it takes in part keeps only those words, joined by spaces, and one that it
-    doesn't take is gone."""
+    twice, one that it takes in part keeps only those words and the white space after each, and one
+    that it doesn't take is gone."""
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix-documents")
     size = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long")
     _, filled = mix(stored(rows.select("row", "doc.doc_id", "doc.source", size.alias("size")), "mix-rows"))
     taken = filled.groupBy("row", "pass").agg(F.min("from_word").alias("start"), F.sum("words").alias("words"))
     taken = stored(taken.drop("pass"), "mix-taken")
-    words = F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0))
-    part = F.array_join(F.slice(words, (F.col("start") + 1).cast("int"), F.col("words").cast("int")), " ")
+    words = F.regexp_extract_all("doc.text", F.lit(rf"(?:^{SPACE}+)?{WORD}{SPACE}*"), F.lit(0))  # with the white space around them
+    part = F.array_join(F.slice(words, (F.col("start") + 1).cast("int"), F.col("words").cast("int")), "")
     text = F.when(F.col("words") == size, F.col("doc.text")).otherwise(part)
     return rows.join(taken, "row").withColumn("doc", F.col("doc").withField("text", text)).select("doc.*")
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lodestone.llm import importance, source_divergence, token_counts
+from lodestone.llm import mixing, importance, source_divergence, token_counts
 
 SYLLABLES = ["lo", "ra", "ti", "mé", "ön", "ku", "ST", "vi", "ß", "x1", "漢", "2"]
 SPECIAL = "<|endoftext|>"
@@ -161,3 +161,11 @@ def test_empty_tables(spark, docs):
     assert importance.resample(none, none).isEmpty()
     assert importance.resample(docs, none).count() == docs.count()
     assert source_divergence.source_divergence(none).isEmpty()
+
+
+def test_documents_mixed_in_part_keep_their_white_space(spark):
+    rows = [(i, "\n ".join(f"  a{i}\t b{j}" for j in range(900)), f"s{i % 3}") for i in range(6)]
+    texts = {i: t for i, t, _ in rows}
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert any(r.text != texts[r.doc_id] for r in mixed)
+    assert all(r.text in texts[r.doc_id] for r in mixed)
