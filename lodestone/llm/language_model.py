@@ -44,6 +44,7 @@ NOISE = 64
 ROUNDS = 4  # of training, to which the texts are dealt; the tasks' vectors are averaged after each
 RATE = 0.2  # the size of training steps
 BATCH = 1024  # the most words of a training step
+AT_ONCE = 1024  # words scored at a time, so that their weights stay in the processor's cache
 EDGE = 3  # bytes of a word's beginning and ending that pick its digits
 TOKENS_AT_ONCE = 500_000  # words, about, that a task puts in random order
 END = b""  # the token after a text's last word; no word is empty
@@ -73,6 +74,13 @@ def _joined(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray
     return flat, np.concatenate([none[:0], *(part for text in texts for part in (none, np.ones(len(text), bool)))])
 
 
+def _exp(tilt: np.ndarray) -> np.ndarray:
+    """Turns each number of `tilt`, cut to between -30 and 30, into its exponential. Few are that far out."""
+    if tilt.max(initial=0) > 30 or tilt.min(initial=0) < -30:
+        np.clip(tilt, -30, 30, out=tilt)
+    return np.exp(tilt, out=tilt)
+
+
 class LogBilinearModel:
     """Words are numbers: below `own` those with vectors of their own, from there on the three
     digits of any other word. `mass` has the add-one count of each number.
@@ -86,6 +94,9 @@ class LogBilinearModel:
         self.own, self.digits = len(own_mass), len(digit_mass)
         self.own_mass, self.digit_mass = own_mass.astype(np.float32), digit_mass.astype(np.float32)
         self.groups = -(-self.own // GROUP) + 1
+        self.two_digits = self.digit_mass.sum(2)
+        groups = np.add.reduceat(self.own_mass, np.arange(0, self.own, GROUP)) if self.own else []
+        self.group_mass = np.append(groups, self.digit_mass.sum()).astype(np.float32)
         self.words = self.own + 3 * self.digits
         self.values = np.zeros((2 * self.words + self.groups + CONTEXT, FACTORS + 2), np.float32)
         self.values[:, :FACTORS] = np.random.default_rng(seed).normal(0, 0.1, (len(self.values), FACTORS))
@@ -105,18 +116,24 @@ class LogBilinearModel:
         return first, more, self.own + n + code // max(n, 1) % max(n, 1), self.own + 2 * n + code % max(n, 1)
 
     def _vectors(self, words: np.ndarray, at: int) -> tuple[np.ndarray, tuple]:
-        """Vectors with biases, from the part of `values` that begins at `at`."""
+        """Vectors with biases, from the part of `values` that begins at `at`. Rows are taken whole:
+        their last column has no meaning here."""
         first, more, second, third = rows = self._rows(words)
-        found = self.values[at + first, : FACTORS + 1]
-        found[more] += self.values[at + second, : FACTORS + 1] + self.values[at + third, : FACTORS + 1]
+        found = self.values.take(at + first, 0)
+        if len(more):
+            found[more] += self.values.take(at + second, 0) + self.values.take(at + third, 0)
         return found, rows
 
-    def _context(self, flat: np.ndarray, at: int, n: int) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """The combined context of each of `n` places from `at` on, and the vectors it is made of."""
+    def _context(self, flat: np.ndarray, at: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
+        """The combined contexts of the places of `own` from `at` on, with a one that meets the
+        biases; the weights of the words before each place, and the vectors they weigh."""
+        n = len(own)
         vectors, rows = self._vectors(flat[at - CONTEXT : at + n - 1], 0)
-        vectors = vectors[:, :FACTORS]
-        mean = sum(self.values[j - CONTEXT, :FACTORS] * vectors[CONTEXT - 1 - j :][:n] for j in range(CONTEXT))
-        return mean, vectors, rows
+        weights = np.zeros((CONTEXT, n, FACTORS + 2), np.float32)
+        weights[:, :, :FACTORS] = self.values[-CONTEXT:, None, :FACTORS]
+        mean = sum(weights[j] * vectors[CONTEXT - 1 - j :][:n] for j in range(CONTEXT))
+        mean[:, FACTORS] = 1
+        return mean.compress(own, 0), weights, vectors, rows
 
     def learn(self, texts: list[np.ndarray], start: int, rng: np.random.Generator) -> None:
         """Goes once through all words of `texts`, whose order is random."""
@@ -129,49 +146,60 @@ class LogBilinearModel:
 
     def _step(self, flat: np.ndarray, at: int, own: np.ndarray, noise: np.ndarray) -> None:
         """Learns to tell the words at the places of `own` from those of `noise`."""
-        every, vectors, before = self._context(flat, at, len(own))
+        mean, weights, vectors, before = self._context(flat, at, own)
         true = flat[at : at + len(own)][own]
-        mean = np.ones((len(true), FACTORS + 1), np.float32)  # the last column meets the biases
-        mean[:, :FACTORS] = every[own]
-        to_mean = np.zeros_like(mean)
+        away, to_mean = -mean, np.zeros_like(mean)
         rows, slopes = [], []
 
         def add(start: int, first: np.ndarray, more: np.ndarray, second: np.ndarray, third: np.ndarray, slope: np.ndarray) -> None:
-            rows.extend([start + first, start + second, start + third])
-            slopes.extend([slope, slope[more], slope[more]])
+            rows.append(start + first)
+            slopes.append(slope)
+            if len(more):
+                rows.extend([start + second, start + third])
+                slopes.extend([slope.take(more, 0)] * 2)
+
+        def chance(tilt_away: np.ndarray) -> np.ndarray:
+            odds = _exp(tilt_away)
+            odds *= NOISE
+            odds += 1
+            return np.divide(1, odds, out=odds)
 
         def contrast(start: int, right_one: np.ndarray, right_rows: tuple, wrong_ones: np.ndarray, wrong_rows: tuple) -> None:
-            chance = lambda tilt: 1 / (1 + NOISE * np.exp(-np.clip(tilt, -30, 30, out=tilt)))
-            right = chance(np.einsum("nf,nf->n", mean, right_one))[:, None] - 1
-            wrong = chance(mean @ wrong_ones.T)
-            to_mean[:] += right * right_one + wrong @ wrong_ones
+            right = chance(np.einsum("nf,nf->n", away, right_one))[:, None] - 1
+            wrong = chance(away @ wrong_ones.T)
+            right_one *= right
+            right_one += wrong @ wrong_ones
+            to_mean[:] += right_one
             add(start, *right_rows, mean * right)
             add(start, *wrong_rows, wrong.T @ mean)
 
         none = np.zeros(0, np.int64)
         contrast(self.words, *self._vectors(true, self.words), *self._vectors(noise, self.words))
-        groups = self.values[2 * self.words :, : FACTORS + 1]
-        contrast(2 * self.words, *(x for g in (self.group(true), self.group(noise)) for x in (groups[g], (g, none, none, none))))
-        back = np.zeros_like(every)
-        back[own] = to_mean[:, :FACTORS]
-        to_context = np.zeros((len(vectors), FACTORS + 1), np.float32)
-        to_place = np.zeros((CONTEXT, FACTORS + 1), np.float32)
+        groups = self.values[2 * self.words :]
+        contrast(2 * self.words, *(x for g in (self.group(true), self.group(noise)) for x in (groups.take(g, 0), (g, none, none, none))))
+        back = np.zeros((len(own), FACTORS + 2), np.float32)
+        back[own] = to_mean
+        to_context = np.zeros_like(vectors)
+        to_place = np.zeros((CONTEXT, FACTORS + 2), np.float32)
         for j in range(CONTEXT):
             there = slice(CONTEXT - 1 - j, CONTEXT - 1 - j + len(own))
-            to_context[there, :FACTORS] += back * self.values[j - CONTEXT, :FACTORS]
-            to_place[j, :FACTORS] = (back * vectors[there]).sum(0)
+            to_place[j, :FACTORS] = (back * vectors[there]).sum(0)[:FACTORS]
+            to_context[there] += np.multiply(back, weights[j], out=weights[j])
         add(0, *before, to_context)
         add(len(self.values) - CONTEXT, np.arange(CONTEXT), none, none, none, to_place)
 
         row = np.concatenate(rows)
-        order = np.argsort(row, kind="stable")
+        order = np.argsort(row.astype(np.min_scalar_type(len(self.values))), kind="stable")  # short numbers sort faster
         row = row[order]
-        begins = np.flatnonzero(np.diff(row, prepend=-1))
-        total = np.add.reduceat(np.concatenate(slopes)[order], begins) / max(len(true), 1)
-        values = self.values[row[begins]]
+        begins = np.flatnonzero(np.diff(row, prepend=-1) > 0)
+        row = row[begins]
+        total = np.add.reduceat(np.concatenate(slopes).take(order, 0), begins)
+        total /= max(len(true), 1)
+        values = self.values.take(row, 0)
         values[:, -1] += np.einsum("nf,nf->n", total, total) / (FACTORS + 1)
-        values[:, :-1] -= total * (RATE / np.sqrt(values[:, -1:]))
-        self.values[row[begins]] = values
+        total *= RATE / np.sqrt(values[:, -1:])
+        values -= total
+        self.values[row] = values
 
     def log10_probabilities(self, words: np.ndarray, start: int) -> np.ndarray:
         """For each place of a text the log10 probability of its word after the words before it; a
@@ -186,38 +214,43 @@ class LogBilinearModel:
         return np.concatenate([np.zeros(0), *parts]) / np.log(10)
 
     def _logs(self, flat: np.ndarray, at: int, own: np.ndarray) -> np.ndarray:
-        mean = self._context(flat, at, len(own))[0][own]
         words = flat[at : at + len(own)][own]
-
-        def weights(mean: np.ndarray, start: int, n: int) -> np.ndarray:
-            rows = self.values[start : start + n]
-            tilt = mean @ rows[:, :FACTORS].T
-            tilt += rows[:, FACTORS]
-            return np.exp(np.clip(tilt, -30, 30, out=tilt), out=tilt)
-
-        def log_share(w: np.ndarray, mass: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-            here = np.arange(len(w))
-            total, part = (w @ mass, mass[chosen]) if mass.ndim == 1 else (np.einsum("nk,nk->n", w, mass), mass[here, chosen])
-            return np.log(w[here, chosen] * part / total)
+        mean = np.concatenate([self._context(flat, at + i, own[i : i + AT_ONCE])[0] for i in range(0, len(own), AT_ONCE)])
+
+        def log_share(mean: np.ndarray, start: int, mass: np.ndarray, chosen: np.ndarray, which: np.ndarray | None = None) -> np.ndarray:
+            """Of the choice among the vectors from `start` on, weighed by `mass` or its row `which`."""
+            rows, out = self.values[start : start + mass.shape[-1]], np.empty(len(mean), np.float32)
+            for i in range(0, len(mean), AT_ONCE):
+                part = slice(i, i + AT_ONCE)
+                w = mean[part, :FACTORS] @ rows[:, :FACTORS].T
+                w += rows[:, FACTORS]
+                w = _exp(w)
+                if which is None:
+                    total, mine = w @ mass, mass[chosen[part]]
+                else:
+                    masses = mass.take(which[part], 0)
+                    total, mine = np.einsum("nk,nk->n", w, masses), mass[which[part], chosen[part]]
+                out[part] = w[np.arange(len(w)), chosen[part]] * mine / total
+            return np.log(out, out=out)
 
         group, n = self.group(words), self.digits
-        mass = np.append(np.add.reduceat(self.own_mass, np.arange(0, self.own, GROUP)) if self.own else [], self.digit_mass.sum()).astype(np.float32)
-        out = log_share(weights(mean, 2 * self.words, self.groups), mass, group)
-        order = np.argsort(group, kind="stable")
-        for where in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            g = group[where[0]]
+        out = log_share(mean, 2 * self.words, self.group_mass, group)
+        order = np.argsort(group.astype(np.min_scalar_type(self.groups)), kind="stable")
+        ends = np.cumsum(np.bincount(group, minlength=self.groups))
+        words, mean, sums = words[order], mean.take(order, 0), out[order]
+        for g in np.unique(group):
+            here = slice(ends[g - 1] if g else 0, ends[g])
             if g < self.groups - 1:
-                inner = self.own_mass[g * GROUP : (g + 1) * GROUP]
-                out[where] += log_share(weights(mean[where], self.words + g * GROUP, len(inner)), inner, words[where] - g * GROUP)
+                sums[here] += log_share(mean[here], self.words + g * GROUP, self.own_mass[g * GROUP : (g + 1) * GROUP], words[here] - g * GROUP)
             else:
-                code = words[where] - self.own
-                a, b, c = code // (n * n), code // n % n, code % n
-                start = self.words + self.own
-                two = self.digit_mass.sum(2)
-                out[where] += log_share(weights(mean[where], start, n), two.sum(1), a)
-                out[where] += log_share(weights(mean[where], start + n, n), two[a], b)
-                out[where] += log_share(weights(mean[where], start + 2 * n, n), self.digit_mass[a, b], c)
-                out[where] -= np.log(self.digit_mass[a, b, c])
+                code, start = words[here] - self.own, self.words + self.own
+                two, c = code // n, code % n
+                a, b = two // n, two % n
+                sums[here] += log_share(mean[here], start, self.two_digits.sum(1), a)
+                sums[here] += log_share(mean[here], start + n, self.two_digits, b, a)
+                sums[here] += log_share(mean[here], start + 2 * n, self.digit_mass.reshape(n * n, n), c, two)
+                sums[here] -= np.log(self.digit_mass[a, b, c])
+        out[order] = sums
         return out
 
 
@@ -300,7 +333,8 @@ def _frequent(counts: DataFrame, most: int) -> DataFrame:
 def _numbered(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """Per row of `docs` (row, doc_id, held_out, text): the numbers of its words, what the counts of
     known words contribute, and the words still to look up. Training and scoring go on from here, so
-    texts are cut into words only once more after counting."""
+    texts are cut into words only once more after counting. A text's numbers are bytes, four each:
+    Spark passes these on whole, not one by one."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,23 +348,21 @@ def _numbered(docs: DataFrame, scorer: Scorer) -> DataFrame:
                     rows.append((len(words), int(known.sum()), float(scorer.logs[places[known]].sum()), float(others), [words[i] for i in np.flatnonzero(~known)]))
                     texts.append(numbers.astype(np.int32))
                 n_tokens, n_here, log_counts, log_others, rare = zip(*rows, strict=True)
-                ends = np.cumsum([0, *n_tokens], dtype=np.int32)
                 found = [
-                    pa.ListArray.from_arrays(ends, np.concatenate(texts)), pa.array(n_tokens, pa.int64()), pa.array(n_here, pa.int64()),
+                    pa.array([text.tobytes() for text in texts], pa.binary()), pa.array(n_tokens, pa.int64()), pa.array(n_here, pa.int64()),
                     pa.array(log_counts), pa.array(log_others), pa.array(rare, pa.list_(pa.binary())),
                 ]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *found], [*kept, *names])
 
     kept, names = ["row", "doc_id", "held_out"], ["numbers", "n_tokens", "n_here", "log_counts", "log_others", "rare"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row bigint, doc_id {kind}, held_out boolean, numbers array<int>, n_tokens bigint, n_here bigint, log_counts double, log_others double, rare array<binary>"
+    schema = f"row bigint, doc_id {kind}, held_out boolean, numbers binary, n_tokens bigint, n_here bigint, log_counts double, log_others double, rare array<binary>"
     return docs.select(*kept, F.col("text").cast("binary").alias("text")).mapInArrow(scan, schema)
 
 
-def _texts(numbers: pa.ListArray) -> list[np.ndarray]:
+def _texts(numbers: pa.BinaryArray) -> list[np.ndarray]:
     """Each text's word numbers."""
-    ends = numbers.offsets.to_numpy()
-    return np.split(numbers.values.to_numpy()[: ends[-1]].astype(np.int64), ends[1:-1]) if len(numbers) else []
+    return [np.frombuffer(text.as_buffer(), np.int32).astype(np.int64) for text in numbers]
 
 
 def _learn(rows: DataFrame, scorer: Scorer) -> None:
@@ -372,7 +404,7 @@ def _scored(rows: DataFrame, scorer: Scorer) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = _texts(pa.concat_arrays([part.column("numbers")]))
+                texts = _texts(part.column("numbers"))
                 begins = np.cumsum([0, *map(len, texts[:-1])])  # no text is without tokens
                 logs = np.add.reduceat(scorer.model.log10_of_texts(texts, end), begins)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(logs)], [*kept, "log_model"])

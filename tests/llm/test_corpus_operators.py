@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -268,6 +269,22 @@ def test_words_without_vectors_of_their_own_get_proper_probabilities():
     assert after(7)[5 + follow[2]] > 2 * after(8)[5 + follow[2]]
 
 
+def test_scoring_weighs_few_words_at_a_time():
+    """Weights of all choices for all words of a long text would take 17 MB for groups alone."""
+    rng = np.random.default_rng(5)
+    model = language_model.LogBilinearModel(np.ones(16_384), np.ones((60, 60, 60)))
+    words = rng.integers(0, 16_384 + 60**3, 32_000)
+    tracemalloc.start()
+    try:
+        logs = model.log10_probabilities(words, 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    alone = np.concatenate([model.log10_probabilities(words[i - 4 : i + 1], 0)[-1:] for i in (4, 1023, 1024, 5000, 31_999)])
+    assert logs[[4, 1023, 1024, 5000, 31_999]] == pytest.approx(alone, abs=1e-5)
+    assert peak < 14e6
+
+
 def test_toxicity_learns_from_labels_of_other_texts(spark):
     rng = random.Random(6)
     rows = [(i, sentence(rng, 30) + (f" {rng.choice(['grubhead', 'muckface'])}!" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
