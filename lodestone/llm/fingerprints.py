op9_fingerprints: cut texts into pieces without script lookups, walk the pieces less often

Symptom: op9_fingerprints took 1952 CPU seconds per GB of documents, nearly all of it in the one stage that makes fingerprints.
Evidence: Timed apart, over half of a fingerprint's time went into the regular expression that cuts pieces: it looked up the Unicode script of every character up to eight times, Latin letters too. Most of the rest went into nine passes over each text's pieces, each reading arrays out of a struct.
Fix: Characters below U+0E00, where none of the scripts in question begins, are matched by range first. Places of chosen runs are picked first and codes made for those only, from plain array columns. Fingerprints are the same; a test compares the cut of every Unicode character with the plain rule.
Effect: at 0.6 GB of input CPU 1891 -> 1201 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.21 GB, longest task 147 -> 91 s, peak JVM execution memory of a task 573 -> 573 MB; at 6 GB of input CPU 14759 -> 9453 s, shuffle 6.85 -> 6.85 GB, spill 0.93 -> 0.93 GB, read 12.14 -> 12.14 GB, longest task 326 -> 216 s, peak JVM execution memory of a task 1449 -> 1447 MB; with hot keys, at 0.6 GB of input CPU 638 -> 561 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 RUN_PIECES = 5
 # Scripts that don't separate words.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
-PIECE = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]{{1,4}}"
+# Looking up a character's script is slow, and none of these scripts has characters below U+0E00, so those
+# are taken first. What is neither in a word nor white space is a character of these scripts.
+PIECE = rf"[\x21-\u0DFF[^\x09-\x0D\x20-\u0DFF{UNSPACED}]]{{1,4}}|[^\x20\x09-\x0D]"
 
 
 def _piece_hashes(text: Column) -> Column:
@@ -27,14 +29,12 @@ def _piece_hashes(text: Column) -> Column:
 
 
 def _chosen(hashes: Column, pairs: Column) -> Column:
-    """Codes of the chosen runs. `pairs` holds the hash of pieces i and i + 1 at place i."""
-    def code(pair: Column, i: Column) -> Column:
-        last = F.get(pairs, i + 3)
-        inner = F.least(F.get(pairs, i + 1), F.get(pairs, i + 2))
-        run = F.xxhash64(pair, F.get(pairs, i + 2), F.get(hashes, i + 4))
-        return F.when(last.isNotNull() & (F.least(pair, last) <= inner), run)
+    """Places of the chosen runs. `pairs` holds the hash of pieces i and i + 1 at place i."""
+    def outermost(i: Column) -> Column:
+        return F.least(F.get(pairs, i), F.get(pairs, i + 3)) <= F.least(F.get(pairs, i + 1), F.get(pairs, i + 2))
 
-    return F.transform(pairs, code)
+    runs = F.slice(F.sequence(F.lit(0), F.size(hashes)), 1, F.greatest(F.size(hashes) - RUN_PIECES + 1, F.lit(0)))
+    return F.filter(runs, outermost)
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -43,18 +43,19 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     without a chosen run has one code for all its pieces; one without pieces, or null, has none. Equal
     texts have equal fingerprints, so repeated rows do too. Other columns pass through whatever their names."""
     work = f"_{name}_of_{'_'.join(docs.columns)}"  # longer than any column name, so it clashes with none
-    hashes, pairs, codes = (F.col(f"`{work}`.{part}") for part in ("hashes", "pairs", "codes"))
+    parts = [f"{work}_{part}" for part in ("hashes", "pairs", "places")]
+    hashes, pairs, places = (F.col(f"`{part}`") for part in parts)
     pair = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
+    codes = F.transform(places, lambda i: F.xxhash64(F.get(pairs, i), F.get(pairs, i + 2), F.get(hashes, i + 4)))
     whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
-    places = F.array_compact(F.transform(codes, lambda c, i: F.when(c.isNotNull(), i)))
     first = F.transform(whole, lambda c, i: i)
-    chosen = F.exists(codes, lambda c: c.isNotNull())
+    chosen = F.size(places) > 0
     return (
-        docs.withColumn(work, F.struct(_piece_hashes(F.col(text)).alias("hashes")))
-        .withColumn(work, F.struct(hashes.alias("hashes"), pair.alias("pairs")))
-        .withColumn(work, F.struct(hashes.alias("hashes"), _chosen(hashes, pairs).alias("codes")))
-        .withColumn(name, F.struct(F.when(chosen, F.array_compact(codes)).otherwise(whole).alias("codes"), F.when(chosen, places).otherwise(first).alias("places")))
-        .drop(work)
+        docs.withColumn(parts[0], _piece_hashes(F.col(text)))
+        .withColumn(parts[1], pair)
+        .withColumn(parts[2], _chosen(hashes, pairs))
+        .withColumn(name, F.struct(F.when(chosen, codes).otherwise(whole).alias("codes"), F.when(chosen, places).otherwise(first).alias("places")))
+        .drop(*parts)
     )
 
 

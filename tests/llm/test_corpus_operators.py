@@ -423,6 +423,20 @@ def test_chosen_runs_equal_the_plain_ones(docs, texts):
     assert all(r.as_text == " ".join(f"{c % 2**64:X}@{p}" for c, p in zip(r.print.codes, r.print.places)) and r["_hashes"] == 1 for r in rows)
 
 
+def test_every_character_is_cut_by_its_script(spark):
+    every = spark.range(0x110000).where("id not between 55296 and 57343").select(F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32").alias("c"))
+    by_script = rf"[{fingerprints.UNSPACED}]|[^\x20\x09-\x0D{fingerprints.UNSPACED}]{{1,4}}"
+    text = F.concat(F.lit("ab"), "c", F.lit("d"), "c", "c", "c", "c", "c", F.lit(" "), "c")
+    got, want = (F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for pattern in (fingerprints.PIECE, by_script))
+    assert every.where(got != want).isEmpty()
+
+
+def test_pieces_are_gone_through_once_for_each_part_of_a_fingerprint(docs):
+    plan = fingerprints.with_fingerprint(docs, "text", "print")._jdf.queryExecution().optimizedPlan().toString()
+    # Hashes, pairs, places and codes, and the place of a text without a chosen run.
+    assert plan.count("lambdafunction(") == 5 and plan.count("regexp_extract_all(") == 1
+
+
 def test_one_more_word_never_changes_a_fingerprint_abruptly(spark):
     rng = random.Random(14)
     rows = [(n, text := sentence(rng, n), f"{text} {rng.choice(WORDS)}") for n in range(5, 101) for _ in range(10)]
