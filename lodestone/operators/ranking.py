csv_page_downloads: number rows where their range lies, not after another shuffle

Symptom: csv_page_downloads wrote 262 MB of shuffle data and read 342 MB for 0.02 GB of shareholders.
Evidence: To number records, rows were dealt to ranges of their key and kept in a written copy; then a window over the range number shuffled them all again, although each range already lay in one partition.
Fix: Each range is sorted and numbered before the copy is written. Only the counts of the ranges are shuffled afterwards. Everything that gives rows a global place gains: CSV export, dashboard pages and news card positions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 522 s, shuffle 2.62 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 235 -> 38 MB; at 6 GB of input CPU 1826 -> 1694 s, shuffle 15.80 -> 8.17 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.63 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 604 -> 84 MB; with hot keys, at 1 GB of input CPU 583 -> 580 s, shuffle 2.57 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -6,8 +6,8 @@ of all rows never lands whole in one task.
 
 Global positions (pages, renumbering, order statistics) use range partitions: rows are
 range-partitioned on the sort key, each range is counted, the handful of range counts give
-running offsets, and rows are numbered inside their own range. No step sees the whole table
-in one task. Spark draws the bounds of ranges from a sample, anew for every plan that needs them,
+running offsets, and rows are sorted and numbered where their range already lies, so they are
+moved once. No step sees the whole table in one task. Spark draws the bounds of ranges from a sample, anew for every plan that needs them,
 so the ranges are written once, and both the counts and the numbers are taken from that copy.
 """
 
@@ -88,10 +88,15 @@ def range_bucket_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def range_buckets(df: DataFrame, order: Sequence[Column | str], buckets: int | None = None) -> DataFrame:
+def range_buckets(
+    df: DataFrame, order: Sequence[Column | str], buckets: int | None = None, numbered: bool = False
+) -> DataFrame:
     """`df` with `_bucket`, the number of the range of `order` that holds the row, kept in a
-    written copy: reading it twice gives the same ranges twice."""
+    written copy: reading it twice gives the same ranges twice. With `numbered`, the rows of a
+    range are sorted, and `_row` counts them without gaps from a start of the range's own."""
     ranged = df.repartitionByRange(buckets or range_bucket_count(df), *order)
+    if numbered:
+        ranged = ranged.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
     return pinned(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
@@ -100,24 +105,17 @@ def global_positions(
 ) -> DataFrame:
     """Adds the 0-based place of every row in `order` (which must be a total order).
 
-    Rows are range-partitioned on `order`; range sizes give running offsets (one row per
-    range, so the offset table is as small as the partition count); rows are then numbered
-    within their range.
+    Rows are range-partitioned on `order` and numbered within their range; range sizes give
+    running offsets (one row per range, so the offset table is as small as the partition count).
     """
-    ranged = range_buckets(df, order, buckets)
-    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
-            - F.col("_size")
-        ).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    ranged = range_buckets(df, order, buckets, numbered=True)
+    sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_start"))
+    before = F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
+    offsets = sizes.select("_bucket", (before - F.col("_start")).alias("_offset"))
     return (
         ranged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + within - 1).cast("long"))
-        .drop("_bucket", "_offset")
+        .withColumn(name, F.col("_offset") + F.col("_row"))
+        .drop("_bucket", "_row", "_offset")
     )
 
 
