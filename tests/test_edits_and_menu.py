@@ -52,6 +52,23 @@ def test_card_edits(spark):
     assert [r.edit_id for r in edited.unknown.collect()] == [5]
 
 
+
+def test_batches_of_cards_are_judged_in_one_pass(spark):
+    good = {"category": "c", "date": "d", "paragraphs": "a#b", "link": "http://x.y/"}
+    existing = make(spark, "news_cards", [{"id": i, "order": 1, "title": f"old{i}", **good} for i in (4, 8)])
+    titles = [(1, "b"), (0, "a"), (2, " "), (3, "twin"), (3, None), (5, "same"), (5, "same"), (None, "no place"), (None, "")]
+    batch = make(spark, "news_cards", [{"order": 0, "title": title, **good} for _, title in titles])
+    batch = batch.withColumn("place", F.element_at(F.array(*[F.lit(p).cast("long") for p, _ in titles]), F.col("id").cast("int"))).drop("id")
+    plan = news_cards.without_invalid(batch.withColumn("id", F.col("place")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1
+    added = news_cards.append_news_cards(existing, batch, "place", all_or_nothing=False).orderBy("order").collect()
+    # A place that an invalid card shares is refused; cards without a place all stay, and come first.
+    assert sorted(r.title for r in added[:2]) == ["", "no place"]
+    assert [(r.id, r.title) for r in added[2:]] == [(11, "a"), (12, "b"), (13, "same"), (14, "same"), (4, "old4"), (8, "old8")]
+    assert news_cards.append_news_cards(existing, batch, "place").count() == 2
+    assert news_cards.append_news_cards(existing, batch.where("place < 2"), "place").count() == 4
+
+
 def test_links(spark):
     good = ["http://my_site.com/a", "https://münchen.example", " HTTP://a.b/ c ", "http://u:p@h:80/x", "http://[::1]/", "https://a?b"]
     bad = ["/a", "ftp://a.b/", "http://", "http:///a", "https://?x", "www.a.b", "", None, "http://a b/", "http://:80/"]
