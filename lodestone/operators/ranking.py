csv_page_downloads: deal trades to ranges first, drop repeated ones there

Symptom: csv_page_downloads still wrote 202 MB of shuffle data and read 282 MB for 0.02 GB of shareholders.
Evidence: Whole trades were shuffled by a hash of their id to drop repeated ones, then again by ranges of the same id to number them. To find the bounds of the ranges, the first shuffle was read and its rows were compared a second time.
Fix: Trades go to ranges of id first. Copies share an id and so a range, where they are dropped without another shuffle. csv_export works the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 522 s, shuffle 2.62 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 235 -> 38 MB; at 6 GB of input CPU 1826 -> 1694 s, shuffle 15.80 -> 8.17 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.63 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 604 -> 84 MB; with hot keys, at 1 GB of input CPU 583 -> 580 s, shuffle 2.57 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -89,26 +89,28 @@ def range_bucket_count(df: DataFrame) -> int:
 
 
 def range_buckets(
-    df: DataFrame, order: Sequence[Column | str], buckets: int | None = None, numbered: bool = False
+    df: DataFrame, order: Sequence[Column | str], buckets: int | None = None, numbered: bool = False, in_ranges: bool = False
 ) -> DataFrame:
     """`df` with `_bucket`, the number of the range of `order` that holds the row, kept in a
     written copy: reading it twice gives the same ranges twice. With `numbered`, the rows of a
-    range are sorted, and `_row` counts them without gaps from a start of the range's own."""
-    ranged = df.repartitionByRange(buckets or range_bucket_count(df), *order)
+    range are sorted, and `_row` counts them without gaps from a start of the range's own. With
+    `in_ranges`, the partitions of `df` are such ranges already."""
+    ranged = df if in_ranges else df.repartitionByRange(buckets or range_bucket_count(df), *order)
     if numbered:
         ranged = ranged.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
     return pinned(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
 def global_positions(
-    df: DataFrame, order: Sequence[Column], name: str = "place", buckets: int | None = None
+    df: DataFrame, order: Sequence[Column], name: str = "place", buckets: int | None = None, in_ranges: bool = False
 ) -> DataFrame:
     """Adds the 0-based place of every row in `order` (which must be a total order).
 
     Rows are range-partitioned on `order` and numbered within their range; range sizes give
     running offsets (one row per range, so the offset table is as small as the partition count).
+    Only pass `in_ranges` if every step since `repartitionByRange` left the rows where they were.
     """
-    ranged = range_buckets(df, order, buckets, numbered=True)
+    ranged = range_buckets(df, order, buckets, numbered=True, in_ranges=in_ranges)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_start"))
     before = F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
     offsets = sizes.select("_bucket", (before - F.col("_start")).alias("_offset"))

@@ -9,7 +9,7 @@ from lodestone.functions.columns import present, strip_space, z
 from lodestone.operators.facets import facet_values
 from lodestone.operators.filters import Selection
 from lodestone.operators.measures import approx_distinct_count, distinct_count
-from lodestone.operators.ranking import page, top_groups
+from lodestone.operators.ranking import page, range_bucket_count, top_groups
 from lodestone.plans.dashboard import Dashboard
 from lodestone.plans.publish import publish_dashboard
 from lodestone.session import fresh_output_dir
@@ -249,10 +249,16 @@ def holder_net_positions_job(spark: SparkSession, root: str) -> DataFrame:
 CSV_HEADER = ["ASX Code", "Ann Type", "Entity", "Value", "Project Commodity", "Project Area", "Transaction Type"]
 
 
+def table_in_ranges(trades: DataFrame) -> DataFrame:
+    """The whole detail table in partitions that are ranges of id. Copies of a trade share its id and so
+    its range, where they are dropped without another shuffle."""
+    return DASHBOARD.view(trades.repartitionByRange(range_bucket_count(trades), "id")).table()
+
+
 def csv_rows(trades: DataFrame) -> DataFrame:
     """The whole detail table as CSV records in id order, the header first."""
-    table = DASHBOARD.view(trades).table()
-    return csv_records(table, "id", [c for c in table.columns if c != "id"], CSV_HEADER)
+    table = table_in_ranges(trades)
+    return csv_records(table, "id", [c for c in table.columns if c != "id"], CSV_HEADER, in_ranges=True)
 
 
 def csv_export_job(spark: SparkSession, root: str) -> DataFrame:

@@ -39,11 +39,12 @@ def read_csv_export(spark, path: str) -> DataFrame:
     )
 
 
-def csv_records(df: DataFrame, key: str, columns: Sequence[str], header: Sequence[str]) -> DataFrame:
+def csv_records(df: DataFrame, key: str, columns: Sequence[str], header: Sequence[str], in_ranges: bool = False) -> DataFrame:
     """(record_no, record): the CSV text of every row in ascending `key` order. Record 0 is the
-    header; every other cell is quoted, with quotes inside it doubled, and null is empty."""
+    header; every other cell is quoted, with quotes inside it doubled, and null is empty.
+    `in_ranges`: the partitions of `df` are ranges of `key`."""
     cells = [F.concat(F.lit('"'), F.replace(F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit('"'), F.lit('""')), F.lit('"')) for c in columns]
-    rows = global_positions(df.select(key, F.concat_ws(",", *cells).alias("record")), [F.col(key)], "record_no")
+    rows = global_positions(df.select(key, F.concat_ws(",", *cells).alias("record")), [F.col(key)], "record_no", in_ranges=in_ranges)
     first = df.sparkSession.createDataFrame([(0, ",".join(header))], "record_no bigint, record string")
     return first.unionByName(rows.select((F.col("record_no") + 1).alias("record_no"), "record"))
 

@@ -178,6 +178,16 @@ def test_csv_pages_hold_every_record_once(spark):
     assert csv_export.csv_pages(shareholders.csv_rows(trades.limit(0)), shareholders.CSV_HEADER).isEmpty()
 
 
+def test_csv_rows_are_shuffled_once(spark):
+    ids = [None, None, *range(-300, 900, 3), *range(0, 900, 9)]
+    trades = make(spark, "shareholders", [dict(id=i, entity=f"e{i}") for i in ids]).repartition(7)
+    plan = shareholders.table_in_ranges(trades)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning(id") == 1 and "hashpartitioning(id" not in plan
+    rows = shareholders.csv_rows(trades).where("record_no > 0").orderBy("record_no").collect()
+    assert [r.record_no for r in rows] == list(range(1, 402))
+    assert [r.record.split(",")[2] for r in rows] == [f'"e{i}"' for i in [None, *range(-300, 900, 3)]]
+
+
 def test_account_rules(spark):
     # Made-up accounts; each text says what is wrong with it.
     long = "é" * 21
